@@ -105,7 +105,11 @@ def lane_margin_rank(lanes: DataFrame) -> DataFrame:
 def lane_reprice_deciles(lanes: DataFrame) -> DataFrame:
     """Ten margin-share groups, best first (ties by lane id), larger groups first; decile 10 is
     flagged for repricing, so fewer than ten lanes flag none."""
-    w = Window.orderBy(F.col("margin_pct").desc_nulls_last(), F.col("lane_id").asc_nulls_last())
+    # Origin and destination only order lanes whose id repeats in the lane file.
+    w = Window.orderBy(
+        F.col("margin_pct").desc_nulls_last(), F.col("lane_id").asc_nulls_last(),
+        F.col("origin_city").asc_nulls_last(), F.col("dest_city").asc_nulls_last(),
+    )
     decile = F.ntile(10).over(w).cast(T.LongType())
     return lanes.withColumn("margin_decile", decile).withColumn(
         "reprice_flag", F.when(F.col("margin_decile") == 10, 1).otherwise(0).cast(T.IntegerType())
