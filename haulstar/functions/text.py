@@ -17,40 +17,70 @@ INT_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
-ZONE_SUFFIX_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+ZONE_SUFFIX_PATTERN = r"[+-][0-9]{2}:[0-9]{2}$"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space removed around values before typing: space, tab, line feed, vertical tab, form
+# feed and carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def strip(c: Column | str) -> Column:
-    """Remove white space around a value (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove white space around a value (a plain character trim, no regular expression)."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
+
+
+def parse_trimmed_int(c: Column | str) -> Column:
+    """Optional sign and digits on already-trimmed text; overflow is null."""
+    s = _col(c)
+    return F.when(s.rlike(INT_PATTERN), s.try_cast(T.IntegerType()))
+
+
+def parse_trimmed_double(c: Column | str) -> Column:
+    s = _col(c)
+    return F.when(s.rlike(DECIMAL_PATTERN), s.try_cast(T.DoubleType()))
+
+
+def parse_trimmed_bool(c: Column | str) -> Column:
+    s = F.lower(_col(c))
+    return F.when(s == F.lit("true"), F.lit(True)).when(s == F.lit("false"), F.lit(False))
+
+
+def parse_trimmed_date(c: Column | str) -> Column:
+    s = _col(c)
+    return F.when(s.rlike(DATE_PATTERN), s.try_cast(T.DateType()))
+
+
+def parse_trimmed_timestamp(c: Column | str) -> Column:
+    """Timestamp rule on already-trimmed text; text without an offset is read as UTC whatever
+    the session time zone is."""
+    s = _col(c)
+    zoned = F.when(s.endswith("Z") | s.rlike(ZONE_SUFFIX_PATTERN), s).otherwise(F.concat(s, F.lit("Z")))
+    return F.when(s.rlike(TIMESTAMP_PATTERN), zoned.try_cast(T.TimestampType()))
 
 
 def parse_int(c: Column | str) -> Column:
     """Optional sign and digits; '12,500' and '1.5' are null; overflow is null."""
-    s = strip(c)
-    return F.when(s.rlike(INT_PATTERN), s.try_cast(T.IntegerType()))
+    return parse_trimmed_int(strip(c))
 
 
 def parse_double(c: Column | str) -> Column:
     """A decimal number written with a dot; comma decimals and words are null."""
-    s = strip(c)
-    return F.when(s.rlike(DECIMAL_PATTERN), s.try_cast(T.DoubleType()))
+    return parse_trimmed_double(strip(c))
 
 
 def parse_bool(c: Column | str) -> Column:
     """'true' or 'false' in any case."""
-    s = F.lower(strip(c))
-    return F.when(s == F.lit("true"), F.lit(True)).when(s == F.lit("false"), F.lit(False))
+    return parse_trimmed_bool(strip(c))
 
 
 def parse_date(c: Column | str) -> Column:
     """yyyy-MM-dd; impossible calendar dates are null."""
-    s = strip(c)
-    return F.when(s.rlike(DATE_PATTERN), s.try_cast(T.DateType()))
+    return parse_trimmed_date(strip(c))
 
 
 def parse_timestamp(c: Column | str) -> Column:
@@ -58,9 +88,7 @@ def parse_timestamp(c: Column | str) -> Column:
 
     Text without an offset is read as UTC whatever the session time zone is.
     """
-    s = strip(c)
-    zoned = F.when(s.rlike(ZONE_SUFFIX_PATTERN), s).otherwise(F.concat(s, F.lit("Z")))
-    return F.when(s.rlike(TIMESTAMP_PATTERN), zoned.try_cast(T.TimestampType()))
+    return parse_trimmed_timestamp(strip(c))
 
 
 def shortest_number_text(c: Column | str) -> Column:

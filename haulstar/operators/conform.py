@@ -14,7 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from haulstar.functions.time import instant, on_day
-from haulstar.functions.text import parse_bool, parse_date, parse_double, parse_int, parse_timestamp
+from haulstar.functions.text import (
+    parse_date,
+    parse_double,
+    parse_int,
+    parse_trimmed_bool,
+    parse_trimmed_date,
+    parse_trimmed_double,
+    parse_trimmed_int,
+    parse_trimmed_timestamp,
+    strip,
+)
 
 
 def dedupe_rows(df: DataFrame) -> DataFrame:
@@ -61,12 +71,6 @@ def conform_fuel(raw: DataFrame) -> DataFrame:
     )
 
 
-def _date_column(df: DataFrame, name: str) -> Column:
-    if isinstance(df.schema[name].dataType, T.DateType):
-        return F.col(name)
-    return parse_date(name)
-
-
 def transit_hours(pickup: Column, delivery: Column) -> Column:
     """Hours between two instants from their whole epoch seconds, unrounded."""
     return (F.unix_seconds(delivery) - F.unix_seconds(pickup)).cast(T.DoubleType()) / F.lit(3600.0)
@@ -76,24 +80,31 @@ def conform_shipments(raw: DataFrame) -> DataFrame:
     """Type every landed shipment row and derive transit hours; repeats are kept.
 
     Identifiers, service type and status stay exactly as landed. ``landing_date`` may arrive as
-    text (landing extract) or as a date (bronze table).
+    text (landing extract) or as a date (bronze table). Typed fields are trimmed once in their own
+    projection, so each value is trimmed a single time however often the rules look at it.
     """
-    pickup = parse_timestamp("pickup_ts")
-    delivery = parse_timestamp("delivery_ts")
-    typed = raw.select(
+    typed_text = ["pickup_ts", "delivery_ts", "weight_kg", "linehaul_cost_eur", "fuel_surcharge_pct",
+                  "customer_revenue_eur", "on_time_flag"]
+    date_is_typed = isinstance(raw.schema["landing_date"].dataType, T.DateType)
+    trimmed = raw.select(
+        "shipment_id", "lane_id", "carrier_id", "service_type", "status",
+        *[strip(c).alias(c) for c in typed_text],
+        F.col("landing_date") if date_is_typed else strip("landing_date").alias("landing_date"),
+    )
+    typed = trimmed.select(
         "shipment_id",
         "lane_id",
         "carrier_id",
         "service_type",
-        pickup.alias("pickup_ts"),
-        delivery.alias("delivery_ts"),
-        parse_int("weight_kg").alias("weight_kg"),
-        parse_double("linehaul_cost_eur").alias("linehaul_cost_eur"),
-        parse_double("fuel_surcharge_pct").alias("fuel_surcharge_pct"),
-        parse_double("customer_revenue_eur").alias("customer_revenue_eur"),
-        parse_bool("on_time_flag").alias("on_time_flag"),
+        parse_trimmed_timestamp("pickup_ts").alias("pickup_ts"),
+        parse_trimmed_timestamp("delivery_ts").alias("delivery_ts"),
+        parse_trimmed_int("weight_kg").alias("weight_kg"),
+        parse_trimmed_double("linehaul_cost_eur").alias("linehaul_cost_eur"),
+        parse_trimmed_double("fuel_surcharge_pct").alias("fuel_surcharge_pct"),
+        parse_trimmed_double("customer_revenue_eur").alias("customer_revenue_eur"),
+        parse_trimmed_bool("on_time_flag").alias("on_time_flag"),
         "status",
-        _date_column(raw, "landing_date").alias("landing_date"),
+        F.col("landing_date") if date_is_typed else parse_trimmed_date("landing_date").alias("landing_date"),
     )
     return typed.withColumn("transit_hours", transit_hours(F.col("pickup_ts"), F.col("delivery_ts")))
 
