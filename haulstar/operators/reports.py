@@ -133,7 +133,7 @@ def scorecard_matrix(scorecards: DataFrame) -> DataFrame:
 def shipment_drillthrough(enriched_fact: DataFrame, carriers: DataFrame, carrier_id: str, year_month: str) -> DataFrame:
     """The fact rows behind one scorecard cell, with carrier and lane names."""
     rows = enriched_fact.filter((F.col("carrier_id") == F.lit(carrier_id)) & in_month("pickup_ts", year_month))
-    named = rows.join(carrier_names(carriers), "carrier_id", "inner")
+    named = rows.join(carrier_names(carriers), "carrier_id", "left")
     return named.select(
         "shipment_id", "carrier_name", "origin_city", "dest_city", "pickup_ts", "delivery_ts", "service_type",
         "weight_kg", "total_cost_eur", "customer_revenue_eur", "margin_eur", "on_time_flag",

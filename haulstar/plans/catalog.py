@@ -72,6 +72,17 @@ def after_high_water_mark(spark: SparkSession, folder: str, table_name: str = "s
     return high_water_filter(f.typed_shipments, column, mark)
 
 
+def control_after_load(spark: SparkSession, folder: str, load_date: date = LOAD_DATE,
+                       table_name: str = "shipments") -> DataFrame:
+    """Control rows with the source's high-water mark moved to the newest accepted pickup of the
+    load day; never backwards, unchanged for an empty day. A load calls this only after its
+    quality gate has passed."""
+    from haulstar.plans.load import advanced_control, newest_pickup
+
+    f = Freight(spark, folder)
+    return advanced_control(f.raw("ingestion_control"), table_name, newest_pickup(f.accepted, load_date))
+
+
 # Star schema and marts -----------------------------------------------------------------------
 
 def shipment_fact(spark: SparkSession, folder: str) -> DataFrame:

@@ -356,9 +356,8 @@ def config_driven_load(spark: SparkSession, lake: Lake, load_date: date, full: b
         result.gate_rows = run_gate(spark, lake, load_date, is_full, limits)
         result.gate_passed = all(r["passed"] for r in result.gate_rows)
         if not result.gate_passed:
+            # The failed checks are stored with the load date in the gate results table.
             shipments_row["status"] = DQ_FAILED
-            shipments_row["error_message"] = "quality gate failed: " + ", ".join(
-                r["check_name"] for r in result.gate_rows if not r["passed"])
         else:
             if not is_full:
                 advance_high_water_mark(spark, lake, "shipments", load_date)
