@@ -36,7 +36,10 @@ def parse_pings(messages: DataFrame) -> DataFrame:
     """
     body = F.from_json(F.col("body"), _BODY_WITH_CORRUPT, _PARSE_OPTIONS).alias("_b")
     parsed = messages.select("seq", F.col("body"), body)
-    ok = parsed.filter(F.col("_b").isNotNull() & F.col("_b._corrupt").isNull() & F.trim(F.col("body")).startswith("{"))
+    # The JSON reader stops after the first value, so text around the object is checked apart.
+    trimmed = F.trim(F.col("body"))
+    whole_object = trimmed.startswith("{") & trimmed.endswith("}")
+    ok = parsed.filter(F.col("_b").isNotNull() & F.col("_b._corrupt").isNull() & whole_object)
     return ok.select(
         "seq",
         F.col("_b.truck_id").alias("truck_id"),

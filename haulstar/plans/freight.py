@@ -33,29 +33,31 @@ LANDED_SCHEMAS = {
 }
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over the cluster's cores when it has fewer splits than cores.
+def spread_small_scan(df: DataFrame, key: str | None = None) -> DataFrame:
+    """Spread a scan over the cluster's cores when it has fewer splits than cores.
 
     A small extract in one file and one row group is read by a single task, and every per-row
     step after it (text parsing, JSON decoding, the map side of aggregations) would run on one
-    core. Large inputs arrive as many splits and are returned unchanged, so no shuffle is added
-    where the data is big.
+    core. Spreading by ``key`` hash lets the first grouping by that key reuse the partitioning
+    instead of shuffling again. Large inputs arrive as many splits and are returned unchanged,
+    so no shuffle is added where the data is big and partial aggregation stays map-side.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key) if key else df.repartition(cores)
 
 
-# Transaction tables whose rows go through per-row parsing; master files stay as they are.
-SPREAD_TABLES = ("landing_shipments", "landing_fuel", "ping_messages")
+# Transaction tables whose rows go through per-row parsing, with the key they are first grouped
+# by; master files stay as they are.
+SPREAD_TABLES = {"landing_shipments": "shipment_id", "landing_fuel": None, "ping_messages": None}
 
 
 def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One landed table from ``<folder>/<name>.parquet`` with its declared schema."""
     df = spark.read.schema(LANDED_SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
     if name in SPREAD_TABLES:
-        return spread_small_scan(df)
+        return spread_small_scan(df, SPREAD_TABLES[name])
     return df
 
 

@@ -27,9 +27,10 @@ def body(**kw):
 
 
 def test_parse_skips_broken_bodies_and_converts_offsets(spark):
-    bodies = [body(ts="2026-06-29T12:00:00+02:00"), body()[:-5], "not json", body(fuel_pct=None)]
+    bodies = [body(ts="2026-06-29T12:00:00+02:00"), body()[:-5], "not json", body(fuel_pct=None),
+              body() + " trailing", "null", "{}"]
     out = telemetry.parse_pings(messages(spark, bodies)).orderBy("seq").collect()
-    assert [r["seq"] for r in out] == [0, 3]
+    assert [r["seq"] for r in out] == [0, 3, 6]
     assert out[0]["ts"] == dt.datetime(2026, 6, 29, 10, 0, 0)
     assert out[1]["fuel_pct"] is None
 
