@@ -89,10 +89,11 @@ def finish(name: str, prefix: str = "") -> Column:
     return MEASURES[name].finish(_c(prefix)).alias(name)
 
 
-def measures_by(df: DataFrame, by: list[str], names: list[str], slack_hours: float = SLA_SLACK_HOURS) -> DataFrame:
-    """Named measures grouped by columns; an empty ``by`` gives one row."""
+def measures_by(df: DataFrame, by: list[str | Column], names: list[str], slack_hours: float = SLA_SLACK_HOURS) -> DataFrame:
+    """Named measures grouped by columns or expressions; an empty ``by`` gives one row."""
     agg = aggregate_components(df, by, slack_hours)
-    return agg.select(*by, *[finish(n) for n in names])
+    keys = [c for c in agg.columns if c not in COMPONENT_NAMES]
+    return agg.select(*keys, *[finish(n) for n in names])
 
 
 KPI_PANEL_MEASURES = [

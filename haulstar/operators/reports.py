@@ -130,6 +130,12 @@ def scorecard_matrix(scorecards: DataFrame) -> DataFrame:
     )
 
 
+def scorecard_matrix_wide(matrix: DataFrame, months: list[str], value: str = "otd_pct") -> DataFrame:
+    """The carrier matrix with one column per listed month (pivot values are given, so no extra
+    pass discovers them)."""
+    return matrix.groupBy("carrier_id", "carrier_name").pivot("year_month", months).agg(F.first(value))
+
+
 def shipment_drillthrough(enriched_fact: DataFrame, carriers: DataFrame, carrier_id: str, year_month: str) -> DataFrame:
     """The fact rows behind one scorecard cell, with carrier and lane names."""
     rows = enriched_fact.filter((F.col("carrier_id") == F.lit(carrier_id)) & in_month("pickup_ts", year_month))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from haulstar.functions.money import exact_ratio, exact_sum, money, ratio, round_half_up
+from haulstar.functions.money import exact_ratio, money, round_half_up
 from haulstar.schemas import FACT
 
 DELIVERED = "Delivered"
@@ -97,26 +97,44 @@ def carrier_names(carriers: DataFrame) -> DataFrame:
     return carriers.select("carrier_id", "carrier_name").distinct()
 
 
+def slice_star(
+    enriched_fact: DataFrame,
+    by: list[str | Column],
+    measures: list[str],
+    carriers: DataFrame | None = None,
+    carrier_filter: Column | None = None,
+    lanes: DataFrame | None = None,
+    lane_filter: Column | None = None,
+    fact_filter: Column | None = None,
+) -> DataFrame:
+    """Named measures over the star, grouped by any fact or lane attribute.
+
+    Dimension filters flow to the fact through semi joins on the dimension keys, so a member with
+    several dimension rows still counts each fact row once; fact filters (dates, service types)
+    apply directly and reach the scan of a stored fact.
+    """
+    from haulstar.operators.measures import measures_by
+
+    rows = enriched_fact if fact_filter is None else enriched_fact.filter(fact_filter)
+    if carrier_filter is not None:
+        if carriers is None:
+            raise ValueError("a carrier filter needs the carrier dimension")
+        rows = rows.join(carriers.filter(carrier_filter).select("carrier_id"), "carrier_id", "left_semi")
+    if lane_filter is not None:
+        if lanes is None:
+            raise ValueError("a lane filter needs the lane dimension")
+        rows = rows.join(lanes.filter(lane_filter).select("lane_id"), "lane_id", "left_semi")
+    return measures_by(rows, by, measures)
+
+
 def star_slice(enriched_fact: DataFrame, carriers: DataFrame, home_country: str = "DE") -> DataFrame:
     """Measures over fact rows whose carrier has a dimension row with the home country, grouped
-    by the lane's origin city and pickup year.
-
-    The carrier filter flows to the fact as a semi join, so a carrier with several dimension rows
-    still counts each fact row once.
-    """
-    qualifying = carriers.filter(F.col("home_country") == F.lit(home_country)).select("carrier_id")
-    rows = enriched_fact.join(qualifying, "carrier_id", "left_semi")
-    revenue = exact_sum("customer_revenue_eur")
-    cost = exact_sum("total_cost_eur")
-    agg = rows.groupBy("origin_city", F.year("pickup_ts").alias("year")).agg(
-        F.count(F.lit(1)).alias("shipments"), revenue.alias("_rev"), cost.alias("_cost")
-    )
-    return agg.select(
-        "origin_city",
-        "year",
-        "shipments",
-        F.col("_rev").cast(T.DoubleType()).alias("total_revenue_eur"),
-        F.col("_cost").cast(T.DoubleType()).alias("total_cost_eur"),
-        (F.col("_rev") - F.col("_cost")).cast(T.DoubleType()).alias("margin_eur"),
-        ratio(F.col("_rev") - F.col("_cost"), F.col("_rev")).alias("margin_pct"),
+    by the lane's origin city and pickup year."""
+    out = slice_star(
+        enriched_fact,
+        by=["origin_city", F.year("pickup_ts").alias("year")],
+        measures=["shipments", "total_revenue_eur", "total_cost_eur", "margin_eur", "margin_pct"],
+        carriers=carriers,
+        carrier_filter=F.col("home_country") == F.lit(home_country),
     )
+    return out
