@@ -86,18 +86,17 @@ def landing_scan_format(spark: SparkSession, path: str, fmt: str, schema: T.Stru
     return reader.option("pathGlobFilter", "*.parquet").parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Header CSV in the landing dialect."""
     df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
-def landing_export_by_day(df: DataFrame, ts_column: str, folder: str, mode: str = "overwrite",
-                          files_per_day: int = 1) -> None:
+def landing_export_by_day(df: DataFrame, ts_column: str, folder: str, mode: str = "errorifexists") -> None:
     """Write rows as header CSV, one ``year=/month=/day=`` folder per UTC date of ``ts_column``.
 
-    Rows are clustered by day (and a hash salt of ``files_per_day`` values, so a busy day is
-    written by several tasks) before the write, so each day's folder gets few files; rows with a
-    null time are not written.
+    Rows are rebalanced by day before the write: each day's rows go to few tasks (so each day's
+    folder gets few files), and adaptive execution splits a day that is much larger than the rest
+    over several tasks instead of writing it from one. Rows with a null time are not written.
     """
     day = F.to_date(ts_column)
     out = df.filter(F.col(ts_column).isNotNull()).select(
@@ -106,8 +105,7 @@ def landing_export_by_day(df: DataFrame, ts_column: str, folder: str, mode: str
         F.date_format(day, "MM").alias("month"),
         F.date_format(day, "dd").alias("day"),
     )
-    salt = F.pmod(F.xxhash64(*df.columns), F.lit(max(files_per_day, 1)))
-    out = out.repartition("year", "month", "day", salt)
+    out = out.hint("rebalance", df.sparkSession.sparkContext.defaultParallelism, "year", "month", "day")
     out.write.mode(mode).options(**CSV_OPTIONS).partitionBy("year", "month", "day").csv(folder)
 
 

@@ -9,8 +9,9 @@ versions are kept for audit and time travel; removing them is a retention decisi
 platform, not for a load.
 
 Append-only tables (bronze, run log) are ordinary Parquet folders written in append mode, and a
-table replaced one key at a time (the monthly scorecard snapshot) is a Parquet folder partitioned
-by that key, where one partition is overwritten as a unit.
+table replaced one key at a time (the monthly scorecard snapshot) keeps one folder per key value,
+each holding committed versions like a whole table. Nothing is ever deleted or overwritten in
+place.
 """
 
 from __future__ import annotations
@@ -70,21 +71,35 @@ def read_appended(spark: SparkSession, table: str, schema: T.StructType) -> Data
     return spark.read.schema(schema).parquet(table)
 
 
-def replace_partition(df: DataFrame, table: str, column: str, value: str) -> None:
-    """Replace one partition of a table partitioned by ``column`` (static partition overwrite).
+def replace_partition(df: DataFrame, table: str, column: str, value: str) -> str:
+    """Replace one partition of a table partitioned by ``column`` as a new committed version of
+    that partition; other partitions are not touched.
 
-    The partition is overwritten even when ``df`` is empty, so a rebuilt month or day never keeps
-    rows of its earlier build; other partitions are not touched.
+    The partition is replaced even when ``df`` is empty, so a rebuilt month never keeps rows of
+    its earlier build. Returns the version folder.
     """
-    df.drop(column).write.mode("overwrite").parquet(f"{table.rstrip('/')}/{column}={value}")
+    return replace_table(df.drop(column), f"{table.rstrip('/')}/{column}={value}")
 
 
 def read_partitioned(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    """All partitions of a table written by ``replace_partition``; partition values keep the
-    declared type of their column."""
-    if not fs.exists(spark, table):
+    """Newest committed version of every partition of a table written by ``replace_partition``,
+    with the partition value as a column of its declared type."""
+    part_names = [n for n in fs.list_names(spark, table) if "=" in n and not n.startswith(("_", "."))]
+    column = part_names[0].split("=", 1)[0] if part_names else None
+    data_schema = T.StructType([f for f in schema.fields if f.name != column])
+    frames = []
+    for name in part_names:
+        path = current_version(spark, f"{table.rstrip('/')}/{name}")
+        if path is None:
+            continue
+        value = name.split("=", 1)[1]
+        frames.append(spark.read.schema(data_schema).parquet(path).withColumn(column, F.lit(value)))
+    if not frames:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", table).parquet(table).select(*schema.fieldNames())
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
 def upsert_by_key(spark: SparkSession, table: str, batch: DataFrame, keys: list[str], schema: T.StructType) -> DataFrame:
