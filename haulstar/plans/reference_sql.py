@@ -178,3 +178,163 @@ SELECT '2026-03' AS year_month, s.carrier_id, names.carrier_name, CAST(n AS INTE
   TIMESTAMP '2026-04-01 02:00:00' AS snapshot_utc
 FROM scaled s JOIN names ON s.carrier_id = names.carrier_id
 """
+
+# On-time share against the lane standard plus six hours for every listed carrier.
+KPI_OTD_SLA_SQL = REFINEMENT_CTES + """
+, listed AS (SELECT DISTINCT carrier_id FROM carriers),
+per AS (
+  SELECT carrier_id, count(*) AS n,
+    count(*) FILTER (WHERE coalesce(transit_hours, 0) <= coalesce(std_transit_hours, 0) + 6) AS on_time
+  FROM fact GROUP BY carrier_id
+)
+SELECT l.carrier_id, CAST(coalesce(p.n, 0) AS BIGINT) AS shipments, CAST(p.on_time AS DOUBLE) / NULLIF(p.n, 0) AS otd_sla
+FROM listed l LEFT JOIN per p ON l.carrier_id = p.carrier_id
+"""
+
+KPI_WEAK_LANES_SQL = REFINEMENT_CTES + """
+, listed AS (SELECT DISTINCT lane_id FROM lanes),
+per AS (
+  SELECT lane_id, sum(CAST(customer_revenue_eur AS DECIMAL(18, 6))) - sum(CAST(total_cost_eur AS DECIMAL(18, 6))) AS m
+  FROM fact GROUP BY lane_id
+),
+lane_margin AS (SELECT l.lane_id, coalesce(p.m, 0) AS m FROM listed l LEFT JOIN per p ON l.lane_id = p.lane_id),
+tot AS (SELECT count(*) AS lanes, sum(m) AS total FROM lane_margin)
+SELECT CAST(tot.lanes AS BIGINT) AS lanes, CAST(tot.total AS DOUBLE) / NULLIF(tot.lanes, 0) AS avg_lane_margin,
+  CAST((SELECT count(*) FROM lane_margin WHERE 2 * m * tot.lanes < tot.total) AS BIGINT) AS weak_lanes
+FROM tot
+"""
+
+LANE_VOLUMES_SQL = REFINEMENT_CTES + """
+SELECT origin_city, dest_city, CAST(count(*) AS BIGINT) AS shipments FROM fact GROUP BY origin_city, dest_city
+"""
+
+STAR_SLICE_SQL = REFINEMENT_CTES + """
+, rows AS (SELECT * FROM fact WHERE carrier_id IN (SELECT carrier_id FROM carrier_rows WHERE home_country = 'DE')),
+agg AS (
+  SELECT origin_city, CAST(year(pickup_ts) AS INTEGER) AS year, count(*) AS n,
+    sum(CAST(customer_revenue_eur AS DECIMAL(18, 6))) AS rev, sum(CAST(total_cost_eur AS DECIMAL(18, 6))) AS cost
+  FROM rows GROUP BY origin_city, year(pickup_ts)
+)
+SELECT origin_city, year, CAST(n AS BIGINT) AS shipments, CAST(rev AS DOUBLE) AS total_revenue_eur,
+  CAST(cost AS DOUBLE) AS total_cost_eur, CAST(rev - cost AS DOUBLE) AS margin_eur,
+  CAST(rev - cost AS DOUBLE) / NULLIF(CAST(rev AS DOUBLE), 0) AS margin_pct
+FROM agg
+"""
+
+MONTHLY_TREND_SQL = REFINEMENT_CTES + """
+SELECT CAST(year(pickup_ts) AS INTEGER) AS year, CAST(month(pickup_ts) AS INTEGER) AS month_num,
+  strftime(min(pickup_ts), '%b') AS month, CAST(count(*) AS BIGINT) AS shipments,
+  sum(customer_revenue_eur) AS revenue,
+  (sum(customer_revenue_eur) - sum(total_cost_eur)) / NULLIF(sum(customer_revenue_eur), 0) AS margin_pct,
+  CAST(count(*) FILTER (WHERE coalesce(transit_hours, 0) <= coalesce(std_transit_hours, 0) + 6) AS DOUBLE) / count(*) AS otd_sla,
+  sum(total_cost_eur) / NULLIF(sum(distance_km), 0) AS cost_per_km_eur
+FROM fact WHERE pickup_ts IS NOT NULL
+GROUP BY year(pickup_ts), month(pickup_ts)
+"""
+
+# Month-to-date over the default calendar, 2025-01-01 to 2027-06-30.
+TIME_MTD_SQL = REFINEMENT_CTES + """
+, days AS (SELECT CAST(d AS DATE) AS date FROM range(DATE '2025-01-01', DATE '2027-07-01', INTERVAL 1 DAY) t(d)),
+daily AS (
+  SELECT CAST(pickup_ts AS DATE) AS date, count(*) AS n, sum(customer_revenue_eur) AS rev, sum(total_cost_eur) AS cost
+  FROM fact WHERE pickup_ts IS NOT NULL GROUP BY 1
+),
+acc AS (
+  SELECT days.date,
+    (SELECT sum(n) FROM daily WHERE daily.date BETWEEN date_trunc('month', days.date) AND days.date) AS n,
+    (SELECT sum(rev) FROM daily WHERE daily.date BETWEEN date_trunc('month', days.date) AND days.date) AS rev,
+    (SELECT sum(cost) FROM daily WHERE daily.date BETWEEN date_trunc('month', days.date) AND days.date) AS cost
+  FROM days
+)
+SELECT date, CAST(n AS BIGINT) AS shipments_mtd, rev AS revenue_mtd, (rev - cost) / NULLIF(rev, 0) AS margin_pct_mtd FROM acc
+"""
+
+TIME_PRIOR_YEAR_SQL = REFINEMENT_CTES + """
+, months AS (SELECT DISTINCT strftime(CAST(d AS DATE), '%Y-%m') AS year_month,
+                    strftime(CAST(d AS DATE) - INTERVAL 12 MONTH, '%Y-%m') AS prior
+             FROM range(DATE '2025-01-01', DATE '2027-07-01', INTERVAL 1 MONTH) t(d)),
+monthly AS (
+  SELECT strftime(pickup_ts, '%Y-%m') AS m, count(*) AS n, sum(customer_revenue_eur) AS rev, sum(total_cost_eur) AS cost
+  FROM fact WHERE pickup_ts IS NOT NULL GROUP BY 1
+)
+SELECT months.year_month, CAST(c.n AS BIGINT) AS shipments, c.rev AS revenue, (c.rev - c.cost) / NULLIF(c.rev, 0) AS margin_pct,
+  CAST(p.n AS BIGINT) AS py_shipments, p.rev AS py_revenue, (p.rev - p.cost) / NULLIF(p.rev, 0) AS py_margin_pct
+FROM months LEFT JOIN monthly c ON c.m = months.year_month LEFT JOIN monthly p ON p.m = months.prior
+"""
+
+MARGIN_DECOMPOSITION_SQL = REFINEMENT_CTES + """
+SELECT CAST(3 - (grouping(origin_city) + grouping(dest_city) + grouping(carrier_id)) AS INTEGER) AS level,
+  origin_city, dest_city, carrier_id, sum(customer_revenue_eur) AS revenue,
+  sum(customer_revenue_eur) - sum(total_cost_eur) AS margin_eur
+FROM fact GROUP BY ROLLUP (origin_city, dest_city, carrier_id)
+"""
+
+TOP_LANES_SQL = REFINEMENT_CTES + """
+, names AS (
+  SELECT lane_id, arg_min(origin_city, origin_city) AS origin_city FROM lanes GROUP BY lane_id
+),
+first_rows AS (
+  SELECT l.lane_id, l.origin_city, min(l.dest_city) AS dest_city
+  FROM lanes l JOIN names n ON l.lane_id = n.lane_id AND l.origin_city IS NOT DISTINCT FROM n.origin_city
+  GROUP BY l.lane_id, l.origin_city
+),
+counts AS (SELECT lane_id, count(*) AS n FROM deduped GROUP BY lane_id)
+SELECT CAST(row_number() OVER (ORDER BY coalesce(c.n, 0) DESC, f.lane_id) AS INTEGER) AS position,
+  f.lane_id, f.origin_city, f.dest_city, CAST(coalesce(c.n, 0) AS BIGINT) AS shipments
+FROM first_rows f LEFT JOIN counts c ON f.lane_id = c.lane_id
+ORDER BY position LIMIT 20
+"""
+
+# Telemetry: typed pings from the hub capture.
+PINGS_CTES = r"""
+WITH parsed AS (
+  SELECT seq, body FROM ping_messages
+  WHERE json_valid(body) AND trim(body) LIKE '{%}'
+),
+pings AS (
+  SELECT seq,
+    json_extract_string(body, '$.truck_id') AS truck_id,
+    json_extract_string(body, '$.carrier_id') AS carrier_id,
+    json_extract_string(body, '$.shipment_id') AS shipment_id,
+    timezone('UTC', CAST(json_extract_string(body, '$.ts') AS TIMESTAMPTZ)) AS ts,
+    CAST(json_extract(body, '$.lat') AS DOUBLE) AS lat,
+    CAST(json_extract(body, '$.lon') AS DOUBLE) AS lon,
+    CAST(json_extract(body, '$.speed_kph') AS DOUBLE) AS speed_kph,
+    CAST(json_extract(body, '$.temp_c') AS DOUBLE) AS temp_c,
+    CAST(json_extract(body, '$.fuel_pct') AS DOUBLE) AS fuel_pct,
+    json_extract_string(body, '$.event_type') AS event_type
+  FROM parsed
+),
+alerts AS (
+  SELECT seq, truck_id, carrier_id, shipment_id, ts,
+    CASE WHEN temp_c > 8.0 THEN 'reefer_temp_excursion' ELSE event_type END AS alert_type,
+    CASE WHEN temp_c > 8.0 THEN 'temp' ELSE 'speed' END AS detail_kind,
+    CASE WHEN temp_c > 10.0 THEN 'critical' ELSE 'warning' END AS severity,
+    temp_c, speed_kph
+  FROM pings
+  WHERE temp_c > 8.0 OR event_type IN ('harsh_brake', 'route_deviation')
+)
+"""
+
+LATEST_POSITION_SQL = PINGS_CTES + """
+SELECT truck_id, ts, lat, lon, speed_kph, fuel_pct, temp_c FROM (
+  SELECT *, row_number() OVER (PARTITION BY truck_id ORDER BY ts DESC, lat DESC NULLS LAST, lon DESC NULLS LAST,
+    speed_kph DESC NULLS LAST, fuel_pct DESC NULLS LAST, temp_c DESC NULLS LAST) AS rn
+  FROM pings WHERE truck_id IS NOT NULL AND ts IS NOT NULL
+) WHERE rn = 1
+"""
+
+SPEED_VS_BRAKING_SQL = PINGS_CTES + """
+SELECT truck_id, avg(speed_kph) AS avg_speed_kph, CAST(count(*) FILTER (WHERE event_type = 'harsh_brake') AS BIGINT) AS harsh_brakes
+FROM pings WHERE ts > TIMESTAMP '2026-06-29 23:00:00' GROUP BY truck_id
+"""
+
+ALERT_RATE_SQL = PINGS_CTES + """
+SELECT carrier_id, time_bucket(INTERVAL 5 MINUTE, ts) AS bin_start, CAST(count(*) AS BIGINT) AS alerts
+FROM alerts WHERE ts > TIMESTAMP '2026-06-29 23:00:00' GROUP BY 1, 2
+"""
+
+ACTIVE_EXCURSIONS_SQL = PINGS_CTES + """
+SELECT carrier_id, CAST(count(*) AS BIGINT) AS excursions, max(temp_c) AS max_temp_c
+FROM alerts WHERE alert_type = 'reefer_temp_excursion' AND ts > TIMESTAMP '2026-06-29 23:45:00' GROUP BY carrier_id
+"""

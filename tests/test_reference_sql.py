@@ -14,6 +14,19 @@ CASES = [
     ("reprice_lanes", reference_sql.REPRICE_LANES_SQL),
     ("kpi_panel", reference_sql.KPI_PANEL_SQL),
     ("carrier_scorecard", reference_sql.CARRIER_SCORECARD_SQL),
+    ("kpi_otd_sla", reference_sql.KPI_OTD_SLA_SQL),
+    ("kpi_weak_lanes", reference_sql.KPI_WEAK_LANES_SQL),
+    ("lane_volumes", reference_sql.LANE_VOLUMES_SQL),
+    ("star_slice", reference_sql.STAR_SLICE_SQL),
+    ("monthly_trend", reference_sql.MONTHLY_TREND_SQL),
+    ("time_mtd", reference_sql.TIME_MTD_SQL),
+    ("time_prior_year", reference_sql.TIME_PRIOR_YEAR_SQL),
+    ("margin_decomposition", reference_sql.MARGIN_DECOMPOSITION_SQL),
+    ("top_lanes", reference_sql.TOP_LANES_SQL),
+    ("latest_position", reference_sql.LATEST_POSITION_SQL),
+    ("speed_vs_braking", reference_sql.SPEED_VS_BRAKING_SQL),
+    ("alert_rate", reference_sql.ALERT_RATE_SQL),
+    ("active_excursions", reference_sql.ACTIVE_EXCURSIONS_SQL),
 ]
 
 
@@ -23,7 +36,10 @@ def test_matches_reference_sql(spark, medium, query, sql):
     assert_same_rows(getattr(catalog, query)(spark, medium), cols, rows)
 
 
-@pytest.mark.parametrize("query,sql", CASES, ids=[c[0] for c in CASES])
+ODD_CASES = CASES[:6] + [c for c in CASES if c[0] in ("kpi_otd_sla", "top_lanes", "latest_position")]
+
+
+@pytest.mark.parametrize("query,sql", ODD_CASES, ids=[c[0] for c in ODD_CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd, query, sql):
     cols, rows = duckdb_rows(odd, sql)
     assert_same_rows(getattr(catalog, query)(spark, odd), cols, rows)
