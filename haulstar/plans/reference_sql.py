@@ -24,9 +24,9 @@ WITH s AS (
 typed AS (
   SELECT shipment_id, lane_id, carrier_id, service_type,
     CASE WHEN regexp_full_match(p_txt, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?')
-         THEN timezone('UTC', TRY_CAST(p_txt AS TIMESTAMPTZ)) END AS pickup_ts,
+         THEN timezone('UTC', TRY_CAST(CASE WHEN regexp_matches(p_txt, '(Z|[+-][0-9]{2}:[0-9]{2})$') THEN p_txt ELSE p_txt || 'Z' END AS TIMESTAMPTZ)) END AS pickup_ts,
     CASE WHEN regexp_full_match(d_txt, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?')
-         THEN timezone('UTC', TRY_CAST(d_txt AS TIMESTAMPTZ)) END AS delivery_ts,
+         THEN timezone('UTC', TRY_CAST(CASE WHEN regexp_matches(d_txt, '(Z|[+-][0-9]{2}:[0-9]{2})$') THEN d_txt ELSE d_txt || 'Z' END AS TIMESTAMPTZ)) END AS delivery_ts,
     CASE WHEN regexp_full_match(w_txt, '[+-]?[0-9]+') THEN TRY_CAST(w_txt AS INTEGER) END AS weight_kg,
     CASE WHEN regexp_full_match(l_txt, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(l_txt AS DOUBLE) END AS linehaul_cost_eur,
     CASE WHEN regexp_full_match(f_txt, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(f_txt AS DOUBLE) END AS fuel_surcharge_pct,

@@ -18,7 +18,7 @@ FREIGHT_TABLES = (
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     """Run SQL in DuckDB with the landed tables of a folder as views under their own names."""
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute("SET TimeZone = 'Europe/Amsterdam'")
     for t in FREIGHT_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     cur = con.execute(sql)
