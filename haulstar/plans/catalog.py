@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from haulstar.operators import access, marts, measures, network, quality, reports, star, telemetry, timecalc
 from haulstar.operators.conform import dedupe_rows, high_water_filter, load_date_slice, read_mark
 from haulstar.plans.freight import DEFAULT_AS_OF, Freight, read_extract
+from haulstar.session import ensure_utc
 
 LOAD_DATE = date(2026, 3, 16)
 MONTH = "2026-03"
@@ -125,7 +126,7 @@ def top_lanes(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
 
 
 def lane_network(spark: SparkSession, folder: str) -> DataFrame:
-    return network.lane_network(read_extract(spark, folder, "city_points"))
+    return network.lane_network(read_extract(ensure_utc(spark), folder, "city_points"))
 
 
 # Measures ------------------------------------------------------------------------------------
@@ -327,7 +328,7 @@ def dq_history(spark: SparkSession, folder: str, start: date = date(2026, 3, 1),
 # Telemetry -----------------------------------------------------------------------------------
 
 def pings(spark: SparkSession, folder: str) -> DataFrame:
-    return telemetry.parse_pings(read_extract(spark, folder, "ping_messages"))
+    return telemetry.parse_pings(read_extract(ensure_utc(spark), folder, "ping_messages"))
 
 
 def alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from haulstar import schemas
+from haulstar.session import ensure_utc
 from haulstar.operators.conform import conform_carriers, conform_fuel, conform_lanes, conform_shipments
 from haulstar.operators.refine import accepted_rows, dedupe_by_key, quarantine_rows, tag_quarantine
 from haulstar.operators.star import fact_columns, fact_with_lanes
@@ -65,7 +66,7 @@ class Freight:
     """Lazy refinement steps over the landed tables of one folder."""
 
     def __init__(self, spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF):
-        self.spark = spark
+        self.spark = ensure_utc(spark)
         self.folder = folder
         self.as_of = as_of
 

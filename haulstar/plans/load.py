@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from haulstar import schemas
+from haulstar.session import ensure_utc
 from haulstar.functions.time import on_day
 from haulstar.operators import marts, quality, star
 from haulstar.operators.conform import (
@@ -156,6 +157,7 @@ def load_shipments(spark: SparkSession, lake: Lake, load_date: date, full: bool
     the quarantine table from all landing files. The tagged batch is persisted once and feeds
     both writes.
     """
+    ensure_utc(spark)
     as_of = as_of or default_as_of(load_date)
     folder = lake.landing(source_folder)
     observed = Observation(f"landed_shipments_{uuid.uuid4().hex[:6]}")
@@ -213,7 +215,7 @@ def run_gate(spark: SparkSession, lake: Lake, load_date: date, full: bool = Fals
     Seven small rows reach the driver, which decides the gate; ``quality.enforce`` raises after
     the rows are stored.
     """
-    accepted = silver_shipments(spark, lake)
+    accepted = silver_shipments(ensure_utc(spark), lake)
     rejected = quarantine_table(spark, lake)
     gate = quality.quality_gate(accepted, rejected, silver_carriers(spark, lake), None if full else load_date, full, limits)
     rows = gate.collect()
@@ -275,7 +277,7 @@ def build_gold(spark: SparkSession, lake: Lake, calendar_start: date = star.CALE
                calendar_end: date = star.CALENDAR_END, fact_files: int = 8) -> DataFrame:
     """Rebuild the star schema from silver: the fact (written compacted, clustered by date),
     the date dimension and the published carrier and lane dimensions. Returns the gold fact."""
-    lanes = tables.read_table(spark, lake.silver("lanes"), schemas.LANES)
+    lanes = tables.read_table(ensure_utc(spark), lake.silver("lanes"), schemas.LANES)
     fact = star.fact_shipments(silver_shipments(spark, lake), lanes)
     tables.replace_table(fact.repartitionByRange(fact_files, "date_key", "shipment_id"), lake.gold("fact_shipments"))
     tables.replace_table(star.dim_date(spark, calendar_start, calendar_end).coalesce(1), lake.gold("dim_date"))
@@ -290,7 +292,7 @@ def gold_fact(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def rebuild_scorecard_month(spark: SparkSession, lake: Lake, year_month: str, as_of: datetime) -> DataFrame:
     """Replace one month of the scorecard snapshot from gold; other months stay frozen."""
-    carriers = tables.read_table(spark, lake.gold("dim_carriers"), schemas.CARRIERS)
+    carriers = tables.read_table(ensure_utc(spark), lake.gold("dim_carriers"), schemas.CARRIERS)
     card = marts.carrier_scorecard(gold_fact(spark, lake), carriers, year_month, as_of)
     tables.replace_partition(card.coalesce(1), lake.scorecard, "year_month", year_month)
     return scorecard_table(spark, lake)
@@ -320,6 +322,7 @@ def config_driven_load(spark: SparkSession, lake: Lake, load_date: date, full: b
     """Load every active source matching the filter in priority order, gate the shipments load,
     then advance the mark, rebuild gold and the scorecard month only when the gate passed.
     One run-log row per loaded source is appended; a failing source does not stop the others."""
+    ensure_utc(spark)
     as_of = as_of or default_as_of(load_date)
     run_id = uuid.uuid4().hex
     sources = (

@@ -57,3 +57,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_root(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job run below the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/haulstar/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_utc(spark: SparkSession) -> SparkSession:
+    """Dates and months of instants are UTC calendar dates: pin the session time zone."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    return spark
