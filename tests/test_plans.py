@@ -41,3 +41,32 @@ def test_month_filter_reaches_the_stored_fact_scan(spark, small, tmp_path):
     text = plan(marts.carrier_scorecard(stored, f.carriers, "2026-03", dt.datetime(2026, 4, 1, 2)))
     assert "GreaterThanOrEqual(pickup_ts" in text and "LessThan(pickup_ts" in text
     assert "customer_revenue_eur" in text and "service_type" not in text.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_one_row_per_shipment_aggregates_map_side_on_split_input(spark, small):
+    from haulstar.operators.conform import conform_shipments
+    from haulstar.operators.refine import dedupe_by_key
+    from haulstar.plans.freight import LANDED_SCHEMAS
+
+    raw = spark.read.schema(LANDED_SCHEMAS["landing_shipments"]).parquet(f"{small}/landing_shipments.parquet")
+    many = raw.repartition(16)
+    text = plan(dedupe_by_key(conform_shipments(many)))
+    partial = text.index("partial_min_by")
+    exchange = text.index("Exchange hashpartitioning(shipment_id")
+    # The partial aggregate sits below (after, in the printed tree) the shuffle on shipment_id.
+    assert exchange < partial
+
+
+def test_results_do_not_depend_on_partition_count(spark, small):
+    from frames import assert_same_rows
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = {q: getattr(catalog, q)(spark, small).collect() for q in ("reprice_lanes", "kpi_panel", "time_prior_year")}
+        spark.conf.set("spark.sql.shuffle.partitions", "7")
+        for q, rows in one.items():
+            df = getattr(catalog, q)(spark, small)
+            assert_same_rows(df, df.columns, [tuple(r) for r in rows], rel=0.0)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
