@@ -75,3 +75,9 @@ def test_prior_year_and_relative_change(spark):
     table = timecalc.prior_year(enriched(spark, rows), cal, ["shipments"])
     yoy = {r["year_month"]: r["shipments_yoy"] for r in timecalc.year_on_year(table, ["shipments"]).collect()}
     assert yoy == {"2026-03": -0.5, "2026-04": -1.0}
+
+
+def test_relative_change_edge_cases(spark):
+    df = spark.createDataFrame([(1.0, None), (1.0, 0.0), (None, 4.0), (6.0, 4.0), (None, None)], "cur double, py double")
+    got = [r[0] for r in df.select(timecalc.relative_change(F.col("cur"), F.col("py"))).collect()]
+    assert got == [None, None, -1.0, 0.5, None]

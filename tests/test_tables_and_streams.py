@@ -7,6 +7,7 @@ import os
 import tempfile
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from builders import shipment, shipments
 from frames import assert_same_rows
@@ -142,3 +143,27 @@ def test_trailing_burst_stream_matches_batch_up_to_the_watermark(spark, medium):
     got = streams.read_trailing_table(spark, f"{root}/out").filter(F.col("ts") <= F.lit(judged_until))
     assert batch.count() > 0
     assert_same_rows(got, batch.columns, [tuple(r) for r in batch.collect()])
+
+
+def test_export_by_day_round_trip(spark, small):
+    from haulstar.plans.freight import Freight
+
+    root = fresh()
+    deduped = Freight(spark, small).deduped
+    landing.landing_export_by_day(deduped, "pickup_ts", f"{root}/export")
+    text = T.StructType([T.StructField(c, T.StringType()) for c in deduped.columns if c != "pickup_ts"])
+    back = landing.read_export_by_day(spark, f"{root}/export", text).select("shipment_id", "folder_date")
+    expected = deduped.filter(F.col("pickup_ts").isNotNull()).select("shipment_id", F.to_date("pickup_ts").alias("folder_date"))
+    assert sorted(back.collect()) == sorted(expected.collect())
+
+
+def test_full_landing_scan_round_trip(spark, small):
+    root = fresh()
+    raw = read_extract(spark, small, "landing_shipments")
+    d = F.to_date("landing_date")
+    (raw.select(*schemas.SHIPMENT_FILE_COLUMNS, F.date_format(d, "yyyy").alias("year"),
+                F.date_format(d, "MM").alias("month"), F.date_format(d, "dd").alias("day"))
+        .write.options(**landing.CSV_OPTIONS).partitionBy("year", "month", "day").csv(f"{root}/shipments"))
+    back = landing.landing_scan_full(spark, f"{root}/shipments")
+    expected = raw.withColumn("landing_date", F.to_date("landing_date"))
+    assert sorted(back.collect()) == sorted(expected.collect())
