@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from haulstar.functions.money import exact_sum, ratio
-from haulstar.functions.time import in_month, month_bounds
-from haulstar.operators.marts import PCT, carrier_scorecard_months
+from haulstar.functions.time import in_month
+from haulstar.operators.marts import PCT
 from haulstar.operators.measures import COMPONENT_NAMES, MEASURES, aggregate_components, finish, kpi_otd_sla, kpi_panel
 from haulstar.operators.star import carrier_names
 from haulstar.operators.timecalc import relative_change
@@ -234,16 +233,3 @@ def carrier_portal_trend(visible_rows: DataFrame) -> DataFrame:
         ratio(F.col("sla_on_time"), F.col("n")).alias("otd_sla"),
         ratio(F.col("transit_sum"), F.col("transit_n")).alias("avg_transit_hours"),
     )
-
-
-def scorecards_for_months(enriched_fact: DataFrame, carriers: DataFrame, first_month: str, last_month: str, as_of: datetime) -> DataFrame:
-    """Scorecards of a range of months in one pass (see ``carrier_scorecard_months``)."""
-    return carrier_scorecard_months(enriched_fact, carriers, first_month, last_month, as_of)
-
-
-__all__ = [
-    "analyze_by", "carrier_portal_trend", "lane_margin_vs_volume", "lane_volumes", "margin_decomposition",
-    "metric_selector", "monthly_share_with_prior", "monthly_trend", "network_kpi_band", "quarantine_trend",
-    "run_log_status", "scorecard_matrix", "scorecards_for_months", "shipment_drillthrough", "with_carrier_name",
-    "month_bounds",
-]

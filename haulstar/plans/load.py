@@ -29,7 +29,6 @@ from haulstar.operators.conform import (
     conform_lanes,
     conform_shipments,
     load_date_slice,
-    read_mark,
 )
 from haulstar.operators.refine import dedupe_by_key, tag_quarantine
 from haulstar.sources import landing, tables
