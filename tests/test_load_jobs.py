@@ -98,3 +98,27 @@ def test_failed_gate_leaves_gold_untouched(spark, lake):
     shipments_row = [r for r in result.log_rows if r["table_name"] == "shipments"][0]
     assert shipments_row["status"] == "DQFailed"
     assert tables.current_version(spark, lake.gold("fact_shipments")) == before
+
+
+def test_daily_loads_add_up_to_a_full_load(spark, clean):
+    """Loading landing days one by one gives the silver rows a full load of the same days gives,
+    when no shipment id crosses days."""
+    days = [dt.date(2026, 3, 10), dt.date(2026, 3, 11), dt.date(2026, 3, 12)]
+    raw = read_extract(spark, clean, "landing_shipments").filter(F.col("landing_date").isin([d.isoformat() for d in days]))
+    # Keep ids that land on one day only and are picked up that day, so daily slices lose nothing.
+    single = raw.groupBy("shipment_id").agg(F.countDistinct("landing_date").alias("n")).filter("n = 1").select("shipment_id")
+    rows = raw.join(single, "shipment_id", "left_semi").filter(F.substring("pickup_ts", 1, 10) == F.col("landing_date"))
+    root = tempfile.mkdtemp(prefix="haulstar-days-")
+    rows.coalesce(1).write.parquet(f"{root}/landing_shipments.parquet")
+    for table in ("landing_carriers", "landing_lanes", "landing_fuel", "ingestion_control"):
+        read_extract(spark, clean, table).coalesce(1).write.parquet(f"{root}/{table}.parquet")
+    daily, full = load.Lake(f"{root}/daily"), load.Lake(f"{root}/full")
+    for lake in (daily, full):
+        write_landing(spark, root, lake)
+        load.dimension_refresh(spark, lake)
+    for day in days:
+        load.load_shipments(spark, daily, day)
+    load.load_shipments(spark, full, days[-1], full=True)
+    once = load.silver_shipments(spark, full)
+    assert once.count() > 0
+    assert_same_rows(load.silver_shipments(spark, daily), once.columns, [tuple(r) for r in once.collect()])
