@@ -338,3 +338,84 @@ ACTIVE_EXCURSIONS_SQL = PINGS_CTES + """
 SELECT carrier_id, CAST(count(*) AS BIGINT) AS excursions, max(temp_c) AS max_temp_c
 FROM alerts WHERE alert_type = 'reefer_temp_excursion' AND ts > TIMESTAMP '2026-06-29 23:45:00' GROUP BY carrier_id
 """
+
+# Measures by each of four attributes, all in one result.
+ANALYZE_BY_SQL = REFINEMENT_CTES + """
+, named AS (
+  SELECT f.*, n.carrier_name FROM fact f LEFT JOIN (SELECT DISTINCT carrier_id, carrier_name FROM landing_carriers) n
+    ON f.carrier_id = n.carrier_id
+),
+pairs AS (
+  SELECT 'carrier_name' AS dimension, carrier_name AS value, * EXCLUDE (carrier_name) FROM named
+  UNION ALL SELECT 'origin_city', origin_city, * EXCLUDE (carrier_name) FROM named
+  UNION ALL SELECT 'dest_city', dest_city, * EXCLUDE (carrier_name) FROM named
+  UNION ALL SELECT 'service_type', service_type, * EXCLUDE (carrier_name) FROM named
+)
+SELECT dimension, value, CAST(count(*) AS BIGINT) AS shipments, sum(customer_revenue_eur) AS total_revenue_eur,
+  (sum(customer_revenue_eur) - sum(total_cost_eur)) / NULLIF(sum(customer_revenue_eur), 0) AS margin_pct,
+  sum(total_cost_eur) / NULLIF(sum(distance_km), 0) AS cost_per_km_eur
+FROM pairs GROUP BY dimension, value
+"""
+
+# Headline band for March 2026 against March 2025.
+NETWORK_KPI_BAND_SQL = REFINEMENT_CTES + """
+, m AS (
+  SELECT strftime(pickup_ts, '%Y-%m') AS ym, sum(customer_revenue_eur) AS rev, sum(total_cost_eur) AS cost,
+    sum(distance_km) AS km, count(*) AS n,
+    count(*) FILTER (WHERE coalesce(transit_hours, 0) <= coalesce(std_transit_hours, 0) + 6) AS on_time
+  FROM fact WHERE strftime(pickup_ts, '%Y-%m') IN ('2026-03', '2025-03') GROUP BY 1
+),
+v AS (
+  SELECT
+    (SELECT rev FROM m WHERE ym = '2026-03') AS rev, (SELECT rev FROM m WHERE ym = '2025-03') AS py_rev,
+    (SELECT (rev - cost) / NULLIF(rev, 0) FROM m WHERE ym = '2026-03') AS mp,
+    (SELECT (rev - cost) / NULLIF(rev, 0) FROM m WHERE ym = '2025-03') AS py_mp,
+    (SELECT CAST(on_time AS DOUBLE) / n FROM m WHERE ym = '2026-03') AS otd,
+    (SELECT CAST(on_time AS DOUBLE) / n FROM m WHERE ym = '2025-03') AS py_otd,
+    (SELECT cost / NULLIF(km, 0) FROM m WHERE ym = '2026-03') AS cpk,
+    (SELECT cost / NULLIF(km, 0) FROM m WHERE ym = '2025-03') AS py_cpk
+)
+SELECT '2026-03' AS year_month,
+  rev AS revenue, (coalesce(rev, 0) - py_rev) / NULLIF(py_rev, 0) AS revenue_yoy,
+  mp AS margin_pct, (coalesce(mp, 0) - py_mp) / NULLIF(py_mp, 0) AS margin_pct_yoy,
+  otd AS otd_sla, (coalesce(otd, 0) - py_otd) / NULLIF(py_otd, 0) AS otd_sla_yoy,
+  cpk AS cost_per_km_eur, (coalesce(cpk, 0) - py_cpk) / NULLIF(py_cpk, 0) AS cost_per_km_eur_yoy
+FROM v
+"""
+
+QUARANTINE_TREND_SQL = REFINEMENT_CTES + """
+SELECT CAST(pickup_ts AS DATE) AS day, quarantine_reason, CAST(count(*) AS BIGINT) AS rejected
+FROM tagged WHERE quarantine_reason IS NOT NULL GROUP BY 1, 2
+"""
+
+_FACT_COLUMNS = """shipment_id, date_key, lane_id, carrier_id, service_type, pickup_ts, delivery_ts, transit_hours,
+  weight_kg, distance_km, total_cost_eur, customer_revenue_eur, margin_eur, cost_per_km_eur, on_time_flag"""
+
+ACCESS_REGION_SQL = REFINEMENT_CTES + f"""
+SELECT {_FACT_COLUMNS} FROM fact
+WHERE lane_id IN (SELECT lane_id FROM lanes
+                  WHERE origin_city IN ('Havenmond', 'Brakel Oost', 'Veldhaven', 'Zwartewaal', 'Lindeberg'))
+"""
+
+ACCESS_USER_BRIDGE_SQL = REFINEMENT_CTES + f"""
+, cities AS (
+  SELECT lower(trim(origin_city)) AS city FROM region_grants
+  WHERE lower(trim(upn)) = lower(trim('planner012@ops.example.invalid'))
+)
+SELECT {_FACT_COLUMNS} FROM fact
+WHERE lane_id IN (SELECT lane_id FROM lanes WHERE lower(trim(origin_city)) IN (SELECT city FROM cities))
+"""
+
+# Alerts: a temperature excursion wins; numbers print in their shortest form with a fraction digit.
+EXTRACT_ALERTS_SQL = PINGS_CTES + """
+SELECT seq, truck_id, carrier_id, shipment_id, ts, alert_type,
+  CASE WHEN detail_kind = 'temp' THEN 'temp=' || coalesce(CAST(temp_c AS VARCHAR), '') || 'C'
+       ELSE 'speed=' || coalesce(CAST(speed_kph AS VARCHAR), '') || 'kph' END AS detail,
+  severity
+FROM alerts
+"""
+
+CRITICAL_ALERT_FEED_SQL = PINGS_CTES + """
+SELECT seq, truck_id, carrier_id, shipment_id, ts, 'temp=' || CAST(temp_c AS VARCHAR) || 'C' AS detail
+FROM alerts WHERE severity = 'critical'
+"""

@@ -27,6 +27,13 @@ CASES = [
     ("speed_vs_braking", reference_sql.SPEED_VS_BRAKING_SQL),
     ("alert_rate", reference_sql.ALERT_RATE_SQL),
     ("active_excursions", reference_sql.ACTIVE_EXCURSIONS_SQL),
+    ("analyze_by", reference_sql.ANALYZE_BY_SQL),
+    ("network_kpi_band", reference_sql.NETWORK_KPI_BAND_SQL),
+    ("quarantine_trend", reference_sql.QUARANTINE_TREND_SQL),
+    ("access_region", reference_sql.ACCESS_REGION_SQL),
+    ("access_user_bridge", reference_sql.ACCESS_USER_BRIDGE_SQL),
+    ("alerts", reference_sql.EXTRACT_ALERTS_SQL),
+    ("critical_alert_feed", reference_sql.CRITICAL_ALERT_FEED_SQL),
 ]
 
 
