@@ -419,3 +419,131 @@ CRITICAL_ALERT_FEED_SQL = PINGS_CTES + """
 SELECT seq, truck_id, carrier_id, shipment_id, ts, 'temp=' || CAST(temp_c AS VARCHAR) || 'C' AS detail
 FROM alerts WHERE severity = 'critical'
 """
+
+_SHIPMENT_COLUMNS = """shipment_id, lane_id, carrier_id, service_type, pickup_ts, delivery_ts, weight_kg, linehaul_cost_eur,
+  fuel_surcharge_pct, customer_revenue_eur, on_time_flag, status, landing_date, transit_hours"""
+
+CONFORM_SHIPMENTS_SQL = REFINEMENT_CTES + f"SELECT {_SHIPMENT_COLUMNS} FROM typed_hours"
+
+DEDUPE_BY_KEY_SQL = REFINEMENT_CTES + "SELECT * FROM deduped"
+
+DEDUPE_ROWS_SQL = "SELECT DISTINCT * FROM landing_shipments"
+
+LOAD_DATE_SLICE_SQL = REFINEMENT_CTES + f"""
+SELECT {_SHIPMENT_COLUMNS} FROM typed_hours
+WHERE landing_date = DATE '2026-03-16' AND CAST(pickup_ts AS DATE) = DATE '2026-03-16'
+"""
+
+HIGH_WATER_FILTER_SQL = REFINEMENT_CTES + f"""
+SELECT {_SHIPMENT_COLUMNS} FROM typed_hours
+WHERE pickup_ts > (SELECT CAST(watermark_value AS TIMESTAMP) FROM ingestion_control WHERE table_name = 'shipments')
+"""
+
+_NUM = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+
+
+def _int(c: str) -> str:
+    t = _NUM.format(c=c)
+    return f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS INTEGER) END"
+
+
+def _dbl(c: str) -> str:
+    t = _NUM.format(c=c)
+    return f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN TRY_CAST({t} AS DOUBLE) END"
+
+
+CONFORM_CARRIERS_SQL = f"""
+SELECT carrier_id, carrier_name, home_country, {_int('fleet_size')} AS fleet_size,
+  {_dbl('safety_rating')} AS safety_rating, {_dbl('contracted_rate_per_km_eur')} AS contracted_rate_per_km_eur
+FROM (SELECT DISTINCT * FROM landing_carriers)
+"""
+
+CONFORM_LANES_SQL = f"""
+SELECT lane_id, origin_city, dest_city, {_int('distance_km')} AS distance_km, {_dbl('std_transit_hours')} AS std_transit_hours
+FROM (SELECT DISTINCT * FROM landing_lanes)
+"""
+
+CONFORM_FUEL_SQL = f"""
+SELECT purchase_id, carrier_id,
+  CASE WHEN regexp_full_match({_NUM.format(c='purchase_date')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+       THEN TRY_CAST({_NUM.format(c='purchase_date')} AS DATE) END AS purchase_date,
+  {_int('litres')} AS litres, {_dbl('price_per_litre_eur')} AS price_per_litre_eur, country
+FROM (SELECT DISTINCT * FROM landing_fuel)
+"""
+
+LANE_PROFITABILITY_SQL = REPRICE_LANES_SQL.replace(
+    """SELECT *, CAST(rank() OVER (ORDER BY margin_pct DESC NULLS LAST) AS BIGINT) AS margin_rank,""",
+    """SELECT *, NULL AS margin_rank,""",
+).split("SELECT *, NULL AS margin_rank,")[0] + "SELECT * FROM agg"
+
+LANE_MARGIN_RANK_SQL = LANE_PROFITABILITY_SQL.replace(
+    "SELECT * FROM agg",
+    "SELECT lane_id, margin_pct, CAST(rank() OVER (ORDER BY margin_pct DESC NULLS LAST) AS BIGINT) AS margin_rank FROM agg",
+)
+
+LANE_REPRICE_DECILES_SQL = LANE_PROFITABILITY_SQL.replace(
+    "SELECT * FROM agg",
+    """SELECT lane_id, margin_pct, d AS margin_decile, CASE WHEN d = 10 THEN 1 ELSE 0 END AS reprice_flag FROM (
+  SELECT *, CAST(ntile(10) OVER (ORDER BY margin_pct DESC NULLS LAST, lane_id, origin_city NULLS LAST, dest_city NULLS LAST) AS BIGINT) AS d
+  FROM agg)""",
+)
+
+TIME_YTD_SQL = TIME_MTD_SQL.replace("date_trunc('month', days.date)", "date_trunc('year', days.date)").replace(
+    "SELECT date, CAST(n AS BIGINT) AS shipments_mtd, rev AS revenue_mtd, (rev - cost) / NULLIF(rev, 0) AS margin_pct_mtd FROM acc",
+    "SELECT date, CAST(n AS BIGINT) AS shipments_ytd, rev AS revenue_ytd, (rev - cost) / NULLIF(rev, 0) AS margin_pct_ytd FROM acc",
+)
+
+TIME_YOY_SQL = "WITH py AS (" + TIME_PRIOR_YEAR_SQL.replace("\nWITH ", "\nWITH ", 1) + """)
+SELECT year_month,
+  (coalesce(CAST(shipments AS DOUBLE), 0) - py_shipments) / NULLIF(py_shipments, 0) AS shipments_yoy,
+  (coalesce(revenue, 0) - py_revenue) / NULLIF(py_revenue, 0) AS revenue_yoy,
+  (coalesce(margin_pct, 0) - py_margin_pct) / NULLIF(py_margin_pct, 0) AS margin_pct_yoy
+FROM py
+"""
+
+ACCESS_CARRIER_SQL = REFINEMENT_CTES + f"""
+SELECT {_FACT_COLUMNS} FROM fact WHERE carrier_id = 'CAR001' AND carrier_id IN (SELECT carrier_id FROM landing_carriers)
+"""
+
+SHIPMENT_DRILLTHROUGH_SQL = REFINEMENT_CTES + """
+SELECT f.shipment_id, n.carrier_name, f.origin_city, f.dest_city, f.pickup_ts, f.delivery_ts, f.service_type, f.weight_kg,
+  f.total_cost_eur, f.customer_revenue_eur, f.margin_eur, f.on_time_flag
+FROM fact f LEFT JOIN (SELECT DISTINCT carrier_id, carrier_name FROM landing_carriers) n ON f.carrier_id = n.carrier_id
+WHERE f.carrier_id = 'CAR007' AND f.pickup_ts >= TIMESTAMP '2026-03-01' AND f.pickup_ts < TIMESTAMP '2026-04-01'
+"""
+
+KPI_CARRIERS_BELOW_SLA_SQL = "WITH k AS (" + KPI_OTD_SLA_SQL + """)
+SELECT CAST(count(*) AS BIGINT) AS carriers, CAST(count(*) FILTER (WHERE coalesce(otd_sla, 0) < 0.85) AS BIGINT) AS carriers_below_sla
+FROM k
+"""
+
+# Daily gate of 2026-03-16: seven checks over the accepted rows picked up that day.
+QUALITY_GATE_SQL = REFINEMENT_CTES + """
+, scope AS (SELECT * FROM accepted WHERE CAST(pickup_ts AS DATE) = DATE '2026-03-16'),
+q AS (SELECT count(*) AS q FROM tagged WHERE quarantine_reason IS NOT NULL AND CAST(pickup_ts AS DATE) = DATE '2026-03-16'),
+checks AS (
+  SELECT 'daily_volume_in_band' AS check_name, count(*) AS observed, count(*) BETWEEN 500 AND 10000 AS passed FROM scope
+  UNION ALL SELECT 'no_null_keys', count(*) FILTER (WHERE shipment_id IS NULL OR carrier_id IS NULL), NULL FROM scope
+  UNION ALL SELECT 'shipment_id_unique', (SELECT count(*) FROM (SELECT shipment_id FROM scope WHERE shipment_id IS NOT NULL
+                                                                 GROUP BY 1 HAVING count(*) > 1)), NULL
+  UNION ALL SELECT 'no_nonpositive_measures', count(*) FILTER (WHERE weight_kg <= 0 OR linehaul_cost_eur <= 0), NULL FROM scope
+  UNION ALL SELECT 'delivery_after_pickup', count(*) FILTER (WHERE delivery_ts <= pickup_ts), NULL FROM scope
+  UNION ALL SELECT 'carrier_fk_integrity', count(*) FILTER (WHERE carrier_id IS NULL OR carrier_id NOT IN (SELECT carrier_id FROM known)), NULL FROM scope
+  UNION ALL SELECT 'quarantine_rate_below_1pct', (SELECT q FROM q),
+    (SELECT q FROM q) * 100 <= greatest((SELECT count(*) FROM scope), 1)
+),
+judged AS (SELECT check_name, CAST(observed AS BIGINT) AS observed, coalesce(passed, observed = 0) AS passed FROM checks)
+SELECT DATE '2026-03-16' AS load_date, check_name, observed, passed, bool_and(passed) OVER () AS gate_passed FROM judged
+"""
+
+LANE_NETWORK_SQL = """
+WITH pairs AS (
+  SELECT a.city AS origin_city, b.city AS dest_city,
+    2 * 6371 * asin(sqrt(pow(sin(radians(b.lat - a.lat) / 2), 2)
+                    + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2))) * 1.28 AS road
+  FROM city_points a JOIN city_points b ON a.city <> b.city
+)
+SELECT printf('LN%04d', row_number() OVER (ORDER BY origin_city, dest_city)) AS lane_id, origin_city, dest_city,
+  CAST(round(road) AS INTEGER) AS distance_km
+FROM pairs WHERE road >= 60
+"""

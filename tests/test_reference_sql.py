@@ -34,6 +34,24 @@ CASES = [
     ("access_user_bridge", reference_sql.ACCESS_USER_BRIDGE_SQL),
     ("alerts", reference_sql.EXTRACT_ALERTS_SQL),
     ("critical_alert_feed", reference_sql.CRITICAL_ALERT_FEED_SQL),
+    ("conform_shipments", reference_sql.CONFORM_SHIPMENTS_SQL),
+    ("shipments_by_key", reference_sql.DEDUPE_BY_KEY_SQL),
+    ("landed_shipment_rows", reference_sql.DEDUPE_ROWS_SQL),
+    ("day_slice", reference_sql.LOAD_DATE_SLICE_SQL),
+    ("after_high_water_mark", reference_sql.HIGH_WATER_FILTER_SQL),
+    ("conform_carriers", reference_sql.CONFORM_CARRIERS_SQL),
+    ("conform_lanes", reference_sql.CONFORM_LANES_SQL),
+    ("conform_fuel", reference_sql.CONFORM_FUEL_SQL),
+    ("lane_profitability", reference_sql.LANE_PROFITABILITY_SQL),
+    ("lane_margin_rank", reference_sql.LANE_MARGIN_RANK_SQL),
+    ("lane_reprice_deciles", reference_sql.LANE_REPRICE_DECILES_SQL),
+    ("time_ytd", reference_sql.TIME_YTD_SQL),
+    ("time_yoy", reference_sql.TIME_YOY_SQL),
+    ("access_carrier", reference_sql.ACCESS_CARRIER_SQL),
+    ("shipment_drillthrough", reference_sql.SHIPMENT_DRILLTHROUGH_SQL),
+    ("kpi_carriers_below_sla", reference_sql.KPI_CARRIERS_BELOW_SLA_SQL),
+    ("quality_gate", reference_sql.QUALITY_GATE_SQL),
+    ("lane_network", reference_sql.LANE_NETWORK_SQL),
 ]
 
 
