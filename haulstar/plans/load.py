@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +36,8 @@ from haulstar.sources import landing, tables
 PIPELINE_NAME = "ingest_metadata_driven"
 SUCCEEDED, FAILED, DQ_FAILED = "Succeeded", "Failed", "DQFailed"
 
+# Silver shipments are stored per pickup month, each month with its own committed versions.
+SILVER_PARTITION = "pickup_month"
 QUARANTINE_STORED = T.StructType(schemas.QUARANTINE.fields + [T.StructField("load_date_key", T.StringType())])
 DQ_STORED = schemas.GATE_RESULT
 
@@ -178,10 +180,11 @@ def load_shipments(spark: SparkSession, lake: Lake, load_date: date, full: bool
             *schemas.QUARANTINE.fieldNames(), F.lit(None if full else load_date.isoformat()).cast(T.StringType()).alias("load_date_key")
         )
         if full:
-            tables.replace_table(accepted, lake.silver("shipments"))
+            tables.replace_partitioned(spark, accepted, lake.silver("shipments"), schemas.SHIPMENTS, SILVER_PARTITION,
+                                       pickup_month())
             tables.replace_table(rejected, lake.quarantine)
         else:
-            tables.upsert_by_key(spark, lake.silver("shipments"), accepted, ["shipment_id"], schemas.SHIPMENTS)
+            merge_silver(spark, lake, accepted)
             replace_quarantine_day(spark, lake, rejected, load_date)
         counts = tagged.agg(F.count_if(F.col("quarantine_reason").isNull()).alias("a"),
                             F.count_if(F.col("quarantine_reason").isNotNull()).alias("r")).first()
@@ -197,8 +200,20 @@ def replace_quarantine_day(spark: SparkSession, lake: Lake, rejected: DataFrame,
     tables.replace_table(kept.unionByName(rejected), lake.quarantine)
 
 
+def pickup_month() -> Column:
+    """Silver partition of a shipment: its UTC pickup month, or a partition for null pickups."""
+    return F.coalesce(F.date_format(F.col("pickup_ts"), "yyyy-MM"), F.lit(tables.NULL_PARTITION))
+
+
+def merge_silver(spark: SparkSession, lake: Lake, accepted: DataFrame) -> list[str]:
+    """Merge accepted rows into silver by shipment id, rewriting only the pickup months the batch
+    touches (including the month a corrected row moves away from)."""
+    return tables.merge_partitioned(spark, lake.silver("shipments"), accepted, ["shipment_id"], schemas.SHIPMENTS,
+                                    SILVER_PARTITION, lambda df: pickup_month())
+
+
 def silver_shipments(spark: SparkSession, lake: Lake) -> DataFrame:
-    return tables.read_table(spark, lake.silver("shipments"), schemas.SHIPMENTS)
+    return tables.read_partition_versions(spark, lake.silver("shipments"), schemas.SHIPMENTS, SILVER_PARTITION)
 
 
 def quarantine_table(spark: SparkSession, lake: Lake) -> DataFrame:

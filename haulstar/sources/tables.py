@@ -19,7 +19,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -140,3 +140,97 @@ def compact_table(spark: SparkSession, table: str, schema: T.StructType, files:
 def data_file_count(spark: SparkSession, table: str) -> int:
     path = current_version(spark, table)
     return len(fs.data_files(spark, path)) if path else 0
+
+
+# Tables kept per key partition, each partition with its own committed versions ---------------
+
+NULL_PARTITION = "__null__"
+
+
+def _marker(spark: SparkSession, folder: str) -> None:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{folder}/{SUCCESS_MARKER}")
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path, False).close()
+
+
+def partition_versions(spark: SparkSession, table: str, column: str) -> dict[str, str]:
+    """Newest committed version folder of every partition of a partitioned table."""
+    out = {}
+    for name in fs.list_names(spark, table):
+        if name.startswith(f"{column}="):
+            path = current_version(spark, f"{table.rstrip('/')}/{name}")
+            if path is not None:
+                out[name.split("=", 1)[1]] = path
+    return out
+
+
+def read_partition_versions(spark: SparkSession, table: str, schema: T.StructType, column: str,
+                            values: list[str] | None = None) -> DataFrame:
+    """Rows of the newest versions of all (or the listed) partitions, in one scan."""
+    versions = partition_versions(spark, table, column)
+    paths = [p for v, p in sorted(versions.items()) if values is None or v in values]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def _write_partitions(spark: SparkSession, rows: DataFrame, table: str, column: str, part: Column,
+                      values: list[str]) -> None:
+    """Write rows as new versions of the listed partitions: one Spark job into a staging folder,
+    then each partition's files move into a version folder that is committed by its marker.
+    A listed partition without rows gets an empty committed version."""
+    version = f"{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    staging = f"{table.rstrip('/')}/_staging-{version}"
+    parts = rows.withColumn("_part", part)
+    # Rebalance keeps each partition's rows together and lets adaptive execution split a large one.
+    parts.hint("rebalance", "_part").write.partitionBy("_part").parquet(staging)
+    jvm = spark.sparkContext._jvm
+    hfs = jvm.org.apache.hadoop.fs.Path(staging).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for value in values:
+        target = f"{table.rstrip('/')}/{column}={value}/{version}"
+        source = f"{staging}/_part={value}"
+        if fs.exists(spark, source):
+            hfs.mkdirs(jvm.org.apache.hadoop.fs.Path(target).getParent())
+            hfs.rename(jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(target))
+            _marker(spark, target)
+        else:
+            replace_table(rows.limit(0), f"{table.rstrip('/')}/{column}={value}")
+
+
+def replace_partitioned(spark: SparkSession, rows: DataFrame, table: str, schema: T.StructType, column: str,
+                        part: Column) -> None:
+    """Replace the whole content of a partitioned table: every partition of ``rows`` and every
+    partition the table had before gets a new version."""
+    values = sorted({r[0] for r in rows.select(part.alias("_p")).distinct().collect()}
+                    | set(partition_versions(spark, table, column)))
+    _write_partitions(spark, rows.select(*schema.fieldNames()), table, column, part, values)
+
+
+def merge_partitioned(spark: SparkSession, table: str, batch: DataFrame, keys: list[str], schema: T.StructType,
+                      column: str, part_of) -> list[str]:
+    """Merge a batch by key, rewriting only the partitions it touches.
+
+    Touched partitions are those of the batch rows and those where the batch keys live now (a
+    corrected row can move its key to another partition). Finding the latter reads only the key
+    and partition columns of the table; the list of touched partitions is small (bounded by the
+    number of partitions) and is decided on the driver. Untouched partitions keep their files.
+    Returns the rewritten partition values.
+    """
+    batch_rows = batch.select(*schema.fieldNames())
+    batch_keys = batch_rows.select(*keys).distinct()
+    current = read_partition_versions(spark, table, schema, column)
+    where_now = current.join(batch_keys, keys, "left_semi").select(part_of(current).alias("_p"))
+    touched = where_now.unionByName(batch_rows.select(part_of(batch_rows).alias("_p"))).distinct()
+    values = sorted(r[0] for r in touched.collect())
+    if not values:
+        return []
+    old = read_partition_versions(spark, table, schema, column, values)
+    key_match = None
+    renamed = batch_keys.select(*[F.col(k).alias(f"_key_{k}") for k in keys])
+    for k in keys:
+        c = old[k].eqNullSafe(renamed[f"_key_{k}"])
+        key_match = c if key_match is None else key_match & c
+    kept = old.join(renamed, key_match, "left_anti").select(*schema.fieldNames())
+    merged = kept.unionByName(batch_rows)
+    _write_partitions(spark, merged, table, column, part_of(merged), values)
+    return values
