@@ -26,7 +26,7 @@ class GoldStar:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return tables.read_table(self.spark, self.lake.gold("fact_shipments"), schemas.FACT)
+        return tables.read_partition_versions(self.spark, self.lake.gold("fact_shipments"), schemas.FACT, "pickup_month")
 
     @cached_property
     def carriers(self) -> DataFrame:

@@ -142,6 +142,7 @@ class ShipmentLoad:
     rows_landed: int
     accepted: int
     rejected: int
+    months: list[str] | None = None
 
 
 def silver_carriers(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -184,13 +185,13 @@ def load_shipments(spark: SparkSession, lake: Lake, load_date: date, full: bool
                                        pickup_month())
             tables.replace_table(rejected, lake.quarantine)
         else:
-            merge_silver(spark, lake, accepted)
+            touched = merge_silver(spark, lake, accepted)
             replace_quarantine_day(spark, lake, rejected, load_date)
         counts = tagged.agg(F.count_if(F.col("quarantine_reason").isNull()).alias("a"),
                             F.count_if(F.col("quarantine_reason").isNotNull()).alias("r")).first()
     finally:
         tagged.unpersist()
-    return ShipmentLoad(rows_landed, int(counts["a"]), int(counts["r"]))
+    return ShipmentLoad(rows_landed, int(counts["a"]), int(counts["r"]), None if full else touched)
 
 
 def replace_quarantine_day(spark: SparkSession, lake: Lake, rejected: DataFrame, load_date: date) -> None:
@@ -288,26 +289,42 @@ def advance_high_water_mark(spark: SparkSession, lake: Lake, table_name: str, lo
 # Gold and the scorecard ----------------------------------------------------------------------
 
 def build_gold(spark: SparkSession, lake: Lake, calendar_start: date = star.CALENDAR_START,
-               calendar_end: date = star.CALENDAR_END, fact_files: int = 8) -> DataFrame:
-    """Rebuild the star schema from silver: the fact (written compacted, clustered by date),
-    the date dimension and the published carrier and lane dimensions. Returns the gold fact."""
+               calendar_end: date = star.CALENDAR_END, months: list[str] | None = None) -> DataFrame:
+    """Rebuild the star schema from silver: the fact (stored per pickup month, each month
+    written clustered by date in few files), the date dimension and the published carrier and
+    lane dimensions. With ``months`` only those fact months are rebuilt, from those silver
+    months; without, every month is. Returns the gold fact."""
     lanes = tables.read_table(ensure_utc(spark), lake.silver("lanes"), schemas.LANES)
-    fact = star.fact_shipments(silver_shipments(spark, lake), lanes)
-    tables.replace_table(fact.repartitionByRange(fact_files, "date_key", "shipment_id"), lake.gold("fact_shipments"))
+    table = lake.gold("fact_shipments")
+    if months is None:
+        fact = star.fact_shipments(silver_shipments(spark, lake), lanes).sortWithinPartitions("date_key", "shipment_id")
+        tables.replace_partitioned(spark, fact, table, schemas.FACT, SILVER_PARTITION, pickup_month())
+    elif months:
+        silver = tables.read_partition_versions(spark, lake.silver("shipments"), schemas.SHIPMENTS, SILVER_PARTITION, months)
+        fact = star.fact_shipments(silver, lanes).select(*schemas.FACT.fieldNames())
+        tables.write_partitions(spark, fact.sortWithinPartitions("date_key", "shipment_id"), table, SILVER_PARTITION,
+                                pickup_month(), months)
     tables.replace_table(star.dim_date(spark, calendar_start, calendar_end).coalesce(1), lake.gold("dim_date"))
     tables.replace_table(silver_carriers(spark, lake), lake.gold("dim_carriers"))
     tables.replace_table(lanes, lake.gold("dim_lanes"))
     return gold_fact(spark, lake)
 
 
-def gold_fact(spark: SparkSession, lake: Lake) -> DataFrame:
-    return tables.read_table(spark, lake.gold("fact_shipments"), schemas.FACT)
+def lanes_changed(spark: SparkSession, lake: Lake) -> bool:
+    """Whether silver lanes differ from the lanes the gold fact was built with (small tables)."""
+    silver = tables.read_table(spark, lake.silver("lanes"), schemas.LANES)
+    gold = tables.read_table(spark, lake.gold("dim_lanes"), schemas.LANES)
+    return silver.exceptAll(gold).limit(1).count() > 0 or gold.exceptAll(silver).limit(1).count() > 0
+
+
+def gold_fact(spark: SparkSession, lake: Lake, months: list[str] | None = None) -> DataFrame:
+    return tables.read_partition_versions(spark, lake.gold("fact_shipments"), schemas.FACT, SILVER_PARTITION, months)
 
 
 def rebuild_scorecard_month(spark: SparkSession, lake: Lake, year_month: str, as_of: datetime) -> DataFrame:
     """Replace one month of the scorecard snapshot from gold; other months stay frozen."""
     carriers = tables.read_table(ensure_utc(spark), lake.gold("dim_carriers"), schemas.CARRIERS)
-    card = marts.carrier_scorecard(gold_fact(spark, lake), carriers, year_month, as_of)
+    card = marts.carrier_scorecard(gold_fact(spark, lake, [year_month]), carriers, year_month, as_of)
     tables.replace_partition(card.coalesce(1), lake.scorecard, "year_month", year_month)
     return scorecard_table(spark, lake)
 
@@ -347,6 +364,7 @@ def config_driven_load(spark: SparkSession, lake: Lake, load_date: date, full: b
     )
     result = RunResult(run_id)
     shipments_row = None
+    touched_months: list[str] | None = None
     for src in sources:
         started = _now()
         status, error, rows = SUCCEEDED, None, 0
@@ -355,6 +373,7 @@ def config_driven_load(spark: SparkSession, lake: Lake, load_date: date, full: b
                 incremental = src["load_type"] == "incremental" and not full
                 load = load_shipments(spark, lake, load_date, not incremental, as_of, src["source_folder"])
                 rows = load.rows_landed
+                touched_months = load.months
             else:
                 rows = refresh_full_source(spark, lake, src["table_name"], src["source_folder"], src["source_format"], bronze_mode)
         except Exception as exc:  # a failed source is logged and the loop goes on
@@ -378,7 +397,9 @@ def config_driven_load(spark: SparkSession, lake: Lake, load_date: date, full: b
         else:
             if not is_full:
                 advance_high_water_mark(spark, lake, "shipments", load_date)
-            build_gold(spark, lake)
+            whole = is_full or touched_months is None or tables.current_version(spark, lake.gold("dim_lanes")) is None \
+                or lanes_changed(spark, lake)
+            build_gold(spark, lake, months=None if whole else touched_months)
             rebuild_scorecard_month(spark, lake, f"{load_date:%Y-%m}", as_of)
     log = spark.createDataFrame([tuple(r[c] for c in schemas.RUN_LOG.fieldNames()) for r in result.log_rows], schemas.RUN_LOG)
     tables.append_table(log.coalesce(1), lake.run_log)

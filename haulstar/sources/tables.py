@@ -174,7 +174,7 @@ def read_partition_versions(spark: SparkSession, table: str, schema: T.StructTyp
     return spark.read.schema(schema).parquet(*paths)
 
 
-def _write_partitions(spark: SparkSession, rows: DataFrame, table: str, column: str, part: Column,
+def write_partitions(spark: SparkSession, rows: DataFrame, table: str, column: str, part: Column,
                       values: list[str]) -> None:
     """Write rows as new versions of the listed partitions: one Spark job into a staging folder,
     then each partition's files move into a version folder that is committed by its marker.
@@ -203,7 +203,7 @@ def replace_partitioned(spark: SparkSession, rows: DataFrame, table: str, schema
     partition the table had before gets a new version."""
     values = sorted({r[0] for r in rows.select(part.alias("_p")).distinct().collect()}
                     | set(partition_versions(spark, table, column)))
-    _write_partitions(spark, rows.select(*schema.fieldNames()), table, column, part, values)
+    write_partitions(spark, rows.select(*schema.fieldNames()), table, column, part, values)
 
 
 def merge_partitioned(spark: SparkSession, table: str, batch: DataFrame, keys: list[str], schema: T.StructType,
@@ -232,5 +232,5 @@ def merge_partitioned(spark: SparkSession, table: str, batch: DataFrame, keys: l
         key_match = c if key_match is None else key_match & c
     kept = old.join(renamed, key_match, "left_anti").select(*schema.fieldNames())
     merged = kept.unionByName(batch_rows)
-    _write_partitions(spark, merged, table, column, part_of(merged), values)
+    write_partitions(spark, merged, table, column, part_of(merged), values)
     return values

@@ -67,7 +67,8 @@ def test_full_reload_builds_gold_equal_to_the_extract_queries(spark, clean, lake
     view = marts.lane_reprice_report(gold.enriched_fact)
     expected = catalog.reprice_lanes(spark, clean)
     assert_same_rows(view, expected.columns, [tuple(r) for r in expected.collect()])
-    assert tables.data_file_count(spark, lake.gold("fact_shipments")) <= 8
+    versions = tables.partition_versions(spark, lake.gold("fact_shipments"), load.SILVER_PARTITION)
+    assert all(len(tables.fs.data_files(spark, path)) <= 2 for path in versions.values())
     card = gold.scorecard.filter(F.col("year_month") == "2026-03")
     assert card.count() == catalog.carrier_scorecard(spark, clean).count()
 
@@ -76,11 +77,16 @@ def test_daily_load_advances_the_mark_and_reruns_cleanly(spark, lake):
     day = dt.date(2026, 3, 17)
     first = load.config_driven_load(spark, lake, day, limits=SMALL_LIMITS)
     mark = load.control_rows(spark, lake).filter(F.col("table_name") == "shipments").first()["watermark_value"]
+    gold_after_first = tables.partition_versions(spark, lake.gold("fact_shipments"), load.SILVER_PARTITION)
     silver_once = sorted(load.silver_shipments(spark, lake).collect())
     quarantine_once = load.quarantine_table(spark, lake).count()
     second = load.config_driven_load(spark, lake, day, limits=SMALL_LIMITS)
     assert first.gate_passed and second.gate_passed
     assert mark.startswith("2026-03-17T")
+    # The rerun touched only March, and unchanged lanes let gold rebuild March only.
+    gold_after_second = tables.partition_versions(spark, lake.gold("fact_shipments"), load.SILVER_PARTITION)
+    changed = {m for m in gold_after_second if gold_after_second[m] != gold_after_first.get(m)}
+    assert changed == {"2026-03"}
     assert sorted(load.silver_shipments(spark, lake).collect()) == silver_once
     assert load.quarantine_table(spark, lake).count() == quarantine_once
     backfill = load.config_driven_load(spark, lake, dt.date(2026, 2, 1), limits=SMALL_LIMITS)
@@ -92,12 +98,12 @@ def test_daily_load_advances_the_mark_and_reruns_cleanly(spark, lake):
 
 
 def test_failed_gate_leaves_gold_untouched(spark, lake):
-    before = tables.current_version(spark, lake.gold("fact_shipments"))
+    before = tables.partition_versions(spark, lake.gold("fact_shipments"), load.SILVER_PARTITION)
     result = load.config_driven_load(spark, lake, dt.date(2026, 3, 18))
     assert result.gate_passed is False
     shipments_row = [r for r in result.log_rows if r["table_name"] == "shipments"][0]
     assert shipments_row["status"] == "DQFailed"
-    assert tables.current_version(spark, lake.gold("fact_shipments")) == before
+    assert tables.partition_versions(spark, lake.gold("fact_shipments"), load.SILVER_PARTITION) == before
 
 
 def test_daily_loads_add_up_to_a_full_load(spark, clean):
