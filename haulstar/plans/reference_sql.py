@@ -547,3 +547,87 @@ SELECT printf('LN%04d', row_number() OVER (ORDER BY origin_city, dest_city)) AS
   CAST(round(road) AS INTEGER) AS distance_km
 FROM pairs WHERE road >= 60
 """
+
+# Scorecards of every month from 2025-01 to 2026-06 and the margin-share decile within a month.
+SCORECARD_MATRIX_SQL = REFINEMENT_CTES + """
+, names AS (SELECT DISTINCT carrier_id, carrier_name FROM landing_carriers),
+m AS (
+  SELECT strftime(pickup_ts, '%Y-%m') AS year_month, carrier_id,
+    sum(CAST(customer_revenue_eur AS DECIMAL(14, 2))) AS rev, sum(CAST(margin_eur AS DECIMAL(14, 2))) AS margin,
+    count(*) FILTER (WHERE on_time_flag) AS on_time, count(on_time_flag) AS flagged
+  FROM fact WHERE pickup_ts >= TIMESTAMP '2025-01-01' AND pickup_ts < TIMESTAMP '2026-07-01'
+  GROUP BY 1, 2
+),
+cards AS (
+  SELECT m.year_month, m.carrier_id, names.carrier_name,
+    CAST(CASE WHEN CAST(rev * 100 AS HUGEINT) <> 0 THEN sign(CAST(margin * 100 AS HUGEINT)) * sign(CAST(rev * 100 AS HUGEINT))
+         * ((abs(CAST(margin * 100 AS HUGEINT)) * 2000 + abs(CAST(rev * 100 AS HUGEINT))) // (2 * abs(CAST(rev * 100 AS HUGEINT))))
+         END * 0.001 AS DECIMAL(6, 3)) AS margin_pct,
+    CAST(CASE WHEN flagged <> 0 THEN (on_time * 2000 + flagged) // (2 * flagged) END * 0.001 AS DECIMAL(6, 3)) AS otd_pct
+  FROM m JOIN names ON m.carrier_id = names.carrier_id
+)
+SELECT year_month, carrier_id, carrier_name, otd_pct,
+  CAST(ntile(10) OVER (PARTITION BY year_month ORDER BY margin_pct DESC NULLS LAST, carrier_id, carrier_name NULLS LAST) AS BIGINT)
+    AS margin_decile
+FROM cards
+"""
+
+_MONTHS_2025_2027 = """(SELECT DISTINCT strftime(CAST(d AS DATE), '%Y-%m') AS year_month,
+                    strftime(CAST(d AS DATE) - INTERVAL 12 MONTH, '%Y-%m') AS prior
+             FROM range(DATE '2025-01-01', DATE '2027-07-01', INTERVAL 1 MONTH) t(d))"""
+
+REGIONAL_OTD_YOY_SQL = REFINEMENT_CTES + f"""
+, region AS (
+  SELECT * FROM fact WHERE lane_id IN (SELECT lane_id FROM lanes
+    WHERE origin_city IN ('Havenmond', 'Brakel Oost', 'Veldhaven', 'Zwartewaal', 'Lindeberg'))
+),
+monthly AS (
+  SELECT strftime(pickup_ts, '%Y-%m') AS m,
+    CAST(count(*) FILTER (WHERE coalesce(transit_hours, 0) <= coalesce(std_transit_hours, 0) + 6) AS DOUBLE) / count(*) AS otd
+  FROM region WHERE pickup_ts IS NOT NULL GROUP BY 1
+)
+SELECT months.year_month, c.otd AS otd_sla, p.otd AS py_otd_sla,
+  (coalesce(c.otd, 0) - p.otd) / NULLIF(p.otd, 0) AS otd_sla_yoy
+FROM {_MONTHS_2025_2027} months LEFT JOIN monthly c ON c.m = months.year_month LEFT JOIN monthly p ON p.m = months.prior
+"""
+
+CARRIER_PORTAL_TREND_SQL = REFINEMENT_CTES + """
+SELECT CAST(year(pickup_ts) AS INTEGER) AS year, CAST(month(pickup_ts) AS INTEGER) AS month_num,
+  CAST(count(*) AS BIGINT) AS shipments, sum(customer_revenue_eur) AS revenue,
+  CAST(count(*) FILTER (WHERE coalesce(transit_hours, 0) <= coalesce(std_transit_hours, 0) + 6) AS DOUBLE) / count(*) AS otd_sla,
+  avg(transit_hours) AS avg_transit_hours
+FROM fact
+WHERE carrier_id = 'CAR001' AND carrier_id IN (SELECT carrier_id FROM landing_carriers) AND pickup_ts IS NOT NULL
+GROUP BY 1, 2
+"""
+
+METRIC_SELECTOR_SQL = "WITH otd AS (" + KPI_OTD_SLA_SQL + "), panel AS (" + KPI_PANEL_SQL + """)
+SELECT c.carrier_id, m.metric,
+  CASE m.metric WHEN 'margin_pct' THEN p.margin_pct WHEN 'otd_sla' THEN o.otd_sla ELSE p.cost_per_km_eur END AS value
+FROM (SELECT DISTINCT carrier_id FROM landing_carriers) c
+CROSS JOIN (VALUES ('margin_pct'), ('otd_sla'), ('cost_per_km_eur')) m(metric)
+LEFT JOIN panel p ON p.carrier_id = c.carrier_id LEFT JOIN otd o ON o.carrier_id = c.carrier_id
+"""
+
+ACCESS_HIDE_MARGIN_SQL = REFINEMENT_CTES + """
+SELECT shipment_id, date_key, lane_id, carrier_id, service_type, pickup_ts, delivery_ts, transit_hours, weight_kg,
+  distance_km, customer_revenue_eur, on_time_flag
+FROM fact WHERE carrier_id = 'CAR001' AND carrier_id IN (SELECT carrier_id FROM landing_carriers)
+"""
+
+LANE_MARGIN_VS_VOLUME_SQL = "WITH r AS (" + REPRICE_LANES_SQL + """)
+SELECT lane_id, origin_city, dest_city, shipments, margin_pct, reprice_flag FROM r
+"""
+
+
+def _one_check(name: str) -> str:
+    return "WITH g AS (" + QUALITY_GATE_SQL + f") SELECT check_name, observed, passed FROM g WHERE check_name = '{name}'"
+
+
+DQ_DAILY_VOLUME_SQL = _one_check("daily_volume_in_band")
+DQ_NULL_KEYS_SQL = _one_check("no_null_keys")
+DQ_UNIQUE_KEY_SQL = _one_check("shipment_id_unique")
+DQ_POSITIVE_MEASURES_SQL = _one_check("no_nonpositive_measures")
+DQ_TIME_ORDER_SQL = _one_check("delivery_after_pickup")
+DQ_FOREIGN_KEY_SQL = _one_check("carrier_fk_integrity")
+DQ_QUARANTINE_RATE_SQL = _one_check("quarantine_rate_below_1pct")
