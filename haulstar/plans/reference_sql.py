@@ -631,3 +631,68 @@ DQ_POSITIVE_MEASURES_SQL = _one_check("no_nonpositive_measures")
 DQ_TIME_ORDER_SQL = _one_check("delivery_after_pickup")
 DQ_FOREIGN_KEY_SQL = _one_check("carrier_fk_integrity")
 DQ_QUARANTINE_RATE_SQL = _one_check("quarantine_rate_below_1pct")
+
+DQ_TOTAL_VOLUME_SQL = REFINEMENT_CTES + """
+SELECT 'total_volume_in_band' AS check_name, CAST(count(*) AS BIGINT) AS observed, count(*) BETWEEN 800000 AND 1200000 AS passed
+FROM accepted
+"""
+
+# Daily gate rows for every load date of March 2026 and how many days each check passed.
+DQ_HISTORY_SQL = REFINEMENT_CTES + """
+, days AS (SELECT CAST(d AS DATE) AS load_date FROM range(DATE '2026-03-01', DATE '2026-04-01', INTERVAL 1 DAY) t(d)),
+acc AS (SELECT *, CAST(pickup_ts AS DATE) AS day FROM accepted),
+per AS (
+  SELECT days.load_date,
+    (SELECT count(*) FROM acc WHERE day = days.load_date) AS n,
+    (SELECT count(*) FROM acc WHERE day = days.load_date AND (shipment_id IS NULL OR carrier_id IS NULL)) AS null_keys,
+    (SELECT count(*) FROM (SELECT shipment_id FROM acc WHERE day = days.load_date AND shipment_id IS NOT NULL
+                           GROUP BY 1 HAVING count(*) > 1)) AS dups,
+    (SELECT count(*) FROM acc WHERE day = days.load_date AND (weight_kg <= 0 OR linehaul_cost_eur <= 0)) AS nonpos,
+    (SELECT count(*) FROM acc WHERE day = days.load_date AND delivery_ts <= pickup_ts) AS order_bad,
+    (SELECT count(*) FROM acc WHERE day = days.load_date
+       AND (carrier_id IS NULL OR carrier_id NOT IN (SELECT carrier_id FROM known))) AS orphans,
+    (SELECT count(*) FROM tagged WHERE quarantine_reason IS NOT NULL AND CAST(pickup_ts AS DATE) = days.load_date) AS q
+  FROM days
+),
+rows AS (
+  SELECT load_date, 'daily_volume_in_band' AS check_name, n AS observed, n BETWEEN 500 AND 10000 AS passed FROM per
+  UNION ALL SELECT load_date, 'no_null_keys', null_keys, null_keys = 0 FROM per
+  UNION ALL SELECT load_date, 'shipment_id_unique', dups, dups = 0 FROM per
+  UNION ALL SELECT load_date, 'no_nonpositive_measures', nonpos, nonpos = 0 FROM per
+  UNION ALL SELECT load_date, 'delivery_after_pickup', order_bad, order_bad = 0 FROM per
+  UNION ALL SELECT load_date, 'carrier_fk_integrity', orphans, orphans = 0 FROM per
+  UNION ALL SELECT load_date, 'quarantine_rate_below_1pct', q, q * 100 <= greatest(n, 1) FROM per
+)
+SELECT load_date, check_name, CAST(observed AS BIGINT) AS observed, passed,
+  CAST(count(*) FILTER (WHERE passed) OVER (PARTITION BY check_name) AS BIGINT) AS days_passed
+FROM rows
+"""
+
+# Control rows after the 2026-03-16 load: the shipments mark moves to the newest accepted pickup
+# of the day when that is later than the stored mark.
+HIGH_WATER_ADVANCE_SQL = REFINEMENT_CTES + """
+, newest AS (SELECT max(pickup_ts) AS m FROM accepted WHERE CAST(pickup_ts AS DATE) = DATE '2026-03-16')
+SELECT table_name, source_folder, source_format, load_type, watermark_column,
+  CASE WHEN table_name = 'shipments' AND load_type = 'incremental' AND (SELECT m FROM newest) IS NOT NULL
+        AND (watermark_value IS NULL OR (SELECT m FROM newest) > CAST(watermark_value AS TIMESTAMP))
+       THEN strftime((SELECT m FROM newest), '%Y-%m-%dT%H:%M:%S') ELSE watermark_value END AS watermark_value,
+  is_active, priority, notebook_name
+FROM ingestion_control
+"""
+
+PARSE_PINGS_SQL = PINGS_CTES + "SELECT * FROM pings"
+
+ALERT_BURST_WINDOWS_SQL = PINGS_CTES + """
+, minutes AS (SELECT carrier_id, time_bucket(INTERVAL 1 MINUTE, ts) AS m FROM alerts WHERE ts IS NOT NULL),
+windows AS (SELECT carrier_id, m - k * INTERVAL 1 MINUTE AS window_start FROM minutes, range(10) r(k))
+SELECT carrier_id, window_start, window_start + INTERVAL 10 MINUTE AS window_end, CAST(count(*) AS BIGINT) AS alerts
+FROM windows GROUP BY 1, 2 HAVING count(*) > 5
+"""
+
+ALERT_BURST_TRAILING_SQL = PINGS_CTES + """
+SELECT seq, carrier_id, ts, trailing_alerts FROM (
+  SELECT seq, carrier_id, ts, CAST(count(*) OVER (PARTITION BY carrier_id ORDER BY epoch_us(ts)
+    RANGE BETWEEN 599999999 PRECEDING AND CURRENT ROW) AS BIGINT) AS trailing_alerts
+  FROM alerts WHERE carrier_id IS NOT NULL AND ts IS NOT NULL
+) WHERE trailing_alerts > 5
+"""

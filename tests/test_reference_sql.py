@@ -65,6 +65,12 @@ CASES = [
     ("dq_time_order", reference_sql.DQ_TIME_ORDER_SQL),
     ("dq_foreign_key", reference_sql.DQ_FOREIGN_KEY_SQL),
     ("dq_quarantine_rate", reference_sql.DQ_QUARANTINE_RATE_SQL),
+    ("dq_total_volume", reference_sql.DQ_TOTAL_VOLUME_SQL),
+    ("dq_history", reference_sql.DQ_HISTORY_SQL),
+    ("control_after_load", reference_sql.HIGH_WATER_ADVANCE_SQL),
+    ("pings", reference_sql.PARSE_PINGS_SQL),
+    ("alert_burst_windows", reference_sql.ALERT_BURST_WINDOWS_SQL),
+    ("alert_burst_trailing", reference_sql.ALERT_BURST_TRAILING_SQL),
 ]
 
 
