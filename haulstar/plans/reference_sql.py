@@ -696,3 +696,64 @@ SELECT seq, carrier_id, ts, trailing_alerts FROM (
   FROM alerts WHERE carrier_id IS NOT NULL AND ts IS NOT NULL
 ) WHERE trailing_alerts > 5
 """
+
+# Job outputs that equal a plain statement over the landed tables.
+LANDING_SCAN_FULL_SQL = "SELECT * EXCLUDE (landing_date), CAST(landing_date AS DATE) AS landing_date FROM landing_shipments"
+
+LANDING_SCAN_DAY_SQL = LANDING_SCAN_FULL_SQL + " WHERE landing_date = '2026-03-16'"
+
+BRONZE_APPEND_SQL = (
+    "SELECT * FROM (" + LANDING_SCAN_FULL_SQL + " WHERE landing_date IN ('2026-03-14', '2026-03-15', '2026-03-16')"
+    " UNION ALL " + LANDING_SCAN_FULL_SQL + " WHERE landing_date = '2026-03-16')"
+)
+
+LANDING_SCAN_FORMAT_SQL = "SELECT * FROM landing_fuel"
+
+LANDING_EXPORT_BY_DAY_SQL = REFINEMENT_CTES + """
+SELECT shipment_id, CAST(pickup_ts AS DATE) AS folder_date FROM deduped WHERE pickup_ts IS NOT NULL
+"""
+
+
+def _scorecard_of(month: str, first: str, end: str, snapshot: str) -> str:
+    return (
+        CARRIER_SCORECARD_SQL.replace("'2026-03' AS year_month", f"'{month}' AS year_month")
+        .replace("TIMESTAMP '2026-03-01'", f"TIMESTAMP '{first}'")
+        .replace("TIMESTAMP '2026-04-01' GROUP", f"TIMESTAMP '{end}' GROUP")
+        .replace("pickup_ts < TIMESTAMP '2026-04-01'", f"pickup_ts < TIMESTAMP '{end}'")
+        .replace("TIMESTAMP '2026-04-01 02:00:00' AS snapshot_utc", f"TIMESTAMP '{snapshot}' AS snapshot_utc")
+    )
+
+
+SCORECARD_MONTH_SNAPSHOT_SQL = _scorecard_of("2026-03", "2026-03-01", "2026-04-01", "2026-03-17 02:00:00")
+
+SNAPSHOT_REPLACE_SQL = " UNION ALL ".join(
+    "SELECT * FROM (" + _scorecard_of(m, a, b, s) + ")"
+    for m, a, b, s in (
+        ("2026-01", "2026-01-01", "2026-02-01", "2026-04-01 02:00:00"),
+        ("2026-02", "2026-02-01", "2026-03-01", "2026-04-02 02:00:00"),
+        ("2026-03", "2026-03-01", "2026-04-01", "2026-04-01 02:00:00"),
+    )
+)
+
+# Silver after merging the batch built from landing rows on or after 2026-03-16 into the silver
+# built from the rows before it.
+UPSERT_BY_KEY_SQL = (
+    "WITH t AS (" + SILVER_SHIPMENTS_SQL.replace("FROM landing_shipments", "FROM landing_shipments WHERE landing_date < '2026-03-16'")
+    + "), s AS (" + SILVER_SHIPMENTS_SQL.replace("FROM landing_shipments", "FROM landing_shipments WHERE landing_date >= '2026-03-16'")
+    + ") SELECT * FROM t WHERE shipment_id NOT IN (SELECT shipment_id FROM s) UNION ALL SELECT * FROM s"
+)
+
+
+def _day_batch(day: str) -> str:
+    """Accepted rows of one load day: the day's landing rows picked up that day, deduplicated and
+    split by the quarantine rules on their own."""
+    sql = SILVER_SHIPMENTS_SQL.replace("FROM landing_shipments", f"FROM landing_shipments WHERE landing_date = '{day}'")
+    return sql.replace("  FROM typed\n)", f"  FROM typed WHERE CAST(pickup_ts AS DATE) = DATE '{day}'\n)")
+
+
+SHIPMENTS_INCREMENTAL_SQL = _day_batch("2026-03-16")
+
+BACKFILL_RERUN_SQL = (
+    "WITH d16 AS (" + _day_batch("2026-03-16") + "), d10 AS (" + _day_batch("2026-03-10") + ")"
+    " SELECT * FROM d16 UNION ALL SELECT * FROM d10 WHERE shipment_id NOT IN (SELECT shipment_id FROM d16)"
+)
