@@ -36,8 +36,14 @@ def committed_versions(spark: SparkSession, table: str) -> list[str]:
 
 
 def current_version(spark: SparkSession, table: str) -> str | None:
-    versions = committed_versions(spark, table)
-    return f"{table.rstrip('/')}/{versions[-1]}" if versions else None
+    """Newest committed version folder; markers are checked newest first, so the cost does not
+    grow with the number of versions kept."""
+    base = table.rstrip("/")
+    names = [n for n in fs.list_names(spark, table) if n.startswith(VERSION_PREFIX)]
+    for name in sorted(names, reverse=True):
+        if fs.exists(spark, f"{base}/{name}/{SUCCESS_MARKER}"):
+            return f"{base}/{name}"
+    return None
 
 
 def read_table(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
