@@ -208,8 +208,7 @@ def quality_gate(
     limits: GateLimits = GateLimits(),
 ) -> DataFrame:
     """All seven applicable checks of one load with ``gate_passed`` on every row."""
-    spark = accepted.sparkSession
-    days = None if full else spark.createDataFrame([(load_date,)], "load_date date")
+    days = None if full else load_days(accepted.sparkSession, load_date, load_date)
     rows = gate_checks(accepted, quarantine, carriers, days, limits)
     # Seven rows: the window over them decides the gate without another pass over the data.
     return rows.withColumn("gate_passed", F.bool_and("passed").over(Window.partitionBy()))

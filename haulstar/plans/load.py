@@ -33,7 +33,7 @@ from haulstar.operators.conform import (
 from haulstar.operators.refine import dedupe_by_key, tag_quarantine
 from haulstar.sources import landing, tables
 
-PIPELINE_NAME = "ingest_metadata_driven"
+PIPELINE_NAME = "nightly_freight_load"
 SUCCEEDED, FAILED, DQ_FAILED = "Succeeded", "Failed", "DQFailed"
 
 # Silver shipments are stored per pickup month, each month with its own committed versions.
