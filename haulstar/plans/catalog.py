@@ -26,18 +26,22 @@ TELEMETRY_AS_OF = datetime(2026, 6, 30, 0, 0, 0)
 # Refinement -----------------------------------------------------------------------------------
 
 def conform_shipments(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed shipment row typed, with transit hours; repeats kept."""
     return Freight(spark, folder).typed_shipments
 
 
 def conform_carriers(spark: SparkSession, folder: str) -> DataFrame:
+    """Carrier master: distinct landed rows, typed."""
     return Freight(spark, folder).carriers
 
 
 def conform_lanes(spark: SparkSession, folder: str) -> DataFrame:
+    """Lane master: distinct landed rows, typed."""
     return Freight(spark, folder).lanes
 
 
 def conform_fuel(spark: SparkSession, folder: str) -> DataFrame:
+    """Fuel purchases: distinct landed rows, typed."""
     return Freight(spark, folder).fuel
 
 
@@ -47,18 +51,22 @@ def landed_shipment_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shipments_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """One typed row per shipment id, chosen before validation."""
     return Freight(spark, folder).deduped
 
 
 def rejected_shipments(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Shipments failing the weight or carrier rule, with reason and quarantine time."""
     return Freight(spark, folder, as_of).quarantine
 
 
 def silver_shipments(spark: SparkSession, folder: str) -> DataFrame:
+    """Shipments passing both rules: the silver rows."""
     return Freight(spark, folder).accepted
 
 
 def day_slice(spark: SparkSession, folder: str, load_date: date = LOAD_DATE, full: bool = False) -> DataFrame:
+    """Typed rows of one landing day picked up that day (everything when full)."""
     return load_date_slice(Freight(spark, folder).typed_shipments, load_date, full)
 
 
@@ -87,19 +95,23 @@ def control_after_load(spark: SparkSession, folder: str, load_date: date = LOAD_
 # Star schema and marts -----------------------------------------------------------------------
 
 def shipment_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The gold shipment fact."""
     return Freight(spark, folder).fact
 
 
 def lane_profitability(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-lane volume, margin, margin share and mean cost per km."""
     return marts.lane_profitability(Freight(spark, folder).enriched_fact)
 
 
 def lane_margin_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Lanes ranked by margin share, ties sharing a rank."""
     lanes = marts.lane_profitability(Freight(spark, folder).enriched_fact)
     return marts.lane_margin_rank(lanes).select("lane_id", "margin_pct", "margin_rank")
 
 
 def lane_reprice_deciles(spark: SparkSession, folder: str) -> DataFrame:
+    """Margin-share deciles of the lanes and the reprice flag of the bottom one."""
     lanes = marts.lane_profitability(Freight(spark, folder).enriched_fact)
     return marts.lane_reprice_deciles(lanes).select("lane_id", "margin_pct", "margin_decile", "reprice_flag")
 
@@ -111,41 +123,49 @@ def reprice_lanes(spark: SparkSession, folder: str) -> DataFrame:
 
 def carrier_scorecard(spark: SparkSession, folder: str, year_month: str = MONTH,
                       as_of: datetime = SCORECARD_AS_OF) -> DataFrame:
+    """Scorecard of one pickup month per carrier."""
     f = Freight(spark, folder)
     return marts.carrier_scorecard(f.enriched_fact, f.carriers, year_month, as_of)
 
 
 def star_slice(spark: SparkSession, folder: str, home_country: str = "DE") -> DataFrame:
+    """Measures of German carriers' shipments by origin city and pickup year."""
     f = Freight(spark, folder)
     return star.star_slice(f.enriched_fact, f.carriers, home_country)
 
 
 def top_lanes(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The k lanes with the most shipments."""
     f = Freight(spark, folder)
     return network.top_lanes(f.deduped, f.lanes, k)
 
 
 def lane_network(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate lanes between every ordered pair of cities."""
     return network.lane_network(read_extract(ensure_utc(spark), folder, "city_points"))
 
 
 # Measures ------------------------------------------------------------------------------------
 
 def kpi_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """The additive measures and their ratios per carrier."""
     return measures.kpi_panel(Freight(spark, folder).enriched_fact)
 
 
 def kpi_otd_sla(spark: SparkSession, folder: str) -> DataFrame:
+    """On-time share against lane standard plus slack per listed carrier."""
     f = Freight(spark, folder)
     return measures.kpi_otd_sla(f.enriched_fact, f.carriers)
 
 
 def kpi_weak_lanes(spark: SparkSession, folder: str) -> DataFrame:
+    """Lanes whose margin is below half the average lane margin."""
     f = Freight(spark, folder)
     return measures.kpi_weak_lanes(f.enriched_fact, f.lanes)
 
 
 def kpi_carriers_below_sla(spark: SparkSession, folder: str, target: float = measures.SLA_TARGET) -> DataFrame:
+    """Listed carriers below the on-time target."""
     f = Freight(spark, folder)
     return measures.kpi_carriers_below_sla(measures.kpi_otd_sla(f.enriched_fact, f.carriers), target)
 
@@ -163,10 +183,12 @@ def _time_running(spark: SparkSession, folder: str, grain: str, suffix: str) ->
 
 
 def time_mtd(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-to-date shipments, revenue and margin share for every calendar day."""
     return _time_running(spark, folder, "month", "mtd")
 
 
 def time_ytd(spark: SparkSession, folder: str) -> DataFrame:
+    """Year-to-date shipments, revenue and margin share for every calendar day."""
     return _time_running(spark, folder, "year", "ytd")
 
 
@@ -180,10 +202,12 @@ def _prior_year_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def time_prior_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Each calendar month beside the same month a year earlier."""
     return _prior_year_table(spark, folder)
 
 
 def time_yoy(spark: SparkSession, folder: str) -> DataFrame:
+    """Year-on-year change of each calendar month."""
     names = [_TIME_OUT[n] for n in _TIME_NAMES]
     table = _prior_year_table(spark, folder)
     return table.select(
@@ -194,22 +218,26 @@ def time_yoy(spark: SparkSession, folder: str) -> DataFrame:
 # Access filters ------------------------------------------------------------------------------
 
 def access_carrier(spark: SparkSession, folder: str, carrier_id: str = "CAR001") -> DataFrame:
+    """Fact rows the carrier portal of one carrier may see."""
     f = Freight(spark, folder)
     return access.access_carrier(f.fact, f.carriers, carrier_id)
 
 
 def access_region(spark: SparkSession, folder: str, cities=access.REGION_CITIES) -> DataFrame:
+    """Fact rows on lanes from the regional manager's cities."""
     f = Freight(spark, folder)
     return access.access_region(f.fact, f.lanes, cities)
 
 
 def access_user_bridge(spark: SparkSession, folder: str, upn: str = "planner012@ops.example.invalid") -> DataFrame:
+    """Fact rows on lanes from the cities a user is granted."""
     f = Freight(spark, folder)
     return access.access_user_bridge(f.fact, f.lanes, f.raw("region_grants"), upn)
 
 
 def access_hide_margin(spark: SparkSession, folder: str, carrier_id: str = "CAR001",
                        role: str = access.CARRIER_ROLE) -> DataFrame:
+    """One carrier's fact rows without margin and cost columns."""
     f = Freight(spark, folder)
     return access.access_hide_margin(access.access_carrier(f.fact, f.carriers, carrier_id), role)
 
@@ -232,95 +260,115 @@ def carrier_portal_trend(spark: SparkSession, folder: str, carrier_id: str = "CA
 # Reports -------------------------------------------------------------------------------------
 
 def analyze_by(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures by carrier name, origin, destination and service type in one result."""
     f = Freight(spark, folder)
     return reports.analyze_by(f.enriched_fact, f.carriers)
 
 
 def metric_selector(spark: SparkSession, folder: str, metrics=reports.SELECTABLE_METRICS) -> DataFrame:
+    """Chosen headline metrics per carrier in long form."""
     f = Freight(spark, folder)
     return reports.metric_selector(f.enriched_fact, f.carriers, metrics)
 
 
 def network_kpi_band(spark: SparkSession, folder: str, year_month: str = MONTH) -> DataFrame:
+    """Headline measures of one month with their year-on-year change."""
     return reports.network_kpi_band(Freight(spark, folder).enriched_fact, year_month)
 
 
 def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline measures per pickup month in calendar order."""
     return reports.monthly_trend(Freight(spark, folder).enriched_fact)
 
 
 def lane_volumes(spark: SparkSession, folder: str) -> DataFrame:
+    """Shipments per origin and destination city pair."""
     return reports.lane_volumes(Freight(spark, folder).enriched_fact)
 
 
 def scorecard_matrix(spark: SparkSession, folder: str, first_month: str = "2025-01", last_month: str = "2026-06",
                      as_of: datetime = datetime(2026, 7, 1, 2, 0, 0)) -> DataFrame:
+    """Carrier-by-month on-time share and margin-share decile."""
     f = Freight(spark, folder)
     cards = marts.carrier_scorecard_months(f.enriched_fact, f.carriers, first_month, last_month, as_of)
     return reports.scorecard_matrix(cards)
 
 
 def shipment_drillthrough(spark: SparkSession, folder: str, carrier_id: str = "CAR007", year_month: str = MONTH) -> DataFrame:
+    """The fact rows behind one scorecard cell."""
     f = Freight(spark, folder)
     return reports.shipment_drillthrough(f.enriched_fact, f.carriers, carrier_id, year_month)
 
 
 def lane_margin_vs_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Margin share against volume per lane, with the reprice flag."""
     return reports.lane_margin_vs_volume(reprice_lanes(spark, folder))
 
 
 def margin_decomposition(spark: SparkSession, folder: str) -> DataFrame:
+    """Margin by origin, destination and carrier with subtotals and a total."""
     return reports.margin_decomposition(Freight(spark, folder).enriched_fact)
 
 
 def quarantine_trend(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Rejected rows per pickup day and reason."""
     return reports.quarantine_trend(Freight(spark, folder, as_of).quarantine)
 
 
 # Data-quality checks -------------------------------------------------------------------------
 
 def dq_daily_volume(spark: SparkSession, folder: str, load_date: date = LOAD_DATE, lo: int = 500, hi: int = 10_000) -> DataFrame:
+    """Gate check: the day's silver count lies in the daily band."""
     return quality.dq_daily_volume(Freight(spark, folder).accepted, load_date, lo, hi)
 
 
 def dq_total_volume(spark: SparkSession, folder: str, lo: int = 800_000, hi: int = 1_200_000) -> DataFrame:
+    """Gate check: the whole silver count lies in the total band."""
     return quality.dq_total_volume(Freight(spark, folder).accepted, lo, hi)
 
 
 def dq_null_keys(spark: SparkSession, folder: str, load_date: date = LOAD_DATE, full: bool = False) -> DataFrame:
+    """Gate check: no shipment or carrier id is missing."""
     return quality.dq_null_keys(Freight(spark, folder).accepted, load_date, full)
 
 
 def dq_unique_key(spark: SparkSession, folder: str, load_date: date = LOAD_DATE, full: bool = False) -> DataFrame:
+    """Gate check: shipment ids do not repeat."""
     return quality.dq_unique_key(Freight(spark, folder).accepted, load_date, full)
 
 
 def dq_positive_measures(spark: SparkSession, folder: str, load_date: date = LOAD_DATE, full: bool = False) -> DataFrame:
+    """Gate check: no non-positive weight or linehaul cost."""
     return quality.dq_positive_measures(Freight(spark, folder).accepted, load_date, full)
 
 
 def dq_time_order(spark: SparkSession, folder: str, load_date: date = LOAD_DATE, full: bool = False) -> DataFrame:
+    """Gate check: delivery after pickup."""
     return quality.dq_time_order(Freight(spark, folder).accepted, load_date, full)
 
 
 def dq_foreign_key(spark: SparkSession, folder: str, load_date: date = LOAD_DATE, full: bool = False,
                    tolerance: int = 0) -> DataFrame:
+    """Gate check: every carrier id is listed."""
     f = Freight(spark, folder)
     return quality.dq_foreign_key(f.accepted, f.carriers, load_date, full, tolerance)
 
 
 def dq_quarantine_rate(spark: SparkSession, folder: str, load_date: date = LOAD_DATE, full: bool = False,
                        rate: float = 0.01) -> DataFrame:
+    """Gate check: quarantined rows stay within the rate of accepted rows."""
     f = Freight(spark, folder)
     return quality.dq_quarantine_rate(f.accepted, f.quarantine, load_date, full, rate)
 
 
 def quality_gate(spark: SparkSession, folder: str, load_date: date = LOAD_DATE, full: bool = False) -> DataFrame:
+    """All seven checks of one load and whether the gate passes."""
     f = Freight(spark, folder)
     return quality.quality_gate(f.accepted, f.quarantine, f.carriers, None if full else load_date, full)
 
 
 def dq_history(spark: SparkSession, folder: str, start: date = date(2026, 3, 1), end: date = date(2026, 3, 31)) -> DataFrame:
+    """Daily gate results over a range of load dates with days passed per check."""
     f = Freight(spark, folder)
     return quality.dq_history(f.accepted, f.quarantine, f.carriers, start, end)
 
@@ -328,37 +376,46 @@ def dq_history(spark: SparkSession, folder: str, start: date = date(2026, 3, 1),
 # Telemetry -----------------------------------------------------------------------------------
 
 def pings(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed pings from the hub capture."""
     return telemetry.parse_pings(read_extract(ensure_utc(spark), folder, "ping_messages"))
 
 
 def alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """At most one alert per ping."""
     return telemetry.extract_alerts(pings(spark, folder))
 
 
 def latest_position(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest position of every truck."""
     return telemetry.latest_position(pings(spark, folder))
 
 
 def active_excursions(spark: SparkSession, folder: str, as_of: datetime = TELEMETRY_AS_OF,
                       span: timedelta = timedelta(minutes=15)) -> DataFrame:
+    """Temperature excursions per carrier in the trailing span."""
     return telemetry.active_excursions(alerts(spark, folder), as_of, span)
 
 
 def alert_rate(spark: SparkSession, folder: str, as_of: datetime = TELEMETRY_AS_OF) -> DataFrame:
+    """Alerts per carrier per five-minute bin in the trailing hour."""
     return telemetry.alert_rate(alerts(spark, folder), as_of)
 
 
 def speed_vs_braking(spark: SparkSession, folder: str, as_of: datetime = TELEMETRY_AS_OF) -> DataFrame:
+    """Mean speed and harsh brakes per truck in the trailing hour."""
     return telemetry.speed_vs_braking(pings(spark, folder), as_of)
 
 
 def critical_alert_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Critical alerts for notification."""
     return telemetry.critical_alert_feed(alerts(spark, folder))
 
 
 def alert_burst_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Carrier windows of ten minutes on whole minutes with more than five alerts."""
     return telemetry.alert_burst_windows(alerts(spark, folder))
 
 
 def alert_burst_trailing(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts whose carrier had more than five alerts in the trailing ten minutes."""
     return telemetry.alert_burst_trailing(alerts(spark, folder))
