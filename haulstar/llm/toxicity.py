@@ -93,31 +93,29 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
         label_col: str = "toxic", per_class: int = 4000, features: int = 4096, min_docs: int = 5) -> SentenceModel:
     """Learn the sentence model from document labels.
 
-    Trains on at most ``per_class`` distinct texts of each label, taken in hash order; classes are
+    Trains on at most ``per_class`` documents of each label, taken in hash order; classes are
     weighted back to their true shares. Of all word features those ``features`` are kept that tell
     the classes apart best (chi-squared, at least ``min_docs`` texts), so what reaches the driver is
     bounded. Rows whose label is null or neither 0 nor 1 are ignored.
     """
-    known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).alias("y"))
-    texts = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(known, "id")
-             .withColumn("h", F.md5("text")))
-    totals = {r.y: r.n for r in texts.groupBy("y").agg(F.count_distinct("h").alias("n")).collect()}
+    known = labels.where(F.col(label_col).isin(0, 1)).select(
+        F.col(id_col).alias("id"), F.col(label_col).alias("y"), F.xxhash64(id_col).alias("h"))
+    totals = {r.y: r.n for r in known.groupBy("y").agg(F.count("*").alias("n")).collect()}
     if not totals.get(1):
         return SentenceModel()
-    # the h-th smallest hash of a class bounds the sample without ranking texts in one task
-    sample = None
-    for y, n in totals.items():
-        rows = texts.where(F.col("y") == y)
-        if n > per_class:
-            near = rows.where(F.conv(F.substring("h", 1, 8), 16, 10).cast("long") < int(2**32 * per_class / n))
-            rows = near.orderBy("h", "id").limit(2 * per_class)
-        rows = rows.dropDuplicates(["h"])
-        sample = rows if sample is None else sample.unionByName(rows)
+    # chosen by id before any text is read: few rows, so the texts stay where they are
+    chosen = known.where("y = 1").orderBy("h", "id").limit(per_class).unionByName(
+        known.where("y = 0").orderBy("h", "id").limit(per_class))
+    sample = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
+              .withColumn("digest", F.md5("text")).dropDuplicates(["y", "digest"]))
 
     split = F.udf(lambda t: [sorted(sentence_features(s)) for s in SENTENCE.findall(t or "")], "array<array<string>>")
     bags = sample.select("id", "y", split("text").alias("bag")).persist()
     counts = {r.y: r.n for r in bags.groupBy("y").agg(F.count("*").alias("n")).collect()}
     pos, neg = counts.get(1, 0), counts.get(0, 0)
+    if not pos:
+        bags.unpersist()
+        return SentenceModel()
     a, b = F.col("a"), F.col("b")
     n = float(pos + neg)
     chi2 = (n * F.pow(a * (neg - b) - b * (pos - a), F.lit(2.0))
