@@ -47,7 +47,7 @@ class UnitTable(dict):
     def learn(self, texts: list[list[str]]) -> None:
         if len(self) > self.LIMIT:
             self.clear()
-        new = list(set().union(*texts) - self.keys())
+        new = [unit for unit in set().union(*texts) if unit not in self]
         self.update(zip(new, self.encode_units(new)))
 
 
