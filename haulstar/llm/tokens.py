@@ -38,7 +38,7 @@ def units(text: str) -> list[str]:
 class UnitTable(dict):
     """What one worker knows about distinct units; emptied when it outgrows its bound."""
 
-    LIMIT = 500_000
+    LIMIT = 1_000_000
 
     def __init__(self, encode_units: Callable[[list[str]], list]):
         super().__init__()
@@ -64,7 +64,7 @@ def unit_table(kind: str, tokenizer_json: str, value: Callable[[list[int]], obje
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        _tables[key] = UnitTable(lambda new: [value(e.ids) for e in tokenizer.encode_batch(new, add_special_tokens=False)])
+        _tables[key] = UnitTable(lambda new: [value(e.ids) for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)])
     return _tables[key]
 
 
