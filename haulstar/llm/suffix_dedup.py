@@ -123,7 +123,7 @@ def gram_blocks(length: int, buckets: int):
         known, alone = np.flatnonzero(twice), np.flatnonzero(~twice | lead)
         for n, k in enumerate(range(0, len(known), 4096)):
             part = known[k:k + 4096]
-            rows.append((int(bucket[part[0]] + n) % buckets, True, b"", doc[part].tobytes(), spot[part].tobytes()))
+            rows.append((int(doc[part[0]] + n) % buckets, True, b"", doc[part].tobytes(), spot[part].tobytes()))
         spot = np.where(lead, -1, spot)  # only tells others that the gram repeats
         for b, i, j in _blocks(bucket[alone]):
             part = alone[i:j]
