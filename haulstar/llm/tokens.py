@@ -38,7 +38,7 @@ def units(text: str) -> list[str]:
 class UnitTable(dict):
     """What one worker knows about distinct units; emptied when it outgrows its bound."""
 
-    LIMIT = 1_000_000
+    LIMIT = 500_000
 
     def __init__(self, encode_units: Callable[[list[str]], list]):
         super().__init__()

@@ -46,7 +46,7 @@ class SentenceModel:
 class _ChunkWeights(dict):
     """Weight of each blank-separated chunk, worked out when first met."""
 
-    LIMIT = 500_000
+    LIMIT = 200_000
 
     def __init__(self, weights: dict[str, float]):
         super().__init__()
