@@ -12,7 +12,6 @@ from haulstar.functions.money import exact_sum, ratio
 from haulstar.functions.time import in_month
 from haulstar.operators.marts import PCT
 from haulstar.operators.measures import COMPONENT_NAMES, MEASURES, aggregate_components, finish, kpi_otd_sla, kpi_panel
-from haulstar.operators.star import carrier_names
 from haulstar.operators.timecalc import relative_change
 
 ANALYZE_DIMENSIONS = ("carrier_name", "origin_city", "dest_city", "service_type")
@@ -20,8 +19,10 @@ SELECTABLE_METRICS = ("margin_pct", "otd_sla", "cost_per_km_eur")
 
 
 def with_carrier_name(enriched_fact: DataFrame, carriers: DataFrame) -> DataFrame:
-    """Fact rows with the carrier name of each distinct (id, name) pair; null when unlisted."""
-    return enriched_fact.join(carrier_names(carriers), "carrier_id", "left")
+    """Fact rows, each once, with the carrier's name; null when unlisted. Of several names of one
+    carrier the first in order counts."""
+    names = carriers.groupBy("carrier_id").agg(F.min("carrier_name").alias("carrier_name"))
+    return enriched_fact.join(names, "carrier_id", "left")
 
 
 def analyze_by(enriched_fact: DataFrame, carriers: DataFrame, dimensions: Iterable[str] = ANALYZE_DIMENSIONS) -> DataFrame:
@@ -138,7 +139,7 @@ def scorecard_matrix_wide(matrix: DataFrame, months: list[str], value: str = "ot
 def shipment_drillthrough(enriched_fact: DataFrame, carriers: DataFrame, carrier_id: str, year_month: str) -> DataFrame:
     """The fact rows behind one scorecard cell, with carrier and lane names."""
     rows = enriched_fact.filter((F.col("carrier_id") == F.lit(carrier_id)) & in_month("pickup_ts", year_month))
-    named = rows.join(carrier_names(carriers), "carrier_id", "left")
+    named = with_carrier_name(rows, carriers)
     return named.select(
         "shipment_id", "carrier_name", "origin_city", "dest_city", "pickup_ts", "delivery_ts", "service_type",
         "weight_kg", "total_cost_eur", "customer_revenue_eur", "margin_eur", "on_time_flag",

@@ -99,10 +99,10 @@ DIMENSIONS = {
 
 
 def refresh_full_source(spark: SparkSession, lake: Lake, table_name: str, source_folder: str,
-                        source_format: str = "csv", bronze_mode: str = "replace") -> int:
+                        source_format: str = "csv", bronze_mode: str = "replace", publish: bool = True) -> int:
     """Full load of a master or fuel source: read all its files, replace bronze (or append, the
-    legacy behaviour), conform, replace silver and publish dimensions to gold unchanged.
-    Returns the number of landed rows read."""
+    legacy behaviour), conform, replace silver and, with ``publish``, copy dimensions to gold
+    unchanged. Returns the number of landed rows read."""
     landed_schema, conform, silver_schema, gold_name = DIMENSIONS[table_name]
     observed = Observation(f"landed_{table_name}")
     raw = landing.landing_scan_format(spark, lake.landing(source_folder), source_format, landed_schema)
@@ -115,7 +115,7 @@ def refresh_full_source(spark: SparkSession, lake: Lake, table_name: str, source
         bronze = tables.read_table(spark, lake.bronze(table_name), landed_schema)
     rows = int(observed.get.get("rows", 0))
     tables.replace_table(conform(bronze), lake.silver(table_name))
-    if gold_name:
+    if publish and gold_name:
         silver = tables.read_table(spark, lake.silver(table_name), silver_schema)
         tables.replace_table(silver, lake.gold(gold_name))
     return rows
@@ -317,6 +317,15 @@ def lanes_changed(spark: SparkSession, lake: Lake) -> bool:
     return silver.exceptAll(gold).limit(1).count() > 0 or gold.exceptAll(silver).limit(1).count() > 0
 
 
+def gold_is_behind(spark: SparkSession, lake: Lake) -> bool:
+    """Whether gold may lack months that silver has: it was never built, or the last shipments run
+    changed silver and then failed its gate or a later step."""
+    if tables.current_version(spark, lake.gold("dim_lanes")) is None:
+        return True
+    last = run_log(spark, lake).where("table_name = 'shipments'").agg(F.max_by("status", "started_utc")).first()[0]
+    return last != SUCCEEDED
+
+
 def gold_fact(spark: SparkSession, lake: Lake, months: list[str] | None = None) -> DataFrame:
     return tables.read_partition_versions(spark, lake.gold("fact_shipments"), schemas.FACT, SILVER_PARTITION, months)
 
@@ -375,9 +384,10 @@ def config_driven_load(spark: SparkSession, lake: Lake, load_date: date, full: b
                 rows = load.rows_landed
                 touched_months = load.months
             else:
-                rows = refresh_full_source(spark, lake, src["table_name"], src["source_folder"], src["source_format"], bronze_mode)
+                rows = refresh_full_source(spark, lake, src["table_name"], src["source_folder"], src["source_format"], bronze_mode,
+                                           publish=False)
         except Exception as exc:  # a failed source is logged and the loop goes on
-            status, error = FAILED, f"{type(exc).__name__}: {exc}"[:4000]
+            status, error = FAILED, f"{type(exc).__name__}: {exc}"
             traceback.print_exc()
         entry = {
             "run_id": run_id, "pipeline_name": PIPELINE_NAME, "table_name": src["table_name"], "load_date": load_date,
@@ -389,18 +399,22 @@ def config_driven_load(spark: SparkSession, lake: Lake, load_date: date, full: b
             shipments_row = entry
     if shipments_row is not None and shipments_row["status"] == SUCCEEDED:
         is_full = full or _source_is_full(sources, "shipments")
-        result.gate_rows = run_gate(spark, lake, load_date, is_full, limits)
-        result.gate_passed = all(r["passed"] for r in result.gate_rows)
-        if not result.gate_passed:
-            # The failed checks are stored with the load date in the gate results table.
-            shipments_row["status"] = DQ_FAILED
-        else:
-            if not is_full:
-                advance_high_water_mark(spark, lake, "shipments", load_date)
-            whole = is_full or touched_months is None or tables.current_version(spark, lake.gold("dim_lanes")) is None \
-                or lanes_changed(spark, lake)
-            build_gold(spark, lake, months=None if whole else touched_months)
-            rebuild_scorecard_month(spark, lake, f"{load_date:%Y-%m}", as_of)
+        try:
+            result.gate_rows = run_gate(spark, lake, load_date, is_full, limits)
+            result.gate_passed = all(r["passed"] for r in result.gate_rows)
+            if not result.gate_passed:
+                # The failed checks are stored with the load date in the gate results table.
+                shipments_row["status"] = DQ_FAILED
+            else:
+                whole = is_full or touched_months is None or gold_is_behind(spark, lake) or lanes_changed(spark, lake)
+                build_gold(spark, lake, months=None if whole else touched_months)
+                rebuild_scorecard_month(spark, lake, f"{load_date:%Y-%m}", as_of)
+                if not is_full:
+                    advance_high_water_mark(spark, lake, "shipments", load_date)
+        except Exception as exc:  # the run is logged whatever happens after the loads
+            shipments_row["status"], shipments_row["error_message"] = FAILED, f"{type(exc).__name__}: {exc}"
+            traceback.print_exc()
+        shipments_row["ended_utc"] = _now()
     log = spark.createDataFrame([tuple(r[c] for c in schemas.RUN_LOG.fieldNames()) for r in result.log_rows], schemas.RUN_LOG)
     tables.append_table(log.coalesce(1), lake.run_log)
     return result

@@ -342,7 +342,7 @@ FROM alerts WHERE alert_type = 'reefer_temp_excursion' AND ts > TIMESTAMP '2026-
 # Measures by each of four attributes, all in one result.
 ANALYZE_BY_SQL = REFINEMENT_CTES + """
 , named AS (
-  SELECT f.*, n.carrier_name FROM fact f LEFT JOIN (SELECT DISTINCT carrier_id, carrier_name FROM landing_carriers) n
+  SELECT f.*, n.carrier_name FROM fact f LEFT JOIN (SELECT carrier_id, min(carrier_name) AS carrier_name FROM landing_carriers GROUP BY 1) n
     ON f.carrier_id = n.carrier_id
 ),
 pairs AS (
@@ -508,7 +508,7 @@ SELECT {_FACT_COLUMNS} FROM fact WHERE carrier_id = 'CAR001' AND carrier_id IN (
 SHIPMENT_DRILLTHROUGH_SQL = REFINEMENT_CTES + """
 SELECT f.shipment_id, n.carrier_name, f.origin_city, f.dest_city, f.pickup_ts, f.delivery_ts, f.service_type, f.weight_kg,
   f.total_cost_eur, f.customer_revenue_eur, f.margin_eur, f.on_time_flag
-FROM fact f LEFT JOIN (SELECT DISTINCT carrier_id, carrier_name FROM landing_carriers) n ON f.carrier_id = n.carrier_id
+FROM fact f LEFT JOIN (SELECT carrier_id, min(carrier_name) AS carrier_name FROM landing_carriers GROUP BY 1) n ON f.carrier_id = n.carrier_id
 WHERE f.carrier_id = 'CAR007' AND f.pickup_ts >= TIMESTAMP '2026-03-01' AND f.pickup_ts < TIMESTAMP '2026-04-01'
 """
 

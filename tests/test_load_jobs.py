@@ -98,14 +98,44 @@ def test_daily_load_advances_the_mark_and_reruns_cleanly(spark, lake):
 
 
 def test_failed_gate_leaves_gold_untouched(spark, lake):
+    dimensions = [lake.gold(d) for d in ("dim_carriers", "dim_lanes", "dim_date")]
+    versions = [tables.current_version(spark, d) for d in dimensions]
     before = tables.partition_versions(spark, lake.gold("fact_shipments"), load.SILVER_PARTITION)
     result = load.config_driven_load(spark, lake, dt.date(2026, 3, 18))
+    assert [tables.current_version(spark, d) for d in dimensions] == versions
     assert result.gate_passed is False
     shipments_row = [r for r in result.log_rows if r["table_name"] == "shipments"][0]
     assert shipments_row["status"] == "DQFailed"
     assert tables.partition_versions(spark, lake.gold("fact_shipments"), load.SILVER_PARTITION) == before
 
 
+def test_gold_catches_up_after_a_failed_gate_and_new_lane_distances(spark, clean):
+    lake = load.Lake(tempfile.mkdtemp(prefix="haulstar-behind-"))
+    write_landing(spark, clean, lake)
+    assert load.config_driven_load(spark, lake, dt.date(2026, 2, 10)).gate_passed is False
+    assert load.config_driven_load(spark, lake, dt.date(2026, 3, 16), limits=SMALL_LIMITS).gate_passed
+    assert load.gold_fact(spark, lake).count() == load.silver_shipments(spark, lake).count()
+    lanes = read_extract(spark, clean, "landing_lanes").withColumn("distance_km", F.lit("999"))
+    landing.write_csv(lanes, lake.landing("landing/new_lanes"))
+    control = read_extract(spark, clean, "ingestion_control").withColumn("source_folder", F.when(
+        F.col("table_name") == "lanes", "landing/new_lanes").otherwise(F.col("source_folder")))
+    tables.replace_table(control.select(*schemas.CONTROL.fieldNames()), lake.control)
+    assert load.config_driven_load(spark, lake, dt.date(2026, 3, 17), limits=SMALL_LIMITS).gate_passed
+    assert {r.distance_km for r in load.gold_fact(spark, lake).select("distance_km").distinct().collect()} <= {999, None}
+
+
+def test_a_failing_step_after_the_loads_is_logged(spark, lake, monkeypatch):
+    message = "scorecard " + "x" * 5000
+
+    def fail(*_):
+        raise RuntimeError(message)
+
+    monkeypatch.setattr(load, "rebuild_scorecard_month", fail)
+    result = load.config_driven_load(spark, lake, dt.date(2026, 3, 17), limits=SMALL_LIMITS)
+    logged = load.run_log(spark, lake).where((F.col("run_id") == result.run_id) & (F.col("table_name") == "shipments")).first()
+    assert logged.status == "Failed" and logged.error_message.endswith(message)
+
+
 def test_daily_loads_add_up_to_a_full_load(spark, clean):
     """Loading landing days one by one gives the silver rows a full load of the same days gives,
     when no shipment id crosses days."""
