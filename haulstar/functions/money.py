@@ -12,8 +12,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Scale kept for money-like inputs before arithmetic: enough for any landed value.
-MONEY_TYPE = T.DecimalType(18, 6)
+# Digits kept of amounts and of rates. An amount times one plus a rate fits 38 digits, so products
+# are exact and a sum that is rounded to cents is rounded once.
+MONEY_TYPE = T.DecimalType(20, 8)
+RATE_TYPE = T.DecimalType(16, 10)
 
 
 def _col(c: Column | str) -> Column:
@@ -21,10 +23,15 @@ def _col(c: Column | str) -> Column:
 
 
 def money(c: Column | str) -> Column:
-    """The exact decimal value of a money or rate double."""
+    """The exact decimal value of a money double."""
     return _col(c).cast(MONEY_TYPE)
 
 
+def rate(c: Column | str) -> Column:
+    """The exact decimal value of a rate or share double."""
+    return _col(c).cast(RATE_TYPE)
+
+
 def round_half_up(c: Column, places: int) -> Column:
     """Round a decimal half away from zero (Spark's ``round`` on decimals)."""
     return F.round(c, places)

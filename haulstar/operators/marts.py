@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from haulstar.functions.money import exact_ratio, exact_sum, ratio, round_half_up
+from haulstar.functions.money import exact_ratio, exact_sum, money, rate, ratio, round_half_up
 from haulstar.functions.time import in_month, instant, month_bounds
-from haulstar.operators.star import carrier_names
+from haulstar.operators.refine import accepted_rows, dedupe_by_key, tag_quarantine
+from haulstar.operators.star import DELIVERED, carrier_names, fact_with_lanes
 
 MONEY = T.DecimalType(14, 2)
 PCT = T.DecimalType(6, 3)
@@ -123,3 +124,62 @@ def lane_reprice_report(enriched_fact: DataFrame) -> DataFrame:
         "lane_id", "origin_city", "dest_city", "shipments", "margin_eur", "margin_pct",
         "avg_cost_per_km", "margin_rank", "margin_decile", "reprice_flag",
     )
+
+
+def fuel_recovery(fuel: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Fuel surcharge paid to each carrier beside its fuel card spending, per month.
+
+    Both sides are stacked and added up in one aggregate, so a carrier or month on one side only keeps
+    its row. Purchases without a volume or price are counted apart; rows without a month stay out.
+    """
+    spend = F.col("litres") * money("price_per_litre_eur")
+    bought = fuel.select("carrier_id", F.date_format("purchase_date", "yyyy-MM").alias("year_month"),
+                         F.lit(None).cast("decimal(38,18)").alias("surcharge"), spend.alias("spend"),
+                         spend.isNull().cast("long").alias("unpriced"))
+    paid = accepted.where(F.col("status") == DELIVERED).select(
+        "carrier_id", F.date_format("pickup_ts", "yyyy-MM").alias("year_month"),
+        (money("linehaul_cost_eur") * rate("fuel_surcharge_pct")).alias("surcharge"),
+        F.lit(None).cast("decimal(38,8)").alias("spend"), F.lit(0).cast("long").alias("unpriced"))
+    sums = bought.unionByName(paid).where("year_month is not null").groupBy("carrier_id", "year_month").agg(
+        F.coalesce(F.sum("surcharge").cast("double"), F.lit(0.0)).alias("surcharge_eur"),
+        F.coalesce(F.sum("spend").cast("double"), F.lit(0.0)).alias("fuel_spend_eur"),
+        F.sum("unpriced").alias("unpriced_purchases"))
+    return sums.withColumn("coverage", ratio(F.col("surcharge_eur"), F.col("fuel_spend_eur")))
+
+
+def scorecard_restatement(shipments: DataFrame, carriers: DataFrame, lanes: DataFrame, as_of: datetime) -> DataFrame:
+    """Each month's carrier scorecard as it stood at the month's end beside the one of today.
+
+    ``shipments`` holds every typed landed row. The best row per shipment and landing month decides
+    what was known from that month until the next one in which the shipment landed again. A version
+    counts for the frozen scorecard of its pickup month if it was the known one at that month's end,
+    so no month is worked out on its own.
+    """
+    landed = F.trunc("landing_date", "month")
+    versions = dedupe_by_key(shipments.withColumn("_landed", landed), ["shipment_id", "_landed"])
+    following = F.lead("_landed").over(Window.partitionBy("shipment_id").orderBy(F.col("_landed").asc_nulls_first()))
+    versions = versions.withColumn("_next", following).where("pickup_ts is not null")
+    month = F.trunc(F.to_date("pickup_ts"), "month")
+    frozen = versions.where((F.col("_landed") <= month) & (F.col("_next").isNull() | (F.col("_next") > month)))
+
+    def card(rows: DataFrame, side: str, other: str) -> DataFrame:
+        fact = fact_with_lanes(accepted_rows(tag_quarantine(rows.drop("_landed", "_next"), carriers, as_of)), lanes)
+        out = _scorecard(fact, F.date_format("pickup_ts", "yyyy-MM"), carriers, as_of)
+        values = ["shipments", "margin_eur", "otd_pct"]
+        return out.select("year_month", "carrier_id", "carrier_name", *[F.col(c).alias(f"{c}_{side}") for c in values],
+                          *[F.lit(None).cast(out.schema[c].dataType).alias(f"{c}_{other}") for c in values])
+
+    both = card(frozen, "frozen", "current").unionByName(card(versions.where("_next is null"), "current", "frozen"))
+
+    def side_value(name: str, default: int | None = None) -> Column:
+        value = F.max(name)
+        kind = both.schema[name].dataType
+        return (value if default is None else F.coalesce(value, F.lit(default)).cast(kind)).alias(name)
+
+    rows = both.groupBy("year_month", "carrier_id", "carrier_name").agg(
+        side_value("shipments_frozen", 0), side_value("shipments_current", 0),
+        side_value("margin_eur_frozen", 0), side_value("margin_eur_current", 0),
+        side_value("otd_pct_frozen"), side_value("otd_pct_current"))
+    change = (F.col("margin_eur_current") - F.col("margin_eur_frozen")).cast(MONEY).alias("margin_change_eur")
+    return rows.select("year_month", "carrier_id", "carrier_name", "shipments_frozen", "shipments_current", "margin_eur_frozen",
+                       "margin_eur_current", change, "otd_pct_frozen", "otd_pct_current")

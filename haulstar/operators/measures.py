@@ -160,3 +160,30 @@ def kpi_weak_lanes(enriched_fact: DataFrame, lanes: DataFrame) -> DataFrame:
         ratio(F.first("total"), F.count(F.lit(1))).alias("avg_lane_margin"),
         F.count_if(weak).cast(T.LongType()).alias("weak_lanes"),
     )
+
+
+def exceptions_by_month(enriched_fact: DataFrame, lanes: DataFrame, carriers: DataFrame, target: float = SLA_TARGET) -> DataFrame:
+    """Per pickup month: average margin per listed lane, lanes below half of it, and listed carriers
+    below the on-time target.
+
+    Lanes and carriers idle in a month have no fact rows there; they are counted by their number, as
+    listed ones less active ones, instead of being paired with every month.
+    """
+    rows = enriched_fact.filter(F.col("pickup_ts").isNotNull()).withColumn("year_month", F.date_format("pickup_ts", "yyyy-MM"))
+    listed = lanes.select("lane_id").distinct().select(F.count(F.lit(1)).cast(T.DecimalType(20, 0))).scalar()
+    margin = exact_sum("customer_revenue_eur") - exact_sum("total_cost_eur")
+    per_lane = rows.groupBy("year_month", "lane_id").agg(F.coalesce(margin, F.lit(0)).cast(T.DecimalType(30, 6)).alias("m"))
+    total = F.sum("m").over(Window.partitionBy("year_month"))
+    lane_side = (per_lane.withColumn("total", total).withColumn("listed", listed).groupBy("year_month", "total", "listed")
+                 .agg(F.count_if(F.lit(2) * F.col("m") * F.col("listed") < F.col("total")).alias("weak"),
+                      F.count(F.lit(1)).alias("active")))
+    idle = F.when(F.col("total") > 0, F.col("listed").cast(T.LongType()) - F.col("active")).otherwise(0)
+
+    on_target = ratio(F.count_if(sla_on_time()), F.count(F.lit(1))) >= F.lit(float(target))
+    punctual = (rows.groupBy("year_month", "carrier_id").agg(on_target.alias("ok")).where("ok")
+                .join(listed_carriers(carriers), "carrier_id", "left_semi").groupBy("year_month").agg(F.count(F.lit(1)).alias("punctual")))
+    carrier_number = listed_carriers(carriers).select(F.count(F.lit(1))).scalar()
+    return lane_side.join(punctual, "year_month", "left").select(
+        "year_month", ratio(F.col("total"), F.col("listed")).alias("avg_lane_margin"),
+        (F.col("weak") + idle).cast(T.LongType()).alias("weak_lanes"),
+        (carrier_number - F.coalesce("punctual", F.lit(0))).cast(T.LongType()).alias("carriers_below_sla"))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from haulstar.functions.time import on_day
+from haulstar.functions.time import day_bounds, on_day
 
 DAILY_VOLUME = "daily_volume_in_band"
 TOTAL_VOLUME = "total_volume_in_band"
@@ -30,7 +30,8 @@ QUARANTINE_RATE = "quarantine_rate_below_1pct"
 
 @dataclass(frozen=True)
 class GateLimits:
-    """Limits of the checks; the defaults are the production bands."""
+    """Limits of the checks; the defaults are the production bands. With ``rows_per_fault`` the checks
+    on single rows allow one fault in that many rows of the load instead of none."""
 
     daily_lo: int = 500
     daily_hi: int = 10_000
@@ -38,6 +39,7 @@ class GateLimits:
     total_hi: int = 1_200_000
     orphan_tolerance: int = 0
     quarantine_rate: float = 0.01
+    rows_per_fault: int | None = None
 
 
 class GateFailed(RuntimeError):
@@ -185,13 +187,17 @@ def gate_checks(
     def check(name: str, col: str, passed: Column) -> Column:
         return F.struct(F.lit(name).alias("check_name"), F.col(col).alias("observed"), passed.alias("passed"))
 
+    def few(name: str, col: str, tolerance: int = 0) -> Column:
+        allowed = F.col(col) <= tolerance if limits.rows_per_fault is None else F.col(col) * limits.rows_per_fault <= n
+        return check(name, col, allowed)
+
     checks = F.array(
         volume,
-        check(NULL_KEYS, "null_keys", F.col("null_keys") == 0),
-        check(UNIQUE_KEY, "dup_keys", F.col("dup_keys") == 0),
-        check(POSITIVE, "nonpositive", F.col("nonpositive") == 0),
-        check(TIME_ORDER, "time_order", F.col("time_order") == 0),
-        check(FOREIGN_KEY, "orphans", F.col("orphans") <= limits.orphan_tolerance),
+        few(NULL_KEYS, "null_keys"),
+        few(UNIQUE_KEY, "dup_keys"),
+        few(POSITIVE, "nonpositive"),
+        few(TIME_ORDER, "time_order"),
+        few(FOREIGN_KEY, "orphans", limits.orphan_tolerance),
         check(QUARANTINE_RATE, "q", _rate_passes(F.col("q"), n, limits.quarantine_rate)),
     )
     return wide.select("load_date", F.explode(checks).alias("_c")).select(
@@ -209,7 +215,8 @@ def quality_gate(
 ) -> DataFrame:
     """All seven applicable checks of one load with ``gate_passed`` on every row."""
     days = None if full else load_days(accepted.sparkSession, load_date, load_date)
-    rows = gate_checks(accepted, quarantine, carriers, days, limits)
+    # The range on the pickup reaches the scan of a stored table.
+    rows = gate_checks(scope(accepted, load_date, full), scope(quarantine, load_date, full), carriers, days, limits)
     # Seven rows: the window over them decides the gate without another pass over the data.
     return rows.withColumn("gate_passed", F.bool_and("passed").over(Window.partitionBy()))
 
@@ -223,7 +230,9 @@ def load_days(spark: SparkSession, start: date, end: date) -> DataFrame:
 def dq_history(accepted: DataFrame, quarantine: DataFrame, carriers: DataFrame, start: date, end: date,
                limits: GateLimits = GateLimits()) -> DataFrame:
     """Daily-mode gate rows for every load date in the range, with the days each check passed."""
-    rows = gate_checks(accepted, quarantine, carriers, load_days(accepted.sparkSession, start, end), limits)
+    within = (F.col("pickup_ts") >= day_bounds(start)[0]) & (F.col("pickup_ts") < day_bounds(end)[1])
+    rows = gate_checks(accepted.where(within), quarantine.where(within), carriers,
+                       load_days(accepted.sparkSession, start, end), limits)
     return rows.withColumn(
         "days_passed", F.count_if(F.col("passed")).over(Window.partitionBy("check_name")).cast(T.LongType())
     )

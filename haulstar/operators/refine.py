@@ -35,16 +35,16 @@ def survivor_order_key() -> Column:
     return F.struct(*[p.alias(f"k{i}") for i, p in enumerate(parts)])
 
 
-def dedupe_by_key(shipments: DataFrame, key: str = "shipment_id") -> DataFrame:
+def dedupe_by_key(shipments: DataFrame, key: str | list[str] = "shipment_id") -> DataFrame:
     """One typed row per key, taken whole from a single input row, before any validation.
 
-    Written as ``min_by`` over a hash aggregate: each partition keeps its best candidate per key
+    Written as ``min_by`` over an aggregate: each partition keeps its best candidate per key
     before the shuffle, so a key repeated on a third of all rows still leaves one row per
     partition, and the final merge per key is small.
     """
     cols = shipments.columns
     best = (
-        shipments.groupBy(key)
+        shipments.groupBy(*([key] if isinstance(key, str) else key))
         .agg(F.min_by(F.struct(*[F.col(c) for c in cols]), survivor_order_key()).alias("_row"))
     )
     return best.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
@@ -82,3 +82,29 @@ def quarantine_rows(tagged: DataFrame) -> DataFrame:
 def accepted_rows(tagged: DataFrame) -> DataFrame:
     """Rows that pass both rules, in silver shape."""
     return tagged.filter(F.col("quarantine_reason").isNull()).select(*SHIPMENTS.fieldNames())
+
+
+def load_reconciliation(landed: DataFrame, tagged: DataFrame, lanes: DataFrame) -> DataFrame:
+    """Landed shipment rows per landing date and what became of them.
+
+    ``landed`` holds the typed rows with ``copies``, how often each was landed letter by letter;
+    ``tagged`` the one row per shipment with its quarantine reason. No row is matched with another:
+    every row first counts as superseded and its further copies as repeats, then every surviving row
+    is moved from superseded to its own outcome, and the counts are added up.
+    """
+    known = lanes.select(F.col("lane_id").alias("_known_lane")).where("_known_lane is not null").distinct()
+    outcome = (F.when(F.col("quarantine_reason").isNotNull(), F.col("quarantine_reason"))
+               .when(~F.col("status").eqNullSafe(F.lit("Delivered")), "not_delivered")
+               .when(F.col("_known_lane").isNull(), "unknown_lane").otherwise("in_gold"))
+    survivors = (tagged.join(known, tagged["lane_id"] == known["_known_lane"], "left")
+                 .groupBy("landing_date", outcome.alias("outcome")).agg(F.count("*").alias("n")))
+    days = landed.groupBy("landing_date").agg(F.count("*").alias("rows"), F.sum("copies").alias("copies"))
+
+    def moves(*pairs):
+        return F.inline(F.array(*[F.struct(F.lit(name).alias("outcome") if isinstance(name, str) else name.alias("outcome"),
+                                           n.cast("long").alias("landed_rows")) for name, n in pairs]))
+
+    first = days.select("landing_date", moves(("superseded", F.col("rows")), ("repeat", F.col("copies") - F.col("rows"))))
+    then = survivors.select("landing_date", moves(("superseded", -F.col("n")), (F.col("outcome"), F.col("n"))))
+    return first.unionByName(then).groupBy("landing_date", "outcome").agg(
+        F.sum("landed_rows").alias("landed_rows")).where("landed_rows > 0")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from haulstar.functions.money import exact_ratio, money, round_half_up
+from haulstar.functions.money import exact_ratio, money, rate, round_half_up
 from haulstar.schemas import FACT
 
 DELIVERED = "Delivered"
@@ -39,7 +39,7 @@ def fact_with_lanes(accepted: DataFrame, lanes: DataFrame) -> DataFrame:
     """
     lane_side = lanes.select("lane_id", "distance_km", *LANE_ATTRIBUTES)
     joined = accepted.filter(F.col("status") == F.lit(DELIVERED)).join(lane_side, "lane_id", "inner")
-    cost = round_half_up(money("linehaul_cost_eur") * (F.lit(1) + money("fuel_surcharge_pct")), 2)
+    cost = round_half_up(money("linehaul_cost_eur") * (F.lit(1) + rate("fuel_surcharge_pct")), 2)
     margin = round_half_up(money("customer_revenue_eur") - cost, 2)
     per_km = round_half_up(exact_ratio(cost, F.col("distance_km")), 3)
     return joined.select(

@@ -24,22 +24,20 @@ ROUTE_DEVIATION = "route_deviation"
 EXCURSION_ABOVE_C = 8.0
 CRITICAL_ABOVE_C = 10.0
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
-_BODY_WITH_CORRUPT = T.StructType(PING_BODY.fields + [T.StructField("_corrupt", T.StringType())])
-
 
 def parse_pings(messages: DataFrame) -> DataFrame:
     """Typed pings from raw hub messages by the ten-field JSON mapping.
 
-    A body that is not one complete JSON object yields no row. ``ts`` is an ISO-8601 instant;
-    an offset is converted to UTC. Redelivered messages stay separate rows with their own seq.
+    A body that is not one complete JSON object yields no row; in one that is, a field of another
+    type is null. ``ts`` is an ISO-8601 instant; an offset is converted to UTC. Redelivered messages
+    stay separate rows with their own seq.
     """
-    body = F.from_json(F.col("body"), _BODY_WITH_CORRUPT, _PARSE_OPTIONS).alias("_b")
-    parsed = messages.select("seq", F.col("body"), body)
-    # The JSON reader stops after the first value, so text around the object is checked apart.
-    trimmed = F.trim(F.col("body"))
-    whole_object = trimmed.startswith("{") & trimmed.endswith("}")
-    ok = parsed.filter(F.col("_b").isNotNull() & F.col("_b._corrupt").isNull() & whole_object)
+    # Readers stop after the first value. As the only element of a list, a body has nothing after it.
+    trimmed = F.btrim(F.col("body"), F.lit(" \t\r\n"))
+    listed = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit("]")))
+    alone = listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    ok = messages.filter(trimmed.startswith("{") & trimmed.endswith("}") & alone).select(
+        "seq", F.from_json(F.col("body"), PING_BODY, {"mode": "PERMISSIVE"}).alias("_b"))
     return ok.select(
         "seq",
         F.col("_b.truck_id").alias("truck_id"),
@@ -194,3 +192,25 @@ def alert_burst_trailing(alerts: DataFrame, limit: int = BURST_LIMIT, span: time
     return counted.filter(~F.col("_context") & (F.col("trailing_alerts") > limit)).select(
         "seq", "carrier_id", "ts", "trailing_alerts"
     )
+
+
+def cold_chain_claims(pings: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Shipments that got too warm, per truck: how often, for how long, how badly, and their revenue.
+
+    Readings of one instant are one reading, the warmest. A spell is an unbroken run of readings
+    above the excursion threshold and lasts from its first to its last reading. The window runs over
+    the readings of one shipment on one truck.
+    """
+    readings = pings.dropna(subset=["shipment_id", "truck_id", "ts", "temp_c"]).groupBy(
+        "shipment_id", "truck_id", "ts").agg(F.max("temp_c").alias("temp_c"))
+    hot = F.col("temp_c") > F.lit(EXCURSION_ABOVE_C)
+    so_far = Window.partitionBy("shipment_id", "truck_id").orderBy("ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spells = (readings.withColumn("spell", F.count_if(~hot).over(so_far)).where(hot)
+              .groupBy("shipment_id", "truck_id", "spell")
+              .agg(((F.unix_micros(F.max("ts")) - F.unix_micros(F.min("ts"))) / 1_000_000).alias("seconds"),
+                   F.max("temp_c").alias("temp_c")))
+    claims = spells.groupBy("shipment_id", "truck_id").agg(
+        F.count("*").alias("spells"), F.sum("seconds").alias("seconds_above"), F.max("seconds").alias("longest_spell_s"),
+        F.max("temp_c").alias("max_temp_c"))
+    revenue = accepted.select("shipment_id", "customer_revenue_eur")
+    return claims.withColumn("critical", F.col("max_temp_c") > F.lit(CRITICAL_ABOVE_C)).join(revenue, "shipment_id", "left")

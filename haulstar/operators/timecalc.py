@@ -9,6 +9,8 @@ key, never by counting rows back, so gaps in the data cannot misalign them.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -90,3 +92,35 @@ def year_on_year(prior_table: DataFrame, names: list[str]) -> DataFrame:
     return prior_table.select(
         "year_month", *[relative_change(F.col(n), F.col(f"py_{n}")).alias(f"{n}_yoy") for n in names]
     )
+
+
+def calculations_by(enriched_fact: DataFrame, by: list[str], start: date, end: date, names: list[str]) -> DataFrame:
+    """Measures per group and calendar month in long form: the month's value, the year to date, the
+    same month a year earlier and the relative change. Null for a period without rows.
+
+    The fact is reduced to one row per group and month. Each of those rows is added to every period
+    it belongs to: its own month, the year to date of the months after it, and the prior year of the
+    month twelve months on. So no period is joined with another, and null groups need no care.
+    """
+    rows = enriched_fact.filter(F.col("pickup_ts").isNotNull())
+    monthly = aggregate_components(rows, [*by, F.trunc(F.to_date("pickup_ts"), "month").alias("_from")])
+    month, step = F.col("_from"), F.expr("interval 1 month")
+    december = F.make_date(F.year(month), F.lit(12), F.lit(1))
+
+    def in_period(role: str, months: Column) -> Column:
+        return F.transform(months, lambda m: F.struct(F.lit(role).alias("role"), m.cast("date").alias("month")))
+
+    # Every group has every month of the calendar, whether or not it has rows there.
+    calendar = F.sequence(F.trunc(F.lit(start), "month"), F.lit(end), step)
+    periods = F.concat(in_period("value", F.array(month)), in_period("ytd", F.sequence(month, december, step)),
+                       in_period("py", F.array(F.add_months(month, 12))), in_period("none", calendar))
+    totals = (monthly.select(*by, *COMPONENTS, F.inline(periods)).where(F.col("month").between(F.trunc(F.lit(start), "month"), F.lit(end)))
+              .groupBy(*by, "month", "role").agg(*[F.sum(c).alias(c) for c in COMPONENTS]))
+    pairs = F.inline(F.array(*[F.struct(F.lit(n).alias("measure"), finish(n).cast("double").alias("v")) for n in names]))
+    long = totals.select(*by, month_key(F.col("month")).alias("year_month"), "role", pairs)
+
+    def of(role: str, name: str) -> Column:
+        return F.max(F.when(F.col("role") == role, F.col("v"))).alias(name)
+
+    wide = long.groupBy(*by, "year_month", "measure").agg(of("value", "value"), of("ytd", "value_ytd"), of("py", "value_py"))
+    return wide.withColumn("yoy", relative_change(F.col("value"), F.col("value_py")))

@@ -12,8 +12,10 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulstar.operators import access, marts, measures, network, quality, reports, star, telemetry, timecalc
+from haulstar.functions import parse_date
+from haulstar.operators import access, lateness, marts, measures, network, quality, reports, star, telemetry, timecalc
 from haulstar.operators.conform import dedupe_rows, high_water_filter, load_date_slice, read_mark
+from haulstar.operators.refine import load_reconciliation as reconciled
 from haulstar.plans.freight import DEFAULT_AS_OF, Freight, read_extract
 from haulstar.session import ensure_utc
 
@@ -92,6 +94,15 @@ def control_after_load(spark: SparkSession, folder: str, load_date: date = LOAD_
     return advanced_control(f.raw("ingestion_control"), table_name, newest_pickup(f.accepted, load_date))
 
 
+def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every landed shipment row, per landing date."""
+    f = Freight(spark, folder)
+    raw = f.raw("landing_shipments")
+    copies = raw.groupBy(*raw.columns).agg(F.count("*").alias("copies"))
+    landed = copies.select(parse_date("landing_date").alias("landing_date"), "copies")
+    return reconciled(landed, f.tagged, f.lanes)
+
+
 # Star schema and marts -----------------------------------------------------------------------
 
 def shipment_fact(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,6 +139,23 @@ def carrier_scorecard(spark: SparkSession, folder: str, year_month: str = MONTH,
     return marts.carrier_scorecard(f.enriched_fact, f.carriers, year_month, as_of)
 
 
+def scorecard_restatement(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """What late files and corrections changed in each month's carrier scorecard."""
+    f = Freight(spark, folder)
+    return marts.scorecard_restatement(f.typed_shipments, f.carriers, f.lanes, as_of)
+
+
+def fuel_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Fuel surcharge paid against fuel card spending per carrier and month."""
+    f = Freight(spark, folder)
+    return marts.fuel_recovery(f.fuel, f.accepted)
+
+
+def late_delivery_risk(spark: SparkSession, folder: str, since: datetime = datetime(2026, 4, 1)) -> DataFrame:
+    """Probability of a late arrival for every leg picked up since a date, learnt from earlier ones."""
+    return lateness.late_delivery_risk(Freight(spark, folder).accepted, since)
+
+
 def star_slice(spark: SparkSession, folder: str, home_country: str = "DE") -> DataFrame:
     """Measures of German carriers' shipments by origin city and pickup year."""
     f = Freight(spark, folder)
@@ -170,6 +198,12 @@ def kpi_carriers_below_sla(spark: SparkSession, folder: str, target: float = mea
     return measures.kpi_carriers_below_sla(measures.kpi_otd_sla(f.enriched_fact, f.carriers), target)
 
 
+def exceptions_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Weak lanes and carriers below the on-time target, month by month."""
+    f = Freight(spark, folder)
+    return measures.exceptions_by_month(f.enriched_fact, f.lanes, f.carriers)
+
+
 # Time calculations ---------------------------------------------------------------------------
 
 _TIME_NAMES = ["shipments", "total_revenue_eur", "margin_pct"]
@@ -215,6 +249,16 @@ def time_yoy(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+CALCULATED = ["shipments", "total_revenue_eur", "total_cost_eur", "margin_eur", "margin_pct", "total_km", "cost_per_km_eur",
+              "avg_transit_hours", "otd_sla"]
+
+
+def time_calc_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline measures per carrier and month with year to date, prior year and yearly change."""
+    fact = Freight(spark, folder).enriched_fact
+    return timecalc.calculations_by(fact, ["carrier_id"], star.CALENDAR_START, star.CALENDAR_END, CALCULATED)
+
+
 # Access filters ------------------------------------------------------------------------------
 
 def access_carrier(spark: SparkSession, folder: str, carrier_id: str = "CAR001") -> DataFrame:
@@ -419,3 +463,8 @@ def alert_burst_windows(spark: SparkSession, folder: str) -> DataFrame:
 def alert_burst_trailing(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts whose carrier had more than five alerts in the trailing ten minutes."""
     return telemetry.alert_burst_trailing(alerts(spark, folder))
+
+
+def cold_chain_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """Shipments whose cold chain broke, with the revenue at stake."""
+    return telemetry.cold_chain_claims(pings(spark, folder), Freight(spark, folder).accepted)

@@ -26,7 +26,7 @@ class GoldStar:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return tables.read_partition_versions(self.spark, self.lake.gold("fact_shipments"), schemas.FACT, "pickup_month")
+        return tables.read_partition_versions(self.spark, self.lake.gold("fact_shipments"), schemas.FACT)
 
     @cached_property
     def carriers(self) -> DataFrame:

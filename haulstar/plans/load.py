@@ -15,31 +15,31 @@ from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from haulstar import schemas
 from haulstar.session import ensure_utc
-from haulstar.functions.time import on_day
+from haulstar.functions.time import instant, on_day
 from haulstar.operators import marts, quality, star
 from haulstar.operators.conform import (
     conform_carriers,
     conform_fuel,
     conform_lanes,
     conform_shipments,
+    high_water_filter,
     load_date_slice,
+    read_mark,
 )
-from haulstar.operators.refine import dedupe_by_key, tag_quarantine
-from haulstar.sources import landing, tables
+from haulstar.operators.refine import accepted_rows, dedupe_by_key, quarantine_rows, tag_quarantine
+from haulstar.sources import fs, landing, tables
 
 PIPELINE_NAME = "nightly_freight_load"
 SUCCEEDED, FAILED, DQ_FAILED = "Succeeded", "Failed", "DQFailed"
 
-# Silver shipments are stored per pickup month, each month with its own committed versions.
-SILVER_PARTITION = "pickup_month"
-QUARANTINE_STORED = T.StructType(schemas.QUARANTINE.fields + [T.StructField("load_date_key", T.StringType())])
-DQ_STORED = schemas.GATE_RESULT
+# How the control table writes high-water marks.
+MARK_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
 
 @dataclass(frozen=True)
@@ -142,7 +142,6 @@ class ShipmentLoad:
     rows_landed: int
     accepted: int
     rejected: int
-    months: list[str] | None = None
 
 
 def silver_carriers(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -156,69 +155,124 @@ def load_shipments(spark: SparkSession, lake: Lake, load_date: date, full: bool
     Daily: append the day's raw rows to bronze, keep the rows picked up that day, type them,
     keep one row per shipment, split by the quarantine rules, merge the accepted rows into silver
     by shipment id and replace this load date's quarantine rows. Full: replace bronze, silver and
-    the quarantine table from all landing files. The tagged batch is persisted once and feeds
-    both writes.
+    the quarantine table from all landing files.
     """
     ensure_utc(spark)
-    as_of = as_of or default_as_of(load_date)
-    folder = lake.landing(source_folder)
+    folder, bronze = lake.landing(source_folder), lake.bronze("shipments")
     observed = Observation(f"landed_shipments_{uuid.uuid4().hex[:6]}")
+    count = F.count(F.lit(1)).alias("rows")
     if full:
-        raw = landing.landing_scan_full(spark, folder).observe(observed, F.count(F.lit(1)).alias("rows"))
-        tables.replace_table(raw, lake.bronze("shipments"))
-        batch_source = tables.read_table(spark, lake.bronze("shipments"), schemas.BRONZE_SHIPMENTS)
+        tables.replace_table(landing.landing_scan_full(spark, folder).observe(observed, count), bronze)
+        batch = tables.read_table(spark, bronze, schemas.BRONZE_SHIPMENTS)
     else:
-        raw = landing.landing_scan_day(spark, folder, load_date).observe(observed, F.count(F.lit(1)).alias("rows"))
-        tables.append_table(raw, lake.bronze("shipments"))
+        tables.append_table(landing.landing_scan_day(spark, folder, load_date).observe(observed, count), bronze)
         # Only the files just landed feed the batch: bronze may hold earlier reruns of this day.
-        batch_source = landing.landing_scan_day(spark, folder, load_date)
-    rows_landed = int(observed.get.get("rows", 0))
-    typed = load_date_slice(conform_shipments(batch_source), load_date, full)
+        batch = landing.landing_scan_day(spark, folder, load_date)
+    typed = load_date_slice(conform_shipments(batch), load_date, full)
+    accepted, rejected = refine_batch(spark, lake, typed, as_of or default_as_of(load_date),
+                                      None if full else on_day("pickup_ts", load_date))
+    return ShipmentLoad(int(observed.get.get("rows", 0)), accepted, rejected)
+
+
+def catch_up_shipments(spark: SparkSession, lake: Lake, load_date: date, as_of: datetime | None = None,
+                       source_folder: str = "landing/shipments") -> ShipmentLoad:
+    """Load everything picked up since the stored high-water mark from all folders up to the load
+    date, after nights on which no load ran, and advance the mark.
+
+    Bronze gets the folders that landed after the mark's day. Rows picked up on or before the mark
+    stay out, also corrected ones. Running again from the same mark gives the same silver.
+    """
+    ensure_utc(spark)
+    source = control_rows(spark, lake).where("table_name = 'shipments'").first()
+    mark = read_mark(source["watermark_value"]) if source else None
+    landed = landing.landing_scan_full(spark, lake.landing(source_folder)).where(F.col("landing_date") <= F.lit(load_date))
+    observed = Observation(f"missed_shipments_{uuid.uuid4().hex[:6]}")
+    missed = landed if mark is None else landed.where(F.col("landing_date") > F.lit(mark.date()))
+    tables.append_table(missed.observe(observed, F.count(F.lit(1)).alias("rows")), lake.bronze("shipments"))
+    since = F.col("pickup_ts").isNotNull() if mark is None else F.col("pickup_ts") > instant(mark)
+    accepted, rejected = refine_batch(spark, lake, high_water_filter(conform_shipments(landed), "pickup_ts", mark),
+                                      as_of or default_as_of(load_date), since)
+    advance_high_water_mark(spark, lake, "shipments", load_date)
+    return ShipmentLoad(int(observed.get.get("rows", 0)), accepted, rejected)
+
+
+def refine_batch(spark: SparkSession, lake: Lake, typed: DataFrame, as_of: datetime, scope: Column | None) -> tuple[int, int]:
+    """Keep one row per shipment of a typed batch and split it by the quarantine rules.
+
+    With a ``scope`` accepted rows are merged into silver and rejected rows replace the quarantine
+    rows in that scope, so a rerun never duplicates them; without one both tables are replaced. The
+    split batch is persisted once and feeds both writes. Returns how many rows went each way.
+    """
     tagged = tag_quarantine(dedupe_by_key(typed), silver_carriers(spark, lake), as_of).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        accepted = tagged.filter(F.col("quarantine_reason").isNull()).select(*schemas.SHIPMENTS.fieldNames())
-        rejected = tagged.filter(F.col("quarantine_reason").isNotNull()).select(
-            *schemas.QUARANTINE.fieldNames(), F.lit(None if full else load_date.isoformat()).cast(T.StringType()).alias("load_date_key")
-        )
-        if full:
-            tables.replace_partitioned(spark, accepted, lake.silver("shipments"), schemas.SHIPMENTS, SILVER_PARTITION,
-                                       pickup_month())
-            tables.replace_table(rejected, lake.quarantine)
+        accepted, rejected = accepted_rows(tagged), quarantine_rows(tagged)
+        if scope is None:
+            tables.write_partitions(spark, accepted, lake.silver("shipments"), pickup_month())
+            tables.write_partitions(spark, rejected, lake.quarantine, pickup_month())
         else:
-            touched = merge_silver(spark, lake, accepted)
-            replace_quarantine_day(spark, lake, rejected, load_date)
+            merge_silver(spark, lake, accepted)
+            replace_quarantine(spark, lake, rejected, scope)
         counts = tagged.agg(F.count_if(F.col("quarantine_reason").isNull()).alias("a"),
                             F.count_if(F.col("quarantine_reason").isNotNull()).alias("r")).first()
     finally:
         tagged.unpersist()
-    return ShipmentLoad(rows_landed, int(counts["a"]), int(counts["r"]), None if full else touched)
+    return int(counts["a"]), int(counts["r"])
 
 
-def replace_quarantine_day(spark: SparkSession, lake: Lake, rejected: DataFrame, load_date: date) -> None:
-    """Replace the quarantine rows of one load date, so a rerun never duplicates them."""
-    current = tables.read_table(spark, lake.quarantine, QUARANTINE_STORED)
-    kept = current.filter(~F.coalesce(F.col("load_date_key") == F.lit(load_date.isoformat()), F.lit(False)))
-    tables.replace_table(kept.unionByName(rejected), lake.quarantine)
+def replace_quarantine(spark: SparkSession, lake: Lake, rejected: DataFrame, scope: Column) -> None:
+    """Replace the quarantine rows in the scope, rewriting only the months that hold such rows."""
+    stored = quarantine_table(spark, lake)
+    touched = stored.where(scope).unionByName(rejected).select(pickup_month()).distinct()
+    months = sorted(r[0] for r in touched.collect())
+    if months:
+        kept = quarantine_table(spark, lake, months).where(~F.coalesce(scope, F.lit(False)))
+        tables.write_partitions(spark, kept.unionByName(rejected), lake.quarantine, pickup_month(), months)
 
 
 def pickup_month() -> Column:
-    """Silver partition of a shipment: its UTC pickup month, or a partition for null pickups."""
+    """Partition of a shipment: its UTC pickup month, or a partition for null pickups."""
     return F.coalesce(F.date_format(F.col("pickup_ts"), "yyyy-MM"), F.lit(tables.NULL_PARTITION))
 
 
 def merge_silver(spark: SparkSession, lake: Lake, accepted: DataFrame) -> list[str]:
     """Merge accepted rows into silver by shipment id, rewriting only the pickup months the batch
     touches (including the month a corrected row moves away from)."""
-    return tables.merge_partitioned(spark, lake.silver("shipments"), accepted, ["shipment_id"], schemas.SHIPMENTS,
-                                    SILVER_PARTITION, lambda df: pickup_month())
+    return tables.merge_partitioned(spark, lake.silver("shipments"), accepted, ["shipment_id"], schemas.SHIPMENTS, pickup_month())
+
+
+def silver_shipments(spark: SparkSession, lake: Lake, months: list[str] | None = None) -> DataFrame:
+    return tables.read_partition_versions(spark, lake.silver("shipments"), schemas.SHIPMENTS, months)
+
 
+def quarantine_table(spark: SparkSession, lake: Lake, months: list[str] | None = None) -> DataFrame:
+    return tables.read_partition_versions(spark, lake.quarantine, schemas.QUARANTINE, months)
 
-def silver_shipments(spark: SparkSession, lake: Lake) -> DataFrame:
-    return tables.read_partition_versions(spark, lake.silver("shipments"), schemas.SHIPMENTS, SILVER_PARTITION)
 
+# Sources that only the control table describes -----------------------------------------------
 
-def quarantine_table(spark: SparkSession, lake: Lake) -> DataFrame:
-    return tables.read_table(spark, lake.quarantine, QUARANTINE_STORED).select(*schemas.QUARANTINE.fieldNames())
+def load_raw_source(spark: SparkSession, lake: Lake, source: Row, load_date: date, full: bool = False) -> int:
+    """Bring a source without a conform step to bronze, as its control row says; its columns come
+    from the files.
+
+    An incremental source reads the load date's folder and replaces that day in bronze, so a rerun
+    holds every row once; a full one reads every file below its folder and replaces the table.
+    Returns the number of landed rows; a day without a folder has none.
+    """
+    folder = lake.landing(source["source_folder"])
+    daily = source["load_type"] == "incremental" and not full
+    paths = [p for p in landing.day_folders(folder, load_date) if fs.exists(spark, p)] if daily else [folder]
+    if not paths:
+        return 0
+    observed = Observation(f"landed_{uuid.uuid4().hex[:6]}")
+    rows = landing.landing_scan_format(spark, paths, source["source_format"]).observe(observed, F.count(F.lit(1)).alias("rows"))
+    part = load_date.isoformat() if daily else "all"
+    tables.write_partitions(spark, rows, lake.bronze(source["table_name"]), F.lit(part), [part] if daily else None)
+    return int(observed.get.get("rows", 0))
+
+
+def raw_source(spark: SparkSession, lake: Lake, table_name: str) -> DataFrame:
+    """Bronze rows of a source loaded by ``load_raw_source``."""
+    return tables.read_partition_versions(spark, lake.bronze(table_name))
 
 
 # Gate and high-water mark --------------------------------------------------------------------
@@ -227,15 +281,15 @@ def run_gate(spark: SparkSession, lake: Lake, load_date: date, full: bool = Fals
              limits: quality.GateLimits = quality.GateLimits()) -> list:
     """Evaluate all checks of a load on silver, store them with the load date and return them.
 
-    Seven small rows reach the driver, which decides the gate; ``quality.enforce`` raises after
-    the rows are stored.
+    A daily gate reads only the month of the load date. Seven small rows reach the driver, which
+    decides the gate; ``quality.enforce`` raises after the rows are stored.
     """
-    accepted = silver_shipments(ensure_utc(spark), lake)
-    rejected = quarantine_table(spark, lake)
+    months = None if full else [f"{load_date:%Y-%m}"]
+    accepted, rejected = silver_shipments(ensure_utc(spark), lake, months), quarantine_table(spark, lake, months)
     gate = quality.quality_gate(accepted, rejected, silver_carriers(spark, lake), None if full else load_date, full, limits)
     rows = gate.collect()
     stored = spark.createDataFrame(rows, schemas.GATE_RESULT) if rows else spark.createDataFrame([], schemas.GATE_RESULT)
-    current = tables.read_table(spark, lake.dq_results, DQ_STORED)
+    current = tables.read_table(spark, lake.dq_results, schemas.GATE_RESULT)
     key = None if full else load_date
     kept = current.filter(~F.col("load_date").eqNullSafe(F.lit(key).cast(T.DateType())))
     tables.replace_table(kept.unionByName(stored), lake.dq_results)
@@ -252,36 +306,29 @@ def control_rows(spark: SparkSession, lake: Lake) -> DataFrame:
     return tables.read_table(spark, lake.control, schemas.CONTROL)
 
 
-def format_mark(ts: datetime) -> str:
-    return ts.strftime("%Y-%m-%dT%H:%M:%S")
-
-
-def advanced_control(control: DataFrame, table_name: str, newest: datetime | None) -> DataFrame:
+def advanced_control(control: DataFrame, table_name: str, newest: str | None) -> DataFrame:
     """Control rows with the source's mark moved to ``newest`` when that is later than the stored
     mark; an empty batch (None) or an earlier batch leaves it unchanged."""
     if newest is None:
         return control
-    new_text = format_mark(newest)
-    old = F.to_timestamp(F.col("watermark_value"), "yyyy-MM-dd'T'HH:mm:ss")
+    old = F.to_timestamp(F.col("watermark_value"), MARK_FORMAT)
     move = (F.col("table_name") == F.lit(table_name)) & (F.col("load_type") == F.lit("incremental")) & (
-        old.isNull() | (F.lit(new_text).cast(T.TimestampType()) > old)
+        old.isNull() | (F.to_timestamp(F.lit(newest), MARK_FORMAT) > old)
     )
-    return control.withColumn("watermark_value", F.when(move, F.lit(new_text)).otherwise(F.col("watermark_value")))
+    return control.withColumn("watermark_value", F.when(move, F.lit(newest)).otherwise(F.col("watermark_value")))
 
 
-def newest_pickup(accepted: DataFrame, load_date: date) -> datetime | None:
-    """Greatest pickup of the accepted rows picked up on the load date (one value)."""
-    row = accepted.filter(on_day("pickup_ts", load_date)).agg(F.max("pickup_ts").alias("m")).first()
-    value = row["m"] if row else None
-    if value is not None and value.tzinfo is not None:
-        value = value.astimezone(timezone.utc).replace(tzinfo=None)
-    return value
+def newest_pickup(accepted: DataFrame, load_date: date) -> str | None:
+    """Greatest pickup of the accepted rows picked up on the load date, as a high-water mark. Spark
+    formats it, so the time zone of the Python process does not matter."""
+    newest = F.date_format(F.max("pickup_ts"), MARK_FORMAT)
+    return accepted.filter(on_day("pickup_ts", load_date)).agg(newest).first()[0]
 
 
 def advance_high_water_mark(spark: SparkSession, lake: Lake, table_name: str, load_date: date) -> DataFrame:
     """Commit the new mark of an incremental source after a passed gate; returns control rows."""
     control = control_rows(spark, lake)
-    newest = newest_pickup(silver_shipments(spark, lake), load_date)
+    newest = newest_pickup(silver_shipments(spark, lake, [f"{load_date:%Y-%m}"]), load_date)
     tables.replace_table(advanced_control(control, table_name, newest), lake.control)
     return control_rows(spark, lake)
 
@@ -289,21 +336,22 @@ def advance_high_water_mark(spark: SparkSession, lake: Lake, table_name: str, lo
 # Gold and the scorecard ----------------------------------------------------------------------
 
 def build_gold(spark: SparkSession, lake: Lake, calendar_start: date = star.CALENDAR_START,
-               calendar_end: date = star.CALENDAR_END, months: list[str] | None = None) -> DataFrame:
-    """Rebuild the star schema from silver: the fact (stored per pickup month, each month
-    written clustered by date in few files), the date dimension and the published carrier and
-    lane dimensions. With ``months`` only those fact months are rebuilt, from those silver
-    months; without, every month is. Returns the gold fact."""
+               calendar_end: date = star.CALENDAR_END) -> DataFrame:
+    """Bring the star schema up to date with silver and return the gold fact.
+
+    The fact is stored per pickup month, clustered by date in few files. Every month records the
+    silver version it was built from: months that differ are rebuilt, whatever loads or failed gates
+    lie between, and all of them when lane attributes changed. The date dimension and the carrier and
+    lane dimensions are published after the fact.
+    """
     lanes = tables.read_table(ensure_utc(spark), lake.silver("lanes"), schemas.LANES)
     table = lake.gold("fact_shipments")
-    if months is None:
-        fact = star.fact_shipments(silver_shipments(spark, lake), lanes).sortWithinPartitions("date_key", "shipment_id")
-        tables.replace_partitioned(spark, fact, table, schemas.FACT, SILVER_PARTITION, pickup_month())
-    elif months:
-        silver = tables.read_partition_versions(spark, lake.silver("shipments"), schemas.SHIPMENTS, SILVER_PARTITION, months)
-        fact = star.fact_shipments(silver, lanes).select(*schemas.FACT.fieldNames())
-        tables.write_partitions(spark, fact.sortWithinPartitions("date_key", "shipment_id"), table, SILVER_PARTITION,
-                                pickup_month(), months)
+    silver, built = tables.partition_versions(spark, lake.silver("shipments")), tables.partition_sources(spark, table)
+    whole = lanes_changed(spark, lake)
+    stale = sorted(m for m in {*silver, *built} if whole or silver.get(m) != built.get(m))
+    if stale:
+        fact = star.fact_shipments(silver_shipments(spark, lake, stale), lanes)
+        tables.write_partitions(spark, fact, table, pickup_month(), stale, silver, ["date_key", "shipment_id"])
     tables.replace_table(star.dim_date(spark, calendar_start, calendar_end).coalesce(1), lake.gold("dim_date"))
     tables.replace_table(silver_carriers(spark, lake), lake.gold("dim_carriers"))
     tables.replace_table(lanes, lake.gold("dim_lanes"))
@@ -317,17 +365,8 @@ def lanes_changed(spark: SparkSession, lake: Lake) -> bool:
     return silver.exceptAll(gold).limit(1).count() > 0 or gold.exceptAll(silver).limit(1).count() > 0
 
 
-def gold_is_behind(spark: SparkSession, lake: Lake) -> bool:
-    """Whether gold may lack months that silver has: it was never built, or the last shipments run
-    changed silver and then failed its gate or a later step."""
-    if tables.current_version(spark, lake.gold("dim_lanes")) is None:
-        return True
-    last = run_log(spark, lake).where("table_name = 'shipments'").agg(F.max_by("status", "started_utc")).first()[0]
-    return last != SUCCEEDED
-
-
 def gold_fact(spark: SparkSession, lake: Lake, months: list[str] | None = None) -> DataFrame:
-    return tables.read_partition_versions(spark, lake.gold("fact_shipments"), schemas.FACT, SILVER_PARTITION, months)
+    return tables.read_partition_versions(spark, lake.gold("fact_shipments"), schemas.FACT, months)
 
 
 def rebuild_scorecard_month(spark: SparkSession, lake: Lake, year_month: str, as_of: datetime) -> DataFrame:
@@ -353,14 +392,15 @@ class RunResult:
 
 
 def _now() -> datetime:
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    return datetime.now(timezone.utc)
 
 
 def config_driven_load(spark: SparkSession, lake: Lake, load_date: date, full: bool = False, table_filter: str = "*",
                        limits: quality.GateLimits = quality.GateLimits(), as_of: datetime | None = None,
                        bronze_mode: str = "replace") -> RunResult:
     """Load every active source matching the filter in priority order, gate the shipments load,
-    then advance the mark, rebuild gold and the scorecard month only when the gate passed.
+    then advance the mark, rebuild gold and the scorecard month only when the gate passed. A source
+    without a conform step of its own goes to bronze as its control row says.
     One run-log row per loaded source is appended; a failing source does not stop the others."""
     ensure_utc(spark)
     as_of = as_of or default_as_of(load_date)
@@ -373,16 +413,15 @@ def config_driven_load(spark: SparkSession, lake: Lake, load_date: date, full: b
     )
     result = RunResult(run_id)
     shipments_row = None
-    touched_months: list[str] | None = None
     for src in sources:
         started = _now()
         status, error, rows = SUCCEEDED, None, 0
         try:
             if src["notebook_name"] == "silver_shipments" or src["table_name"] == "shipments":
                 incremental = src["load_type"] == "incremental" and not full
-                load = load_shipments(spark, lake, load_date, not incremental, as_of, src["source_folder"])
-                rows = load.rows_landed
-                touched_months = load.months
+                rows = load_shipments(spark, lake, load_date, not incremental, as_of, src["source_folder"]).rows_landed
+            elif src["table_name"] not in DIMENSIONS:
+                rows = load_raw_source(spark, lake, src, load_date, full)
             else:
                 rows = refresh_full_source(spark, lake, src["table_name"], src["source_folder"], src["source_format"], bronze_mode,
                                            publish=False)
@@ -406,8 +445,7 @@ def config_driven_load(spark: SparkSession, lake: Lake, load_date: date, full: b
                 # The failed checks are stored with the load date in the gate results table.
                 shipments_row["status"] = DQ_FAILED
             else:
-                whole = is_full or touched_months is None or gold_is_behind(spark, lake) or lanes_changed(spark, lake)
-                build_gold(spark, lake, months=None if whole else touched_months)
+                build_gold(spark, lake)
                 rebuild_scorecard_month(spark, lake, f"{load_date:%Y-%m}", as_of)
                 if not is_full:
                     advance_high_water_mark(spark, lake, "shipments", load_date)

@@ -757,3 +757,125 @@ BACKFILL_RERUN_SQL = (
     "WITH d16 AS (" + _day_batch("2026-03-16") + "), d10 AS (" + _day_batch("2026-03-10") + ")"
     " SELECT * FROM d16 UNION ALL SELECT * FROM d10 WHERE shipment_id NOT IN (SELECT shipment_id FROM d16)"
 )
+
+# Month by month against every listed lane and carrier, idle ones included.
+EXCEPTIONS_BY_MONTH_SQL = REFINEMENT_CTES + """
+, f AS (SELECT *, strftime(pickup_ts, '%Y-%m') AS year_month FROM fact WHERE pickup_ts IS NOT NULL),
+months AS (SELECT DISTINCT year_month FROM f),
+lane_months AS (
+  SELECT m.year_month, l.lane_id,
+    coalesce(sum(CAST(f.customer_revenue_eur AS DECIMAL(18, 6))), 0) - coalesce(sum(CAST(f.total_cost_eur AS DECIMAL(18, 6))), 0) AS margin
+  FROM months m CROSS JOIN (SELECT DISTINCT lane_id FROM lanes) l LEFT JOIN f ON f.year_month = m.year_month AND f.lane_id = l.lane_id
+  GROUP BY ALL
+),
+averages AS (SELECT year_month, sum(margin) AS total, count(*) AS lanes FROM lane_months GROUP BY year_month),
+weak AS (
+  SELECT year_month, CAST(total AS DOUBLE) / lanes AS avg_lane_margin, count(*) FILTER (WHERE 2 * margin * lanes < total) AS weak_lanes
+  FROM lane_months JOIN averages USING (year_month) GROUP BY year_month, total, lanes
+),
+late AS (
+  SELECT m.year_month, c.carrier_id,
+    avg(CASE WHEN coalesce(transit_hours, 0) <= coalesce(std_transit_hours, 0) + 6 THEN 1.0 ELSE 0.0 END) FILTER (WHERE f.shipment_id IS NOT NULL) AS otd
+  FROM months m CROSS JOIN known c LEFT JOIN f ON f.year_month = m.year_month AND f.carrier_id = c.carrier_id GROUP BY ALL
+)
+SELECT year_month, avg_lane_margin, weak_lanes, count(*) FILTER (WHERE coalesce(otd, 0) < 0.85) AS carriers_below_sla
+FROM weak JOIN late USING (year_month) GROUP BY ALL
+"""
+
+FUEL_RECOVERY_SQL = REFINEMENT_CTES + r"""
+, fuel AS (
+  SELECT carrier_id, strftime(TRY_CAST(trim(purchase_date) AS DATE), '%Y-%m') AS year_month,
+    TRY_CAST(trim(litres) AS INTEGER) * TRY_CAST(trim(price_per_litre_eur) AS DECIMAL(18, 6)) AS spend
+  FROM (SELECT DISTINCT * FROM landing_fuel)
+),
+spent AS (SELECT carrier_id, year_month, sum(spend) AS spend, count(*) - count(spend) AS unpriced FROM fuel WHERE year_month IS NOT NULL GROUP BY ALL),
+paid AS (
+  SELECT carrier_id, strftime(pickup_ts, '%Y-%m') AS year_month, sum(linehaul_cost_eur * fuel_surcharge_pct) AS surcharge
+  FROM accepted WHERE status = 'Delivered' AND pickup_ts IS NOT NULL GROUP BY ALL
+)
+SELECT coalesce(s.carrier_id, p.carrier_id) AS carrier_id, coalesce(s.year_month, p.year_month) AS year_month,
+  coalesce(surcharge, 0) AS surcharge_eur, coalesce(CAST(spend AS DOUBLE), 0) AS fuel_spend_eur, coalesce(unpriced, 0) AS unpriced_purchases,
+  coalesce(surcharge, 0) / nullif(coalesce(CAST(spend AS DOUBLE), 0), 0) AS coverage
+FROM spent s FULL JOIN paid p ON s.carrier_id IS NOT DISTINCT FROM p.carrier_id AND s.year_month = p.year_month
+"""
+
+COLD_CHAIN_CLAIMS_SQL = REFINEMENT_CTES + ", pings AS (" + PARSE_PINGS_SQL + """),
+readings AS (
+  SELECT shipment_id, truck_id, ts, max(temp_c) AS temp_c FROM pings
+  WHERE shipment_id IS NOT NULL AND truck_id IS NOT NULL AND ts IS NOT NULL AND temp_c IS NOT NULL GROUP BY ALL
+),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY shipment_id, truck_id ORDER BY ts)
+    - row_number() OVER (PARTITION BY shipment_id, truck_id, temp_c > 8.0 ORDER BY ts) AS spell
+  FROM readings
+),
+spells AS (
+  SELECT shipment_id, truck_id, epoch(max(ts)) - epoch(min(ts)) AS seconds, max(temp_c) AS temp_c
+  FROM numbered WHERE temp_c > 8.0 GROUP BY shipment_id, truck_id, spell
+)
+SELECT s.shipment_id, truck_id, count(*) AS spells, sum(seconds) AS seconds_above, max(seconds) AS longest_spell_s,
+  max(temp_c) AS max_temp_c, max(temp_c) > 10.0 AS critical, any_value(a.customer_revenue_eur) AS customer_revenue_eur
+FROM spells s LEFT JOIN accepted a ON a.shipment_id = s.shipment_id GROUP BY s.shipment_id, truck_id
+"""
+
+LOAD_RECONCILIATION_SQL = REFINEMENT_CTES + """
+, landed AS (SELECT CAST(landing_date AS DATE) AS landing_date, n FROM (SELECT *, count(*) AS n FROM landing_shipments GROUP BY ALL)),
+survivors AS (
+  SELECT landing_date, CASE WHEN quarantine_reason IS NOT NULL THEN quarantine_reason
+    WHEN status IS DISTINCT FROM 'Delivered' THEN 'not_delivered'
+    WHEN lane_id IS NULL OR lane_id NOT IN (SELECT lane_id FROM lanes WHERE lane_id IS NOT NULL) THEN 'unknown_lane' ELSE 'in_gold' END AS outcome
+  FROM tagged
+),
+outcomes AS (
+  SELECT landing_date, outcome, count(*) AS n FROM survivors GROUP BY ALL
+  UNION ALL SELECT landing_date, 'repeat', sum(n - 1) FROM landed GROUP BY ALL
+  UNION ALL SELECT landing_date, 'superseded', sum(n)
+  FROM (SELECT landing_date, 1 AS n FROM landed UNION ALL SELECT landing_date, -1 FROM survivors) GROUP BY ALL
+)
+SELECT landing_date, outcome, CAST(n AS BIGINT) AS landed_rows FROM outcomes WHERE n > 0
+"""
+
+# Every group, month and period on its own.
+TIME_CALC_BY_CARRIER_SQL = REFINEMENT_CTES + """
+, f AS (SELECT *, date_trunc('month', pickup_ts)::DATE AS m FROM fact WHERE pickup_ts IS NOT NULL),
+grid AS (
+  SELECT carrier_id, unnest(generate_series(DATE '2025-01-01', DATE '2027-06-01', INTERVAL 1 MONTH))::DATE AS m
+  FROM (SELECT DISTINCT carrier_id FROM f)
+),
+periods AS (
+  SELECT carrier_id, m, 'value' AS role, m AS lo, m AS hi FROM grid
+  UNION ALL SELECT carrier_id, m, 'ytd', date_trunc('year', m)::DATE, m FROM grid
+  UNION ALL SELECT carrier_id, m, 'py', (m - INTERVAL 12 MONTH)::DATE, (m - INTERVAL 12 MONTH)::DATE FROM grid
+),
+sums AS (
+  SELECT p.carrier_id, p.m, role, count(f.shipment_id) AS n, CAST(sum(CAST(customer_revenue_eur AS DECIMAL(18, 6))) AS DOUBLE) AS rev,
+    CAST(sum(CAST(total_cost_eur AS DECIMAL(18, 6))) AS DOUBLE) AS cost, CAST(sum(distance_km) AS DOUBLE) AS km, avg(transit_hours) AS hours,
+    count(*) FILTER (WHERE f.shipment_id IS NOT NULL AND coalesce(transit_hours, 0) <= coalesce(std_transit_hours, 0) + 6) AS on_time
+  FROM periods p LEFT JOIN f ON f.carrier_id IS NOT DISTINCT FROM p.carrier_id AND f.m BETWEEN lo AND hi GROUP BY p.carrier_id, p.m, role
+),
+long AS (
+  SELECT carrier_id, m, role, unnest(['shipments', 'total_revenue_eur', 'total_cost_eur', 'margin_eur', 'margin_pct', 'total_km',
+      'cost_per_km_eur', 'avg_transit_hours', 'otd_sla']) AS measure,
+    unnest([n, rev, cost, rev - cost, (rev - cost) / nullif(rev, 0), km, cost / nullif(km, 0), hours, on_time / nullif(n, 0)]) AS v, n
+  FROM sums
+),
+wide AS (
+  SELECT carrier_id, strftime(m, '%Y-%m') AS year_month, measure, max(v) FILTER (WHERE role = 'value' AND n > 0) AS value,
+    max(v) FILTER (WHERE role = 'ytd' AND n > 0) AS value_ytd, max(v) FILTER (WHERE role = 'py' AND n > 0) AS value_py
+  FROM long GROUP BY ALL
+)
+SELECT *, (coalesce(value, 0) - value_py) / nullif(value_py, 0) AS yoy FROM wide
+"""
+
+# Silver of February merged with what was picked up after the mark and landed by the load date.
+_BY_THEN = "FROM landing_shipments WHERE landing_date <= '{day}'"
+_EARLIER_SQL = REFINEMENT_CTES.replace("FROM landing_shipments", _BY_THEN.format(day="2026-02-28")) + "SELECT * FROM accepted"
+_MISSED_SQL = REFINEMENT_CTES.replace("FROM landing_shipments", _BY_THEN.format(day="2026-03-16")).replace(
+    "FROM typed_hours\n", """FROM typed_hours WHERE pickup_ts >
+    (SELECT CAST(watermark_value AS TIMESTAMP) FROM ingestion_control WHERE table_name = 'shipments')\n""") + "SELECT * FROM accepted"
+CATCH_UP_LOAD_SQL = f"""
+WITH earlier AS ({_EARLIER_SQL}), missed AS ({_MISSED_SQL})
+SELECT * FROM missed UNION ALL SELECT * FROM earlier WHERE shipment_id NOT IN (SELECT shipment_id FROM missed)
+"""
+
+ONBOARD_SOURCE_SQL = "SELECT seq, enqueued_at, hub_partition, body FROM ping_messages WHERE CAST(timezone('UTC', enqueued_at) AS DATE) = DATE '2026-06-29'"

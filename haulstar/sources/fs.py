@@ -28,3 +28,14 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 def data_files(spark: SparkSession, path: str) -> list[str]:
     """Parquet data files directly below a folder (hidden and marker files excluded)."""
     return [n for n in list_names(spark, path) if not n.startswith(("_", ".")) and n.endswith(".parquet")]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder to a place that does not exist yet."""
+    fs, old = _fs(spark, source)
+    _, new = _fs(spark, target)
+    if fs.exists(new):
+        raise FileExistsError(target)
+    fs.mkdirs(new.getParent())
+    if not fs.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")

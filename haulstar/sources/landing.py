@@ -7,6 +7,7 @@ names never become columns: the day of a row is taken from the path of its file.
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,12 +40,13 @@ def _folder_day():
     return F.make_date(part(1), part(2), part(3))
 
 
-def read_csv_files(spark: SparkSession, path: str | list[str], schema: T.StructType, recursive: bool = True) -> DataFrame:
-    """Every ``*.csv`` file below a path with a declared all-text schema; other files are ignored."""
+def read_csv_files(spark: SparkSession, path: str | list[str], schema: T.StructType | None, recursive: bool = True) -> DataFrame:
+    """Every ``*.csv`` file below a path with a declared all-text schema, or text columns named by the
+    header; other files are ignored."""
     reader = spark.read.options(**CSV_OPTIONS).option("pathGlobFilter", "*.csv")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    return reader.schema(schema).csv(path)
+    return (reader if schema is None else reader.schema(schema)).csv(path)
 
 
 def landing_scan_full(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,17 +75,16 @@ def landing_scan_day(spark: SparkSession, folder: str, load_date: date | None =
     return rows.select(*schemas.SHIPMENT_FILE_COLUMNS, F.lit(day).alias("landing_date"))
 
 
-def landing_scan_format(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -> DataFrame:
-    """Read a source in the format its control row names, with a declared text schema."""
+def landing_scan_format(spark: SparkSession, path: str | list[str], fmt: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read a source in the format its control row names, with a declared text schema. Without one the
+    columns are those of the files."""
     fmt = (fmt or "").strip().lower()
     if fmt not in SUPPORTED_FORMATS:
         raise ValueError(f"unsupported source format {fmt!r}; expected one of {SUPPORTED_FORMATS}")
     if fmt == "csv":
         return read_csv_files(spark, path, schema)
-    reader = spark.read.schema(schema).option("recursiveFileLookup", "true")
-    if fmt == "json":
-        return reader.option("pathGlobFilter", "*.json").json(path)
-    return reader.option("pathGlobFilter", "*.parquet").parquet(path)
+    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", f"*.{fmt}")
+    return (reader if schema is None else reader.schema(schema)).format(fmt).load(path)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -91,22 +92,21 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
-def landing_export_by_day(df: DataFrame, ts_column: str, folder: str, mode: str = "errorifexists") -> None:
-    """Write rows as header CSV, one ``year=/month=/day=`` folder per UTC date of ``ts_column``.
+def landing_export_by_day(df: DataFrame, ts_column: str, folder: str) -> None:
+    """Write rows as header CSV, one ``yyyy/MM/dd`` folder per UTC date of ``ts_column``.
 
     Rows are rebalanced by day before the write: each day's rows go to few tasks (so each day's
     folder gets few files), and adaptive execution splits a day that is much larger than the rest
-    over several tasks instead of writing it from one. Rows with a null time are not written.
+    over several tasks instead of writing it from one. The finished days are then moved to their
+    places; a day that is already there is an error. Rows with a null time are not written.
     """
-    day = F.to_date(ts_column)
-    out = df.filter(F.col(ts_column).isNotNull()).select(
-        "*",
-        F.date_format(day, "yyyy").alias("year"),
-        F.date_format(day, "MM").alias("month"),
-        F.date_format(day, "dd").alias("day"),
-    )
-    out = out.hint("rebalance", df.sparkSession.sparkContext.defaultParallelism, "year", "month", "day")
-    out.write.mode(mode).options(**CSV_OPTIONS).partitionBy("year", "month", "day").csv(folder)
+    spark, base = df.sparkSession, folder.rstrip("/")
+    staging = f"{base}/_export-{uuid.uuid4().hex}"
+    days = df.filter(F.col(ts_column).isNotNull()).withColumn("_day", F.date_format(ts_column, "yyyy-MM-dd"))
+    days.hint("rebalance", "_day").write.options(**CSV_OPTIONS).partitionBy("_day").csv(staging)
+    for name in fs.list_names(spark, staging):
+        if name.startswith("_day="):
+            fs.move(spark, f"{staging}/{name}", f"{base}/{name.removeprefix('_day=').replace('-', '/')}")
 
 
 def read_export_by_day(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:

@@ -8,10 +8,11 @@ or the new content, never a mix, and a failed write leaves the previous version
 versions are kept for audit and time travel; removing them is a retention decision for the
 platform, not for a load.
 
-Append-only tables (bronze, run log) are ordinary Parquet folders written in append mode, and a
-table replaced one key at a time (the monthly scorecard snapshot) keeps one folder per key value,
-each holding committed versions like a whole table. Nothing is ever deleted or overwritten in
-place.
+Tables that only grow (bronze, run log) are ordinary Parquet folders written in append mode. A table
+replaced one key at a time (the monthly scorecard snapshot) keeps one folder per key value, each
+holding committed versions like a whole table. A large table partitioned by month has a listing of
+the folders that hold its partitions; the listing is such a versioned table itself, so any number of
+partitions change in one step. Nothing is ever deleted or overwritten in place.
 """
 
 from __future__ import annotations
@@ -67,14 +68,17 @@ def replace_table(df: DataFrame, table: str) -> str:
 
 
 def append_table(df: DataFrame, table: str) -> None:
-    """Add rows to an append-only table; rows already there are never changed."""
-    df.write.mode("append").parquet(table)
+    """Add rows to a table; rows already there are never changed. A table that was replaced as a
+    whole before grows inside its newest version."""
+    df.write.mode("append").parquet(current_version(df.sparkSession, table) or table)
 
 
 def read_appended(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    if not fs.exists(spark, table):
+    """All rows of a table that ``append_table`` adds to, or no rows if it was never written."""
+    path = current_version(spark, table) or table
+    if not fs.exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(table)
+    return spark.read.schema(schema).parquet(path)
 
 
 def replace_partition(df: DataFrame, table: str, column: str, value: str) -> str:
@@ -148,95 +152,88 @@ def data_file_count(spark: SparkSession, table: str) -> int:
     return len(fs.data_files(spark, path)) if path else 0
 
 
-# Tables kept per key partition, each partition with its own committed versions ---------------
+# Tables kept per partition -----------------------------------------------------------------------
 
 NULL_PARTITION = "__null__"
+LISTING = T.StructType([
+    T.StructField("part", T.StringType()),
+    T.StructField("folder", T.StringType()),  # null for a partition without rows
+    T.StructField("source", T.StringType()),  # what the partition was built from, if the writer said so
+])
+
+
+def _listing(spark: SparkSession, table: str) -> dict[str, tuple[str | None, str | None]]:
+    rows = read_table(spark, f"{table.rstrip('/')}/_listing", LISTING).collect()
+    return {r["part"]: (r["folder"], r["source"]) for r in rows}
 
 
-def _marker(spark: SparkSession, folder: str) -> None:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{folder}/{SUCCESS_MARKER}")
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path, False).close()
+def partition_versions(spark: SparkSession, table: str) -> dict[str, str]:
+    """Folder with the current rows of every partition that has any."""
+    return {part: f"{table.rstrip('/')}/{folder}" for part, (folder, _) in _listing(spark, table).items() if folder}
 
 
-def partition_versions(spark: SparkSession, table: str, column: str) -> dict[str, str]:
-    """Newest committed version folder of every partition of a partitioned table."""
-    out = {}
-    for name in fs.list_names(spark, table):
-        if name.startswith(f"{column}="):
-            path = current_version(spark, f"{table.rstrip('/')}/{name}")
-            if path is not None:
-                out[name.split("=", 1)[1]] = path
-    return out
+def partition_sources(spark: SparkSession, table: str) -> dict[str, str | None]:
+    """What every partition was built from, as given to ``write_partitions``."""
+    return {part: source for part, (_, source) in _listing(spark, table).items()}
 
 
-def read_partition_versions(spark: SparkSession, table: str, schema: T.StructType, column: str,
+def read_partition_versions(spark: SparkSession, table: str, schema: T.StructType | None = None,
                             values: list[str] | None = None) -> DataFrame:
-    """Rows of the newest versions of all (or the listed) partitions, in one scan."""
-    versions = partition_versions(spark, table, column)
-    paths = [p for v, p in sorted(versions.items()) if values is None or v in values]
+    """Current rows of all (or the listed) partitions, in one scan. Without a schema the columns come
+    from the files."""
+    paths = [p for v, p in sorted(partition_versions(spark, table).items()) if values is None or v in values]
     if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+        return spark.createDataFrame([], schema or T.StructType([]))
+    reader = spark.read.option("mergeSchema", "true") if schema is None else spark.read.schema(schema)
+    return reader.parquet(*paths)
+
 
+def write_partitions(spark: SparkSession, rows: DataFrame, table: str, part: Column, replaced: list[str] | None = None,
+                     sources: dict[str, str] | None = None, order: list[str] | None = None) -> None:
+    """Replace the partitions ``replaced`` (all of them by default) by ``rows``, in one step.
 
-def write_partitions(spark: SparkSession, rows: DataFrame, table: str, column: str, part: Column,
-                      values: list[str]) -> None:
-    """Write rows as new versions of the listed partitions: one Spark job into a staging folder,
-    then each partition's files move into a version folder that is committed by its marker.
-    A listed partition without rows gets an empty committed version."""
+    One Spark job writes the rows into a new folder; a small listing that says which folder holds each
+    partition is written last. Readers follow the newest listing, so they see all old or all new rows,
+    also of a key that moves between partitions. Partitions that are not replaced keep their files.
+    """
     version = f"{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    staging = f"{table.rstrip('/')}/_staging-{version}"
-    parts = rows.withColumn("_part", part)
+    folder = f"{table.rstrip('/')}/{version}"
     # Rebalance keeps each partition's rows together and lets adaptive execution split a large one.
-    parts.hint("rebalance", "_part").write.partitionBy("_part").parquet(staging)
-    jvm = spark.sparkContext._jvm
-    hfs = jvm.org.apache.hadoop.fs.Path(staging).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    for value in values:
-        target = f"{table.rstrip('/')}/{column}={value}/{version}"
-        source = f"{staging}/_part={value}"
-        if fs.exists(spark, source):
-            hfs.mkdirs(jvm.org.apache.hadoop.fs.Path(target).getParent())
-            hfs.rename(jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(target))
-            _marker(spark, target)
-        else:
-            replace_table(rows.limit(0), f"{table.rstrip('/')}/{column}={value}")
-
-
-def replace_partitioned(spark: SparkSession, rows: DataFrame, table: str, schema: T.StructType, column: str,
-                        part: Column) -> None:
-    """Replace the whole content of a partitioned table: every partition of ``rows`` and every
-    partition the table had before gets a new version."""
-    values = sorted({r[0] for r in rows.select(part.alias("_p")).distinct().collect()}
-                    | set(partition_versions(spark, table, column)))
-    write_partitions(spark, rows.select(*schema.fieldNames()), table, column, part, values)
+    out = rows.withColumn("_part", part).hint("rebalance", "_part")
+    if order:
+        out = out.sortWithinPartitions("_part", *order)
+    out.write.partitionBy("_part").parquet(folder)
+    written = {n.split("=", 1)[1]: f"{version}/{n}" for n in fs.list_names(spark, folder) if n.startswith("_part=")}
+    entries = {} if replaced is None else _listing(spark, table)
+    for value in {*written, *(replaced or [])}:
+        entries[value] = written.get(value), (sources or {}).get(value)
+    listing = spark.createDataFrame([(value, *entry) for value, entry in sorted(entries.items())], LISTING)
+    replace_table(listing.coalesce(1), f"{table.rstrip('/')}/_listing")
 
 
 def merge_partitioned(spark: SparkSession, table: str, batch: DataFrame, keys: list[str], schema: T.StructType,
-                      column: str, part_of) -> list[str]:
-    """Merge a batch by key, rewriting only the partitions it touches.
+                      part: Column) -> list[str]:
+    """Merge a batch by key, rewriting only the partitions it touches, in one commit.
 
     Touched partitions are those of the batch rows and those where the batch keys live now (a
     corrected row can move its key to another partition). Finding the latter reads only the key
     and partition columns of the table; the list of touched partitions is small (bounded by the
-    number of partitions) and is decided on the driver. Untouched partitions keep their files.
-    Returns the rewritten partition values.
+    number of partitions) and is decided on the driver. Returns the rewritten partition values.
     """
     batch_rows = batch.select(*schema.fieldNames())
     batch_keys = batch_rows.select(*keys).distinct()
-    current = read_partition_versions(spark, table, schema, column)
-    where_now = current.join(batch_keys, keys, "left_semi").select(part_of(current).alias("_p"))
-    touched = where_now.unionByName(batch_rows.select(part_of(batch_rows).alias("_p"))).distinct()
+    current = read_partition_versions(spark, table, schema)
+    where_now = current.join(batch_keys, keys, "left_semi").select(part.alias("_p"))
+    touched = where_now.unionByName(batch_rows.select(part.alias("_p"))).distinct()
     values = sorted(r[0] for r in touched.collect())
     if not values:
         return []
-    old = read_partition_versions(spark, table, schema, column, values)
+    old = read_partition_versions(spark, table, schema, values)
     key_match = None
     renamed = batch_keys.select(*[F.col(k).alias(f"_key_{k}") for k in keys])
     for k in keys:
         c = old[k].eqNullSafe(renamed[f"_key_{k}"])
         key_match = c if key_match is None else key_match & c
     kept = old.join(renamed, key_match, "left_anti").select(*schema.fieldNames())
-    merged = kept.unionByName(batch_rows)
-    write_partitions(spark, merged, table, column, part_of(merged), values)
+    write_partitions(spark, kept.unionByName(batch_rows), table, part, values)
     return values

@@ -67,7 +67,7 @@ def test_full_reload_builds_gold_equal_to_the_extract_queries(spark, clean, lake
     view = marts.lane_reprice_report(gold.enriched_fact)
     expected = catalog.reprice_lanes(spark, clean)
     assert_same_rows(view, expected.columns, [tuple(r) for r in expected.collect()])
-    versions = tables.partition_versions(spark, lake.gold("fact_shipments"), load.SILVER_PARTITION)
+    versions = tables.partition_versions(spark, lake.gold("fact_shipments"))
     assert all(len(tables.fs.data_files(spark, path)) <= 2 for path in versions.values())
     card = gold.scorecard.filter(F.col("year_month") == "2026-03")
     assert card.count() == catalog.carrier_scorecard(spark, clean).count()
@@ -77,14 +77,14 @@ def test_daily_load_advances_the_mark_and_reruns_cleanly(spark, lake):
     day = dt.date(2026, 3, 17)
     first = load.config_driven_load(spark, lake, day, limits=SMALL_LIMITS)
     mark = load.control_rows(spark, lake).filter(F.col("table_name") == "shipments").first()["watermark_value"]
-    gold_after_first = tables.partition_versions(spark, lake.gold("fact_shipments"), load.SILVER_PARTITION)
+    gold_after_first = tables.partition_versions(spark, lake.gold("fact_shipments"))
     silver_once = sorted(load.silver_shipments(spark, lake).collect())
     quarantine_once = load.quarantine_table(spark, lake).count()
     second = load.config_driven_load(spark, lake, day, limits=SMALL_LIMITS)
     assert first.gate_passed and second.gate_passed
     assert mark.startswith("2026-03-17T")
     # The rerun touched only March, and unchanged lanes let gold rebuild March only.
-    gold_after_second = tables.partition_versions(spark, lake.gold("fact_shipments"), load.SILVER_PARTITION)
+    gold_after_second = tables.partition_versions(spark, lake.gold("fact_shipments"))
     changed = {m for m in gold_after_second if gold_after_second[m] != gold_after_first.get(m)}
     assert changed == {"2026-03"}
     assert sorted(load.silver_shipments(spark, lake).collect()) == silver_once
@@ -100,13 +100,13 @@ def test_daily_load_advances_the_mark_and_reruns_cleanly(spark, lake):
 def test_failed_gate_leaves_gold_untouched(spark, lake):
     dimensions = [lake.gold(d) for d in ("dim_carriers", "dim_lanes", "dim_date")]
     versions = [tables.current_version(spark, d) for d in dimensions]
-    before = tables.partition_versions(spark, lake.gold("fact_shipments"), load.SILVER_PARTITION)
+    before = tables.partition_versions(spark, lake.gold("fact_shipments"))
     result = load.config_driven_load(spark, lake, dt.date(2026, 3, 18))
     assert [tables.current_version(spark, d) for d in dimensions] == versions
     assert result.gate_passed is False
     shipments_row = [r for r in result.log_rows if r["table_name"] == "shipments"][0]
     assert shipments_row["status"] == "DQFailed"
-    assert tables.partition_versions(spark, lake.gold("fact_shipments"), load.SILVER_PARTITION) == before
+    assert tables.partition_versions(spark, lake.gold("fact_shipments")) == before
 
 
 def test_gold_catches_up_after_a_failed_gate_and_new_lane_distances(spark, clean):
@@ -158,3 +158,41 @@ def test_daily_loads_add_up_to_a_full_load(spark, clean):
     once = load.silver_shipments(spark, full)
     assert once.count() > 0
     assert_same_rows(load.silver_shipments(spark, daily), once.columns, [tuple(r) for r in once.collect()])
+
+
+def test_bronze_keeps_one_layout_across_full_and_daily_loads(spark, lake):
+    day = dt.date(2026, 3, 16)
+    landed = landing.landing_scan_full(spark, lake.landing("landing/shipments"))
+    whole, one_day = landed.count(), landed.where(F.col("landing_date") == F.lit(day)).count()
+    for full, expected in ((True, whole), (False, whole + one_day), (True, whole)):
+        load.load_shipments(spark, lake, day, full)
+        for read in (tables.read_table, tables.read_appended):
+            assert read(spark, lake.bronze("shipments"), schemas.BRONZE_SHIPMENTS).count() == expected
+
+
+@pytest.mark.parametrize("kind", ["csv", "json", "parquet"])
+def test_a_control_row_brings_a_new_source_to_bronze(spark, tmp_path, kind):
+    lake = load.Lake(str(tmp_path))
+    day, other = dt.date(2026, 3, 16), dt.date(2026, 3, 17)
+    for d, rows in ((day, [("a", "1"), ("b", None)]), (other, [("c", "3")])):
+        df = spark.createDataFrame(rows, "name string, amount string").coalesce(1)
+        df.write.options(**(landing.CSV_OPTIONS if kind == "csv" else {})).format(kind).save(lake.landing(f"landing/tolls/{d:%Y/%m/%d}"))
+    for load_type, full, expected in (("incremental", False, {"a", "b"}), ("incremental", False, {"a", "b"}), ("full", False, {"a", "b", "c"})):
+        control = spark.createDataFrame([("tolls", "landing/tolls", kind, load_type, None, None, True, 50, "tolls")], schemas.CONTROL)
+        tables.replace_table(control, lake.control)
+        result = load.config_driven_load(spark, lake, day, full, "tolls")
+        assert [(r["status"], r["rows_loaded"]) for r in result.log_rows] == [("Succeeded", len(expected))]
+        assert sorted(r.name for r in load.raw_source(spark, lake, "tolls").collect()) == sorted(expected)
+
+
+def test_catching_up_twice_from_one_mark_changes_nothing(spark, clean):
+    lake = load.Lake(tempfile.mkdtemp(prefix="haulstar-missed-"))
+    write_landing(spark, clean, lake)
+    load.dimension_refresh(spark, lake)
+    control = load.control_rows(spark, lake).collect()
+    seen = []
+    for _ in range(2):
+        tables.replace_table(spark.createDataFrame(control, schemas.CONTROL), lake.control)
+        load.catch_up_shipments(spark, lake, dt.date(2026, 3, 16))
+        seen.append((sorted(load.silver_shipments(spark, lake).collect()), load.quarantine_table(spark, lake).count()))
+    assert seen[0] == seen[1] and seen[0][0]

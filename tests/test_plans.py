@@ -43,18 +43,11 @@ def test_month_filter_reaches_the_stored_fact_scan(spark, small, tmp_path):
     assert "customer_revenue_eur" in text and "service_type" not in text.split("ReadSchema")[1].split("\n")[0]
 
 
-def test_one_row_per_shipment_aggregates_map_side_on_split_input(spark, small):
-    from haulstar.operators.conform import conform_shipments
-    from haulstar.operators.refine import dedupe_by_key
-    from haulstar.plans.freight import LANDED_SCHEMAS
-
-    raw = spark.read.schema(LANDED_SCHEMAS["landing_shipments"]).parquet(f"{small}/landing_shipments.parquet")
-    many = raw.repartition(16)
-    text = plan(dedupe_by_key(conform_shipments(many)))
+def test_one_row_per_shipment_aggregates_before_the_first_shuffle(spark, small):
+    text = plan(catalog.shipments_by_key(spark, small))
     partial = text.index("partial_min_by")
-    exchange = text.index("Exchange hashpartitioning(shipment_id")
-    # The partial aggregate sits below (after, in the printed tree) the shuffle on shipment_id.
-    assert exchange < partial
+    # The partial aggregate sits below (after, in the printed tree) the only shuffle.
+    assert text.count("Exchange") == 1 and text.index("Exchange hashpartitioning(shipment_id") < partial
 
 
 def test_results_do_not_depend_on_partition_count(spark, small):
@@ -70,3 +63,18 @@ def test_results_do_not_depend_on_partition_count(spark, small):
             assert_same_rows(df, df.columns, [tuple(r) for r in rows], rel=0.0)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_daily_gate_reads_a_range_of_the_stored_rows(spark, small, tmp_path):
+    import datetime as dt
+
+    from haulstar import schemas
+    from haulstar.operators import quality
+    from haulstar.plans.freight import Freight
+    from haulstar.sources import tables
+
+    f = Freight(spark, small)
+    tables.replace_table(f.accepted, str(tmp_path / "silver"))
+    stored = tables.read_table(spark, str(tmp_path / "silver"), schemas.SHIPMENTS)
+    text = plan(quality.quality_gate(stored, f.quarantine, f.carriers, dt.date(2026, 3, 16)))
+    assert "GreaterThanOrEqual(pickup_ts" in text and "LessThan(pickup_ts" in text

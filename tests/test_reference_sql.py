@@ -71,6 +71,11 @@ CASES = [
     ("pings", reference_sql.PARSE_PINGS_SQL),
     ("alert_burst_windows", reference_sql.ALERT_BURST_WINDOWS_SQL),
     ("alert_burst_trailing", reference_sql.ALERT_BURST_TRAILING_SQL),
+    ("exceptions_by_month", reference_sql.EXCEPTIONS_BY_MONTH_SQL),
+    ("time_calc_by_carrier", reference_sql.TIME_CALC_BY_CARRIER_SQL),
+    ("fuel_recovery", reference_sql.FUEL_RECOVERY_SQL),
+    ("load_reconciliation", reference_sql.LOAD_RECONCILIATION_SQL),
+    ("cold_chain_claims", reference_sql.COLD_CHAIN_CLAIMS_SQL),
 ]
 
 
@@ -80,7 +85,8 @@ def test_matches_reference_sql(spark, medium, query, sql):
     assert_same_rows(getattr(catalog, query)(spark, medium), cols, rows)
 
 
-ODD_CASES = CASES[:6] + [c for c in CASES if c[0] in ("kpi_otd_sla", "top_lanes", "latest_position")]
+ODD_CASES = CASES[:6] + [c for c in CASES if c[0] in (
+    "kpi_otd_sla", "top_lanes", "latest_position", "time_calc_by_carrier", "load_reconciliation", "cold_chain_claims")]
 
 
 @pytest.mark.parametrize("query,sql", ODD_CASES, ids=[c[0] for c in ODD_CASES])

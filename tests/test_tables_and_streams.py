@@ -177,12 +177,12 @@ def test_partitioned_merge_rewrites_only_touched_months(spark):
     march, april, may = dt.datetime(2026, 3, 5, 8), dt.datetime(2026, 4, 5, 8), dt.datetime(2026, 5, 5, 8)
     base = shipments(spark, [shipment(shipment_id="A", pickup_ts=march), shipment(shipment_id="B", pickup_ts=april),
                              shipment(shipment_id="C", pickup_ts=may), shipment(shipment_id="N", pickup_ts=None)])
-    tables.replace_partitioned(spark, base, table, schemas.SHIPMENTS, load.SILVER_PARTITION, load.pickup_month())
-    before = tables.partition_versions(spark, table, load.SILVER_PARTITION)
+    tables.write_partitions(spark, base, table, load.pickup_month())
+    before = tables.partition_versions(spark, table)
     # B moves from April to March; D is new in March.
     batch = shipments(spark, [shipment(shipment_id="B", pickup_ts=march), shipment(shipment_id="D", pickup_ts=march)])
     touched = load.merge_silver(spark, lake, batch)
-    after = tables.partition_versions(spark, table, load.SILVER_PARTITION)
+    after = tables.partition_versions(spark, table)
     assert touched == ["2026-03", "2026-04"]
     assert after["2026-05"] == before["2026-05"] and after[tables.NULL_PARTITION] == before[tables.NULL_PARTITION]
     got = {r["shipment_id"]: r["pickup_ts"] for r in load.silver_shipments(spark, lake).collect()}
@@ -190,5 +190,5 @@ def test_partitioned_merge_rewrites_only_touched_months(spark):
     again = load.merge_silver(spark, lake, batch)
     assert again == ["2026-03"]
     assert sorted(load.silver_shipments(spark, lake).collect()) == sorted(
-        tables.read_partition_versions(spark, table, schemas.SHIPMENTS, load.SILVER_PARTITION).collect())
+        tables.read_partition_versions(spark, table, schemas.SHIPMENTS).collect())
     assert load.silver_shipments(spark, lake).count() == 5
