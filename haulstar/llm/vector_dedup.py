@@ -4,11 +4,11 @@ Each pass hashes a vector to the signs of its products with random directions an
 by the concatenated signs. Vectors at a small angle share long prefixes, so they sort close together;
 each is compared with a bounded number of neighbours. Verified pairs of all passes are united into
 components. Inside a component every pair is then counted, in tiles, so that groups larger than the
-window keep all their links.
+window keep all their links. Exact copies take part once, with their number as weight.
 
 Vectors are compared only within one label. Null labels, and vectors that are null, zero or hold null
-or non-finite components, link with nothing. Vectors of different lengths never link. Copies are
-ordinary vectors. An empty table gives an empty result.
+or non-finite components, link with nothing. Vectors of different lengths never link. Copies link
+with each other and share their other links. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -58,16 +58,35 @@ def keyed_passes(passes: int):
     return scan
 
 
+def least_joined(count: int, pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Least row that each of ``count`` rows reaches over the pairs; no row occurs twice on one side of
+    an entry of ``pairs``."""
+    least = np.arange(count)
+    while True:
+        before = least.copy()
+        for left, right in pairs:
+            least[left] = np.minimum(least[left], least[right])
+            least[right] = np.minimum(least[left], least[right])
+        least = least[least]
+        if (least == before).all():
+            return least
+
+
 def neighbour_links(threshold: float, window: int):
-    """Compare each vector with the next ``window`` in sorted order, a batch at a time."""
+    """Compare each vector with the next ``window`` in sorted order, a batch at a time. Vectors that the
+    verified pairs of a batch join are each tied to one of them, so dense groups send few rows on."""
 
     def compare(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
         for _, group in rows.groupby(["number", "label", "dims"], sort=False):
-            units, ids = unit_rows(group["vector"]), group["id"].to_numpy()
+            units, ids, pairs = unit_rows(group["vector"]), group["id"].to_numpy(), []
             for step in range(1, min(window, len(ids) - 1) + 1):
-                near = np.einsum("ij,ij->i", units[:-step], units[step:]) >= threshold
-                if near.any():
-                    yield pd.DataFrame({"u": ids[:-step][near], "v": ids[step:][near]})
+                near = np.flatnonzero(np.einsum("ij,ij->i", units[:-step], units[step:]) >= threshold)
+                if len(near):
+                    pairs.append((near, near + step))
+            if pairs:
+                least = least_joined(len(ids), pairs)
+                tied = least < np.arange(len(ids))
+                yield pd.DataFrame({"u": ids[least[tied]], "v": ids[tied]})
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tail = None
@@ -80,19 +99,19 @@ def neighbour_links(threshold: float, window: int):
 
 
 def tile_counts(threshold: float):
-    """Links of each vector to the other tile of its group, or within its own tile."""
+    """Links of each vector to the other tile of its group, or within its own tile, copies included."""
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
         for _, group in rows.groupby("root", sort=False):
-            units, tile = unit_rows(group["vector"]), group["tile"].to_numpy()
+            units, tile, copies = unit_rows(group["vector"]), group["tile"].to_numpy(), group["copies"].to_numpy()
             left, right = tile == tile.min(), tile == tile.max()
             near = units[left] @ units[right].T >= threshold
             if tile.min() == tile.max():
-                found.append(pd.DataFrame({"id": group["id"], "n": near.sum(axis=1) - near.diagonal()}))
+                found.append(pd.DataFrame({"id": group["id"], "n": near @ copies - near.diagonal()}))
             else:
-                found += [pd.DataFrame({"id": group["id"][left], "n": near.sum(axis=1)}),
-                          pd.DataFrame({"id": group["id"][right], "n": near.sum(axis=0)})]
+                found += [pd.DataFrame({"id": group["id"][left], "n": near @ copies[right]}),
+                          pd.DataFrame({"id": group["id"][right], "n": copies[left] @ near})]
         return pd.concat(found)
 
     return count
@@ -108,13 +127,15 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     def as_bytes(column: pd.Series) -> pd.Series:
         return column.map(lambda v: np.asarray(v, np.float64).tobytes() if usable(v) else None)
 
-    rows = checkpointed(vectors.where(value.isNotNull() & F.col(label_col).isNotNull()).select(
+    every = checkpointed(vectors.select(
         F.col(id_col).alias("id"), F.col(label_col).cast("string").alias("label"), F.size(value).alias("dims"),
-        as_bytes(value).alias("vector")).where("vector is not null"))
+        as_bytes(value).alias("vector")))
+    rows = checkpointed(every.where("label is not null and vector is not null").groupBy("label", "dims", "vector")
+                        .agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     most = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = max(1, min(most, rows.count() * passes // (64 * window)))  # few windows end at a partition's edge
     ordered = ["number", "label", "dims", "key", "id"]
-    keyed = rows.mapInPandas(keyed_passes(passes), "id long, label string, dims int, vector binary, number int, key long")
+    keyed = rows.drop("copies").mapInPandas(keyed_passes(passes), "id long, label string, dims int, vector binary, number int, key long")
     links = (keyed.repartitionByRange(parts, *ordered).sortWithinPartitions(*ordered)
              .mapInPandas(neighbour_links(threshold, window), "u long, v long"))
     roots = checkpointed(connected_components(links))
@@ -129,9 +150,16 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     # small groups share a call; a large one gets a call per pair of tiles
     place = F.array(F.when(tiles == 1, F.pmod(F.xxhash64("root"), F.lit(most))).otherwise(F.col("root")),
                     *(F.when(tiles == 1, -1).otherwise(f("tile", "other")).cast("long") for f in (F.least, F.greatest)))
-    counts = (members.select(place.alias("place"), "root", "id", "tile", "vector").groupBy("place")
+    counts = (members.select(place.alias("place"), "root", "id", "tile", "copies", "vector").groupBy("place")
               .applyInPandas(tile_counts(threshold), "id long, n long").groupBy("id").agg(F.sum("n").alias("n_links")))
     found = roots.join(counts, roots["node"] == counts["id"]).select("id", "n_links", F.col("root").alias("component_id"))
-    return (vectors.select(F.col(id_col).alias("id")).join(found, "id", "left")
-            .select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                    F.coalesce("component_id", "id").alias("component_id")))
+
+    # copies take the result of the vector that stood for them; a salt splits a large group of copies
+    content = F.sha2("vector", 256).alias("content")
+    copied = (rows.where("copies > 1").join(found, "id", "left")
+              .select("label", content, F.coalesce("n_links", F.col("copies") - 1).alias("n_copied"),
+                      F.coalesce("component_id", "id").alias("copy_of"), F.explode(F.sequence(F.lit(0), F.lit(15))).alias("salt")))
+    return (every.select("id", "label", content, spread(F.col("id"), 16).alias("salt"))
+            .join(copied, ["label", "content", "salt"], "left").join(found, "id", "left")
+            .select(F.col("id").alias(id_col), F.coalesce("n_copied", "n_links", F.lit(0)).cast("long").alias("n_links"),
+                    F.coalesce("copy_of", "component_id", "id").alias("component_id")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from haulstar.llm.vector_dedup import link_vectors
+from haulstar.llm.vector_dedup import least_joined, link_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -31,5 +31,16 @@ def test_links_equal_all_pairs(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in got} == want
 
 
+def test_least_joined_reaches_over_any_chain():
+    rng = np.random.default_rng(3)
+    for _ in range(200):
+        pairs = [(left, left + step) for step in (1, 2, 5) if len(left := np.flatnonzero(rng.random(30 - step) < 0.25))]
+        least = list(range(30))
+        for _ in range(30):
+            for a, b in [(a, b) for left, right in pairs for a, b in zip(left, right)]:
+                least[a] = least[b] = min(least[a], least[b])
+        assert least_joined(30, pairs).tolist() == least
+
+
 def test_empty_table(spark):
     assert link_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
