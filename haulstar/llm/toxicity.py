@@ -126,8 +126,14 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     names = [r.f for r in best.select("f").collect()]
     index = {f: i for i, f in enumerate(names)}
 
-    pick = F.udf(lambda bag: [x for s in bag if (x := [index[f] for f in s if f in index])], "array<array<int>>")
-    rows = bags.select("y", F.size("bag").alias("n"), pick("bag").alias("kept")).collect()
+    def pick(bag: list[list[str]]) -> tuple[int, bytes, bytes]:
+        """Number of sentences; kept features in a row; how many each sentence with any has."""
+        kept = [x for s in bag if (x := [index[f] for f in s if f in index])]
+        return len(bag), np.array([f for s in kept for f in s], "<i4").tobytes(), np.array([len(s) for s in kept], "<i4").tobytes()
+
+    # packed numbers, as nested lists of them would fill the driver's memory
+    picked = F.udf(pick, "n int, kept binary, sizes binary")
+    rows = bags.select("y", picked("bag").alias("p")).select("y", "p.*").collect()
     bags.unpersist()
     share = {y: totals[y] / counts[y] for y in counts}
     weights, bias = _fit_noisy_or(rows, len(names), share)
@@ -138,15 +144,16 @@ def _fit_noisy_or(rows: list, n_features: int, share: dict[int, float], steps: i
                   rate: float = 0.1, decay: float = 1e-3) -> tuple[np.ndarray, float]:
     """Adam on the likelihood of document labels. Sentences without a kept feature differ only in
     number, so each document carries them as one count."""
-    rows = sorted(rows, key=lambda r: (r.y, r.n, r.kept))
+    rows = sorted(rows, key=lambda r: (r.y, r.n, r.kept, r.sizes))
     y = np.array([r.y for r in rows], dtype=np.float64)
     weight = np.array([share[r.y] for r in rows])
     weight /= weight.sum()
-    plain = np.array([r.n - len(r.kept) for r in rows], dtype=np.float64)
-    doc_of = np.repeat(np.arange(len(rows)), [len(r.kept) for r in rows])
-    sizes = [len(s) for r in rows for s in r.kept]
+    with_kept = np.array([len(r.sizes) // 4 for r in rows])
+    plain = np.array([r.n for r in rows], dtype=np.float64) - with_kept
+    doc_of = np.repeat(np.arange(len(rows)), with_kept)
+    sizes = np.frombuffer(b"".join(r.sizes for r in rows), "<i4")
     sentence_of = np.repeat(np.arange(len(sizes)), sizes)
-    feature_of = np.array([f for r in rows for s in r.kept for f in s], dtype=np.int64)
+    feature_of = np.frombuffer(b"".join(r.kept for r in rows), "<i4").astype(np.int64)
     theta = np.zeros(n_features + 1)
     theta[-1] = -6.0
     m, v = np.zeros_like(theta), np.zeros_like(theta)
