@@ -13,10 +13,11 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Callable, Iterator
+from itertools import islice
 from pathlib import Path
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,7 +37,8 @@ def units(text: str) -> list[str]:
 
 
 class UnitTable(dict):
-    """What one worker knows about distinct units; emptied when it outgrows its bound."""
+    """What one worker knows about distinct units. Beyond its bound only the units met first stay, as
+    common words turn up early."""
 
     LIMIT = 500_000
 
@@ -46,7 +48,9 @@ class UnitTable(dict):
 
     def learn(self, texts: list[list[str]]) -> None:
         if len(self) > self.LIMIT:
+            early = dict(islice(self.items(), self.LIMIT // 2))
             self.clear()
+            self.update(early)
         new = [unit for unit in set().union(*texts) if unit not in self]
         self.update(zip(new, self.encode_units(new)))
 
@@ -96,4 +100,4 @@ def token_count(text: Column, tokenizer_file: str | None = None) -> Column:
 
 
 def id_bytes(ids: list[int]) -> bytes:
-    return np.array(ids, dtype="<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
