@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from math import fsum
 
 import numpy as np
 import pandas as pd
@@ -43,29 +44,32 @@ class SentenceModel:
     bias: float = -30.0
 
 
-class _ChunkWeights(dict):
-    """Weight of each blank-separated chunk, worked out when first met."""
+class _ChunkFeatures(dict):
+    """Weighted features of each blank-separated chunk, worked out when first met."""
 
     LIMIT = 200_000
 
     def __init__(self, weights: dict[str, float]):
         super().__init__()
-        self.of = weights
+        self.weights = weights
 
-    def __missing__(self, chunk: str) -> float:
-        total = sum(self.of.get(f, 0.0) for w in WORD.findall(chunk) for f in word_features(w))
+    def __missing__(self, chunk: str) -> tuple[str, ...]:
+        found = tuple(f for w in WORD.findall(chunk) for f in word_features(w) if f in self.weights)
         if len(self) >= self.LIMIT:
             self.clear()
-        self[chunk] = total
-        return total
+        self[chunk] = found
+        return found
 
+    def total(self, sentence: str) -> float:
+        """Sum over the distinct features, as the model was fitted; ``fsum`` as sets have no fixed order."""
+        return fsum(map(self.weights.__getitem__, set().union(*map(self.__getitem__, set(sentence.lower().split())))))
 
-def score_text(text: str | None, weight: _ChunkWeights, bias: float) -> tuple[float, list[dict]]:
+
+def score_text(text: str | None, features: _ChunkFeatures, bias: float) -> tuple[float, list[dict]]:
     """Noisy-or over the sentences, and the places of those that are more likely toxic than not."""
     if not text:
         return 0.0, []
-    low = text.lower()
-    totals = [sum(map(weight.__getitem__, s.split())) for s in SENTENCE.findall(low)]
+    totals = [features.total(s) for s in SENTENCE.findall(text)]
     z = np.array(totals, dtype=np.float64) + bias
     score = float(-np.expm1(-np.logaddexp(0.0, z).sum()))
     if not len(z) or z.max() < 0:
@@ -80,9 +84,9 @@ def verdict(model: SentenceModel, text: Column) -> Column:
 
     @F.pandas_udf(VERDICT)
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        weight = _ChunkWeights(model.weights)
+        features = _ChunkFeatures(model.weights)
         for texts in batches:
-            found = [score_text(t, weight, model.bias) for t in texts]
+            found = [score_text(t, features, model.bias) for t in texts]
             yield pd.DataFrame({"score": [s for s, _ in found], "predicted": [int(s >= 0.5) for s, _ in found],
                                 "offending": [o for _, o in found]})
 

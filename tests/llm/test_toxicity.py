@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from haulstar.llm.toxicity import fit, verdict
+from haulstar.llm.toxicity import SentenceModel, fit, verdict
 
 
 def made_up(n: int) -> list[tuple]:
@@ -37,6 +37,14 @@ def test_learns_which_sentence_offends(spark):
     assert got[9000].score == got[9001].score == 0.0 and all(0 <= v.score <= 1 for v in got.values())
 
 
+def test_repeated_words_count_once(spark):
+    model = SentenceModel({"woo": 0.01, "rus": -0.01, "grobblesnark$": 12.0}, bias=-6.0)  # made-up weights and words
+    texts = ["woord woorden", "woord woorden " * 3000, "grobblesnark rustig", "grobblesnark " + "rustig ruster " * 3000]
+    got = [r.v for r in spark.createDataFrame([(t,) for t in texts], "text string").select(verdict(model, F.col("text")).alias("v")).collect()]
+    assert [v.predicted for v in got] == [0, 0, 1, 1]
+    assert got[0].score == got[1].score and got[2].score == got[3].score
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "text")], "doc_id long, text string")
     model = fit(docs, spark.createDataFrame([], "doc_id long, toxic int"))
