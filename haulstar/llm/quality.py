@@ -3,8 +3,7 @@
 The base rules look at one text: too few words, or too many words inside repeated 8-word windows.
 The corpus rule looks at lines. A line that occurs in many documents of one host is boilerplate; a
 document that is mostly such lines has nothing of its own and is rejected. Copies of one page must
-not make each other's lines look like boilerplate, so a line's documents are counted by their
-company: documents in which the same other line comes first by hash count once.
+not make each other's lines look like boilerplate, so documents of a host with the same text count once.
 
 Null and empty texts have no words and fail the base rules. A null host is a host of its own.
 Repeated rows are judged alike and count once. An empty table gives an empty result.
@@ -27,7 +26,7 @@ BLANKS = " \t\n\v\f\r"
 WINDOW = 8
 SALTS = 16
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-            "lines array<struct<line:long, words:int, company:long>>")
+            "digest binary, lines array<struct<line:long, words:int>>")
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -59,13 +58,12 @@ def line_hashes(text: str) -> dict[int, int]:
 
 def measure(text: str | None) -> tuple:
     text = text or ""
-    words = text.encode("utf-8", "surrogatepass").split()
+    data = text.encode("utf-8", "surrogatepass")
+    words = data.split()
     lines = [x for x in text.split("\n") if x.strip(BLANKS)]
-    hashes = line_hashes(text)
-    least = sorted(hashes)[:2] + [0, 0]
     return (len(words), len(text) - sum(map(text.count, BLANKS)), sum(map(text.count, SYMBOLS)),
             len(lines) - len(set(lines)), repeated_words(words),
-            [{"line": h, "words": n, "company": least[h == least[0]]} for h, n in hashes.items()])
+            xxhash.xxh3_128_digest(data), [{"line": h, "words": n} for h, n in line_hashes(text).items()])
 
 
 def measures(text: Column) -> Column:
@@ -83,21 +81,22 @@ def apply_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 min_words: int = 20, max_repeated: int = 30, max_line_docs: int = 20, max_lost: float = 0.5) -> DataFrame:
     """``(id, measures, base_failed, boilerplate_words, kept)`` for every document.
 
-    ``max_repeated`` is a percentage of the words. A line is boilerplate on a host when documents of
-    more than ``max_line_docs`` different companies hold it; a document whose boilerplate lines hold
+    ``max_repeated`` is a percentage of the words. A line is boilerplate on a host when more
+    than ``max_line_docs`` documents with different texts hold it; a document whose boilerplate lines hold
     more than the share ``max_lost`` of its distinct lines' words is depleted.
     """
     rows = checkpointed(docs.select(F.col(id_col).alias("id"), F.struct(F.col(host_col).alias("name")).alias("host"),
                                     measures(F.col(text_col)).alias("m")).select("id", "host", "m.*"))
     lines = rows.select("id", "host", F.inline("lines"))
-    common = (lines.select("host", "line", "company").distinct().groupBy("host", "line").count()
+    common = (rows.select("host", "digest", "lines").dropDuplicates(["host", "digest"]).select("host", F.inline("lines"))
+              .groupBy("host", "line").count()
               .where(F.col("count") > max_line_docs)
               .select("host", "line", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
     lost = (lines.withColumn("salt", spread(F.col("id"), SALTS)).join(common, ["host", "line", "salt"])
             .select("id", "line", "words").distinct().groupBy("id").agg(F.sum("words").alias("boilerplate_words")))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     held = F.aggregate("lines", F.lit(0).cast("long"), lambda total, x: total + x["words"])
-    judged = (rows.withColumn("held", held).drop("lines", "host").join(lost, "id", "left")
+    judged = (rows.withColumn("held", held).drop("lines", "host", "digest").join(lost, "id", "left")
               .withColumn("boilerplate_words", F.coalesce("boilerplate_words", F.lit(0)))
               .withColumn("base_failed", failed))
     return judged.select(F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

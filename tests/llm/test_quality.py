@@ -42,5 +42,12 @@ def test_documents_of_boilerplate_go(spark):
     assert kept == {k: not 100 <= k < 200 for k, _, _ in rows}
 
 
+def test_every_document_with_a_line_counts(spark):
+    frame = "\n".join(f"menu entry {k}" for k in range(40))  # documents that share many lines are still different documents
+    rows = [(k, f"{frame}\nown{k} text{k}", "a") for k in range(21)] + [(100 + k, f"{frame}\nown{k} text{k}", "b") for k in range(20)]
+    kept = {r.doc_id: r.kept for r in apply_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert kept == {k: k >= 100 for k, _, _ in rows}
+
+
 def test_empty_table(spark):
     assert apply_rules(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
