@@ -28,6 +28,13 @@ def test_runs_shared_by_a_host_go(spark):
     assert {r.page_id: r.text for r in got} == {k: f"Only page {k} says {k * 7} and {k * 11}" for k, _, _ in rows}
 
 
+def test_rare_notice_goes_on_a_large_host(spark):
+    notice = "for a short while only these few pages showed this very notice"
+    rows = [(k, "https://c.example/", f"<div>{notice if k % 700 == 0 else ''}</div><p>Page {k} of many</p>") for k in range(2100)]
+    got = main_text(spark.createDataFrame(rows, PAGES)).collect()
+    assert {r.page_id: r.text for r in got} == {k: f"Page {k} of many" for k, _, _ in rows}
+
+
 def test_lists_apply_as_of_the_fetch(spark):
     day = lambda n: dt.datetime(2025, 1, 1) + dt.timedelta(days=n)
     entries = spark.createDataFrame(
