@@ -2,7 +2,8 @@
 
 Each pass hashes a vector to the signs of its products with random directions and orders all vectors
 by the concatenated signs. Vectors at a small angle share long prefixes, so they sort close together;
-each is compared with a bounded number of neighbours. Verified pairs of all passes are united into
+each is compared with a bounded number of neighbours. Directions start at the label's mean vector, as
+what all its vectors share tells none apart, and larger or denser labels get more passes. Verified pairs of all passes are united into
 components. Inside a component every pair is then counted, in tiles, so that groups larger than the
 window keep all their links. Exact copies take part once, with their number as weight.
 
@@ -17,13 +18,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulstar.llm.components import connected_components
 from haulstar.llm.shared import checkpointed, spread
 
 TILE = 1024
+MISSED = 0.01
 
 
 def usable(vector) -> bool:
@@ -47,15 +49,32 @@ def sign_keys(units: np.ndarray, number: int) -> np.ndarray:
     return (bits ^ np.uint64(2**63)).astype(np.uint64).view(np.int64)
 
 
-def keyed_passes(passes: int):
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for dims, rows in batch.groupby("dims"):
-                units = unit_rows(rows["vector"])
-                for n in range(passes):
-                    yield rows.assign(number=n, key=sign_keys(units, n))
+def unit_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Number and sum of the unit vectors of each label in a batch."""
+    for batch in batches:
+        for (label, dims), rows in batch.groupby(["label", "dims"]):
+            yield pd.DataFrame({"label": [label], "dims": [dims], "n": [len(rows)], "total": [unit_rows(rows["vector"]).sum(axis=0)]})
 
-    return scan
+
+def passes_needed(n: Column, centre: Column, threshold: float, window: int, least: int, most: int) -> Column:
+    """Passes after which a pair at the threshold is missed with a probability of about ``MISSED``.
+
+    Two vectors come within a window of each other when they share the first ``log2(n / window)``
+    signs; each sign is shared with a probability that follows from their angle as seen from the mean.
+    """
+    common = F.aggregate(centre, F.lit(0.0), lambda total, x: total + x * x)
+    cosine = F.greatest(F.lit(0.0), (threshold - common) / F.greatest(1 - common, F.lit(1e-9)))
+    met = F.pow(1 - F.acos(cosine) / np.pi, F.log2(F.greatest(n / window, F.lit(2.0))))
+    return F.greatest(F.lit(least), F.ceil(F.least(F.lit(float(most)), float(np.log(MISSED)) / F.log1p(-met)))).cast("int")
+
+
+def keyed_passes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for _, rows in batch.groupby("dims"):
+            away, passes = unit_rows(rows["vector"]) - np.stack(rows["centre"]), rows["passes"].to_numpy()
+            rows = rows[["id", "label", "dims", "vector"]]
+            for n in range(passes.max()):
+                yield rows[passes > n].assign(number=n, key=sign_keys(away[passes > n], n))
 
 
 def least_joined(count: int, pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
@@ -118,9 +137,12 @@ def tile_counts(threshold: float):
 
 
 def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label",
-                 threshold: float = 0.98, passes: int = 12, window: int = 32) -> DataFrame:
+                 threshold: float = 0.98, passes: int = 12, window: int = 32, most_passes: int = 96) -> DataFrame:
     """``(id, n_links, component_id)`` for every vector: how many others it links with, and the least
-    id it reaches over links, its own included."""
+    id it reaches over links, its own included.
+
+    A label gets at least ``passes`` and at most ``most_passes`` passes, by its size and density.
+    """
     value = F.col(vector_col)
 
     @F.pandas_udf("binary")
@@ -133,9 +155,18 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     rows = checkpointed(every.where("label is not null and vector is not null").groupBy("label", "dims", "vector")
                         .agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     most = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = max(1, min(most, rows.count() * passes // (64 * window)))  # few windows end at a partition's edge
+    sums = rows.select("label", "dims", "vector").mapInPandas(unit_sums, "label string, dims int, n long, total array<double>")
+    centres = checkpointed(
+        sums.select("label", "dims", "n", F.posexplode("total").alias("at", "x")).groupBy("label", "dims", "at")
+        .agg(F.sum("n").alias("n"), (F.sum("x") / F.sum("n")).alias("x")).groupBy("label", "dims")
+        .agg(F.max("n").alias("n"), F.array_sort(F.collect_list(F.struct("at", "x")))["x"].alias("centre"))
+        .withColumn("passes", passes_needed(F.col("n"), F.col("centre"), threshold, window, passes, most_passes)))
+    keys = centres.agg(F.sum(F.col("n") * F.col("passes"))).first()[0] or 0
+    parts = max(1, min(most, keys // (64 * window)))  # few windows end at a partition's edge
     ordered = ["number", "label", "dims", "key", "id"]
-    keyed = rows.drop("copies").mapInPandas(keyed_passes(passes), "id long, label string, dims int, vector binary, number int, key long")
+    centred = (rows.drop("copies").withColumn("salt", spread(F.col("id"), 16))
+               .join(centres.drop("n").withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(15)))), ["label", "dims", "salt"]))
+    keyed = centred.mapInPandas(keyed_passes, "id long, label string, dims int, vector binary, number int, key long")
     links = (keyed.repartitionByRange(parts, *ordered).sortWithinPartitions(*ordered)
              .mapInPandas(neighbour_links(threshold, window), "u long, v long"))
     roots = checkpointed(connected_components(links))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 
 from haulstar.llm.vector_dedup import least_joined, link_vectors
 
@@ -31,6 +32,22 @@ def test_links_equal_all_pairs(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in got} == want
 
 
+def test_pairs_are_found_in_a_large_label_with_a_common_direction(spark):
+    rng = np.random.default_rng(5)
+    n, dims = 20_000, 32
+    own = rng.standard_normal((n, dims)) / dims**0.5
+    own[1::2] = 0.93 * own[::2] + (1 - 0.93**2) ** 0.5 * own[1::2]  # every other vector resembles the one before it
+    vectors = own * 0.1**0.5
+    vectors[:, 0] += 0.9**0.5
+    rows = spark.createDataFrame(pd.DataFrame({"vec_id": range(n), "embedding": vectors.tolist(), "label": 1}), SCHEMA)
+    links = {r.vec_id: r.n_links for r in link_vectors(rows).collect()}
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    asked = np.arange(0, n, 20)
+    want = (units[asked] @ units.T >= 0.98).sum(axis=1) - 1
+    found = sum(links[k] for k in asked.tolist())
+    assert 0.98 * want.sum() <= found <= want.sum()
+
+
 def test_least_joined_reaches_over_any_chain():
     rng = np.random.default_rng(3)
     for _ in range(200):
