@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulstar.llm import mixing, packing, page_text, quality, simhash, suffix_dedup, tokens, toxicity, vector_dedup
+from haulstar.llm import mixing, packing, page_text, periodic_runs, quality, simhash, suffix_dedup, tokens, toxicity, vector_dedup
 from haulstar.llm.shared import table
 
 
@@ -67,3 +67,14 @@ def linked_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Main text of every page, without menus, adverts and other boilerplate."""
     return page_text.main_text(table(spark, sf_dir, "pages"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of every document, its longest run, and digests of all runs and of the collapsed text."""
+    longest = F.array_min(F.transform("runs", lambda r: F.struct(-r["length"], r["start"], r["period"])))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = periodic_runs.collapse_runs(docs).withColumn("top", longest)
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("top.start").alias("start"),
+                        (-F.col("top.col1")).alias("length"), F.col("top.period").alias("period"),
+                        F.expr("-1000 * top.col1 div top.period").alias("exponent_milli"),
+                        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
