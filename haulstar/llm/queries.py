@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulstar.llm import mixing, packing, page_text, periodic_runs, quality, simhash, suffix_dedup, tokens, toxicity, vector_dedup
+from haulstar.llm import mixing, packing, page_text, periodic_runs, quality, ranked_search, simhash, suffix_dedup, tokens, toxicity, vector_dedup
 from haulstar.llm.shared import table
 
 
@@ -78,3 +78,8 @@ def run_digests(docs: DataFrame) -> DataFrame:
                         (-F.col("top.col1")).alias("length"), F.col("top.period").alias("period"),
                         F.expr("-1000 * top.col1 div top.period").alias("exponent_milli"),
                         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def benchmark_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fifty documents that come closest to each benchmark item by their words."""
+    return ranked_search.search(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"), k=50)
