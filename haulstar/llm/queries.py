@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulstar.llm import mixing, packing, page_text, periodic_runs, quality, ranked_search, simhash, suffix_dedup, tokens, toxicity, vector_dedup
+from haulstar.llm import (mixing, packing, page_text, periodic_runs, quality, ranked_search, sentence_pieces, simhash, suffix_dedup, tokens,
+                          toxicity, vector_dedup)
 from haulstar.llm.shared import table
 
 
@@ -83,3 +84,10 @@ def run_digests(docs: DataFrame) -> DataFrame:
 def benchmark_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fifty documents that come closest to each benchmark item by their words."""
     return ranked_search.search(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"), k=50)
+
+
+def piece_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document as SentencePiece ids and decoded again: number of ids, and digests of the ids and the text."""
+    encoded = sentence_pieces.encode(table(spark, sf_dir, "documents"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+                          F.sha2(sentence_pieces.decode(F.col("ids")), 256).alias("decoded_sha256"))
