@@ -12,9 +12,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Digits kept of amounts and of rates. An amount times one plus a rate fits 38 digits, so products
-# are exact and a sum that is rounded to cents is rounded once.
-MONEY_TYPE = T.DecimalType(20, 8)
+# Digits kept of amounts (up to a hundred trillion) and of rates. Products keep at least 16 places, so a sum
+# that is rounded to cents is rounded once. Larger amounts have no exact value and count as null: one
+# absurd row must not stop a query.
+MONEY_TYPE = T.DecimalType(22, 8)
 RATE_TYPE = T.DecimalType(16, 10)
 
 
@@ -24,12 +25,12 @@ def _col(c: Column | str) -> Column:
 
 def money(c: Column | str) -> Column:
     """The exact decimal value of a money double."""
-    return _col(c).cast(MONEY_TYPE)
+    return _col(c).try_cast(MONEY_TYPE)
 
 
 def rate(c: Column | str) -> Column:
     """The exact decimal value of a rate or share double."""
-    return _col(c).cast(RATE_TYPE)
+    return _col(c).try_cast(RATE_TYPE)
 
 
 def round_half_up(c: Column, places: int) -> Column:
@@ -50,4 +51,4 @@ def exact_ratio(numerator: Column, denominator: Column) -> Column:
 
 def exact_sum(c: Column | str, scale: int = 6, precision: int = 24) -> Column:
     """Order-independent sum of a money column taken at ``scale`` decimals."""
-    return F.sum(_col(c).cast(T.DecimalType(precision, scale)))
+    return F.sum(_col(c).try_cast(T.DecimalType(precision, scale)))

@@ -29,9 +29,9 @@ def _scorecard(rows: DataFrame, month: Column, carriers: DataFrame, as_of: datet
         F.count("on_time_flag").alias("_flagged"),
     )
     joined = per_carrier.join(carrier_names(carriers), "carrier_id", "inner")
-    cost = F.col("_cost").cast(MONEY)
-    rev = F.col("_rev").cast(MONEY)
-    margin = F.col("_margin").cast(MONEY)
+    cost = F.col("_cost").try_cast(MONEY)
+    rev = F.col("_rev").try_cast(MONEY)
+    margin = F.col("_margin").try_cast(MONEY)
     count = T.DecimalType(20, 0)
     return joined.select(
         "year_month",
@@ -42,9 +42,9 @@ def _scorecard(rows: DataFrame, month: Column, carriers: DataFrame, as_of: datet
         cost.alias("total_cost_eur"),
         rev.alias("total_revenue_eur"),
         margin.alias("margin_eur"),
-        round_half_up(exact_ratio(margin, rev), 3).cast(PCT).alias("margin_pct"),
-        round_half_up(exact_ratio(cost, F.col("total_km").cast(count)), 3).cast(PER_KM).alias("cost_per_km_eur"),
-        round_half_up(exact_ratio(F.col("_on_time").cast(count), F.col("_flagged").cast(count)), 3).cast(PCT).alias("otd_pct"),
+        round_half_up(exact_ratio(margin, rev), 3).try_cast(PCT).alias("margin_pct"),
+        round_half_up(exact_ratio(cost, F.col("total_km").cast(count)), 3).try_cast(PER_KM).alias("cost_per_km_eur"),
+        round_half_up(exact_ratio(F.col("_on_time").cast(count), F.col("_flagged").cast(count)), 3).try_cast(PCT).alias("otd_pct"),
         instant(as_of).alias("snapshot_utc"),
     )
 
@@ -52,7 +52,7 @@ def _scorecard(rows: DataFrame, month: Column, carriers: DataFrame, as_of: datet
 def carrier_scorecard(enriched_fact: DataFrame, carriers: DataFrame, year_month: str, as_of: datetime) -> DataFrame:
     """One pickup month per carrier: volume, distance, exact money sums, margin share, cost per km
     and on-time share (flag), ratios rounded half away from zero to 3 places, null on a zero
-    divisor. Carriers idle that month and unknown carriers get no row.
+    divisor and where a column cannot hold the value. Carriers idle that month and unknown carriers get no row.
 
     The month filter is a half-open timestamp range, so it reaches the scan as a pushed filter.
     The fact is aggregated per carrier first (partial aggregation absorbs a hot carrier) and only
@@ -93,6 +93,41 @@ def lane_profitability(enriched_fact: DataFrame) -> DataFrame:
     )
 
 
+def worst_lanes_by_carrier(fact: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` lanes with the lowest margin share of each carrier, ties by lane id, nulls last.
+
+    Only one row per carrier and lane is ranked, and each task keeps its ``k`` first before the shuffle.
+    """
+    lanes = fact.where(F.col("carrier_id").isNotNull()).groupBy("carrier_id", "lane_id").agg(
+        F.count(F.lit(1)).alias("shipments"), exact_sum("margin_eur", 2, 18).alias("_margin"),
+        exact_sum("customer_revenue_eur", 4, 18).alias("_rev"))
+    share = round_half_up(exact_ratio(F.col("_margin").try_cast(T.DecimalType(18, 2)), F.col("_rev").try_cast(T.DecimalType(18, 4))), 4)
+    order = Window.partitionBy("carrier_id").orderBy(F.asc_nulls_last("margin_pct"), "lane_id")
+    ranked = lanes.withColumn("margin_pct", share.cast(T.DoubleType())).withColumn("position", F.row_number().over(order))
+    return ranked.where(F.col("position") <= k).select(
+        "carrier_id", "position", "lane_id", "shipments", F.col("_margin").cast(T.DoubleType()).alias("margin_eur"), "margin_pct")
+
+
+# Quantile sketch size: ranks are off by less than half a percent of the rows.
+SKETCH_SIZE = 1000
+
+
+def transit_summaries(fact: DataFrame) -> DataFrame:
+    """One mergeable summary of transit times per lane and pickup month, small whatever the volume."""
+    timed = fact.where(F.col("transit_hours").isNotNull())
+    return timed.groupBy("lane_id", F.date_format("pickup_ts", "yyyy-MM").alias("period")).agg(
+        F.count(F.lit(1)).alias("legs"), F.kll_sketch_agg_double("transit_hours", SKETCH_SIZE).alias("times"))
+
+
+def transit_time_norms(months: DataFrame) -> DataFrame:
+    """Usual and slow transit time per lane, month and year, from the stored monthly summaries alone."""
+    years = months.groupBy("lane_id", F.substring("period", 1, 4).alias("period")).agg(
+        F.sum("legs").alias("legs"), F.kll_merge_agg_double("times", SKETCH_SIZE).alias("times"))
+    at = lambda share: F.kll_sketch_get_quantile_double("times", F.lit(share))
+    return months.select("lane_id", "period", "legs", "times").unionByName(years).select(
+        "lane_id", "period", "legs", at(0.5).alias("median_hours"), at(0.95).alias("p95_hours"))
+
+
 def lane_margin_rank(lanes: DataFrame) -> DataFrame:
     """Rank by margin share, best first, ties sharing a rank with gaps after them; nulls last.
 
@@ -180,6 +215,6 @@ def scorecard_restatement(shipments: DataFrame, carriers: DataFrame, lanes: Data
         side_value("shipments_frozen", 0), side_value("shipments_current", 0),
         side_value("margin_eur_frozen", 0), side_value("margin_eur_current", 0),
         side_value("otd_pct_frozen"), side_value("otd_pct_current"))
-    change = (F.col("margin_eur_current") - F.col("margin_eur_frozen")).cast(MONEY).alias("margin_change_eur")
+    change = (F.col("margin_eur_current") - F.col("margin_eur_frozen")).try_cast(MONEY).alias("margin_change_eur")
     return rows.select("year_month", "carrier_id", "carrier_name", "shipments_frozen", "shipments_current", "margin_eur_frozen",
                        "margin_eur_current", change, "otd_pct_frozen", "otd_pct_current")

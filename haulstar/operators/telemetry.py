@@ -25,19 +25,19 @@ EXCURSION_ABOVE_C = 8.0
 CRITICAL_ABOVE_C = 10.0
 
 
-def parse_pings(messages: DataFrame) -> DataFrame:
+def parse_pings(messages: DataFrame, *also: str) -> DataFrame:
     """Typed pings from raw hub messages by the ten-field JSON mapping.
 
     A body that is not one complete JSON object yields no row; in one that is, a field of another
     type is null. ``ts`` is an ISO-8601 instant; an offset is converted to UTC. Redelivered messages
-    stay separate rows with their own seq.
+    stay separate rows with their own seq. ``also`` names further message columns to keep.
     """
     # Readers stop after the first value. As the only element of a list, a body has nothing after it.
     trimmed = F.btrim(F.col("body"), F.lit(" \t\r\n"))
     listed = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit("]")))
     alone = listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
     ok = messages.filter(trimmed.startswith("{") & trimmed.endswith("}") & alone).select(
-        "seq", F.from_json(F.col("body"), PING_BODY, {"mode": "PERMISSIVE"}).alias("_b"))
+        "seq", *also, F.from_json(F.col("body"), PING_BODY, {"mode": "PERMISSIVE"}).alias("_b"))
     return ok.select(
         "seq",
         F.col("_b.truck_id").alias("truck_id"),
@@ -50,12 +50,14 @@ def parse_pings(messages: DataFrame) -> DataFrame:
         F.col("_b.temp_c").alias("temp_c"),
         F.col("_b.fuel_pct").alias("fuel_pct"),
         F.col("_b.event_type").alias("event_type"),
+        *also,
     )
 
 
-def extract_alerts(pings: DataFrame) -> DataFrame:
+def extract_alerts(pings: DataFrame, *also: str) -> DataFrame:
     """At most one alert per ping: a temperature excursion wins over a harsh brake or a route
-    deviation. Stateless, so it runs unchanged on a stream and emits on ingest."""
+    deviation. Stateless, so it runs unchanged on a stream and emits on ingest. ``also`` names further
+    columns to keep."""
     hot = F.col("temp_c") > F.lit(EXCURSION_ABOVE_C)
     keep = hot | F.col("event_type").isin(HARSH_BRAKE, ROUTE_DEVIATION)
     alert_type = F.when(hot, F.lit(EXCURSION)).otherwise(F.col("event_type"))
@@ -65,7 +67,7 @@ def extract_alerts(pings: DataFrame) -> DataFrame:
     severity = F.when(F.col("temp_c") > F.lit(CRITICAL_ABOVE_C), F.lit("critical")).otherwise(F.lit("warning"))
     return pings.filter(F.coalesce(keep, F.lit(False))).select(
         "seq", "truck_id", "carrier_id", "shipment_id", "ts",
-        alert_type.alias("alert_type"), detail.alias("detail"), severity.alias("severity"),
+        alert_type.alias("alert_type"), detail.alias("detail"), severity.alias("severity"), *also,
     )
 
 

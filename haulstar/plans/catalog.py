@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulstar.functions import parse_date
-from haulstar.operators import access, lateness, marts, measures, network, quality, reports, star, telemetry, timecalc
+from haulstar.operators import access, fleet, lateness, marts, measures, network, quality, reports, star, telemetry, timecalc
 from haulstar.operators.conform import dedupe_rows, high_water_filter, load_date_slice, read_mark
 from haulstar.operators.refine import load_reconciliation as reconciled
 from haulstar.plans.freight import DEFAULT_AS_OF, Freight, read_extract
-from haulstar.session import ensure_utc
+from haulstar.session import ensure_utc, work_root
 
 LOAD_DATE = date(2026, 3, 16)
 MONTH = "2026-03"
@@ -156,6 +156,18 @@ def late_delivery_risk(spark: SparkSession, folder: str, since: datetime = datet
     return lateness.late_delivery_risk(Freight(spark, folder).accepted, since)
 
 
+def worst_lanes_by_carrier(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The lanes with the lowest margin share of every carrier."""
+    return marts.worst_lanes_by_carrier(Freight(spark, folder).fact, k)
+
+
+def transit_time_norms(spark: SparkSession, folder: str) -> DataFrame:
+    """Usual and slow transit time of every lane per month and year, from a stored summary per month."""
+    table = f"{work_root(spark, 'transit_time_norms')}/transit_summaries"
+    marts.transit_summaries(Freight(spark, folder).fact).write.parquet(table)
+    return marts.transit_time_norms(spark.read.parquet(table))
+
+
 def star_slice(spark: SparkSession, folder: str, home_country: str = "DE") -> DataFrame:
     """Measures of German carriers' shipments by origin city and pickup year."""
     f = Freight(spark, folder)
@@ -468,3 +480,20 @@ def alert_burst_trailing(spark: SparkSession, folder: str) -> DataFrame:
 def cold_chain_claims(spark: SparkSession, folder: str) -> DataFrame:
     """Shipments whose cold chain broke, with the revenue at stake."""
     return telemetry.cold_chain_claims(pings(spark, folder), Freight(spark, folder).accepted)
+
+
+def delivery_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """How far from its address the truck was when a delivery was confirmed."""
+    return fleet.delivery_positions(read_extract(spark, folder, "delivery_confirmations"), pings(spark, folder))
+
+
+def shipments_under_alert(spark: SparkSession, folder: str) -> DataFrame:
+    """Shipments under way while their carrier had alerts."""
+    return fleet.shipments_under_alert(alerts(spark, folder), Freight(spark, folder).accepted)
+
+
+def alerting_trucks(spark: SparkSession, folder: str) -> DataFrame:
+    """Different trucks with alerts per carrier and hour, from a stored summary per hour."""
+    table = f"{work_root(spark, 'alerting_trucks')}/truck_summaries"
+    fleet.truck_summaries(alerts(spark, folder)).write.parquet(table)
+    return fleet.alerting_trucks(spark.read.parquet(table))

@@ -31,6 +31,7 @@ LANDED_SCHEMAS = {
     "ingestion_control": schemas.CONTROL,
     "region_grants": schemas.REGION_GRANTS,
     "ping_messages": schemas.PING_MESSAGES,
+    "delivery_confirmations": schemas.DELIVERY_CONFIRMATIONS,
 }
 
 

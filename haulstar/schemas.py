@@ -161,6 +161,13 @@ PING_MESSAGES = T.StructType([
     T.StructField("hub_partition", T.IntegerType()),
     T.StructField("body", T.StringType()),
 ])
+DELIVERY_CONFIRMATIONS = T.StructType([
+    T.StructField("confirmation_id", T.LongType()),
+    T.StructField("truck_id", T.StringType()),
+    T.StructField("confirmed_at", T.TimestampType()),
+    T.StructField("site_lat", T.DoubleType()),
+    T.StructField("site_lon", T.DoubleType()),
+])
 PING_BODY = T.StructType([
     T.StructField("truck_id", T.StringType()),
     T.StructField("carrier_id", T.StringType()),

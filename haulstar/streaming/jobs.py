@@ -11,9 +11,8 @@ without losing or repeating output:
 * ``burst_rule_stream``: alert counts per carrier and sliding window with an event-time
   watermark wide enough for the latest arrivals; every batch merges windows over the limit into
   a table, so the last reported count of a window is its final count.
-* ``burst_trailing_stream``: the exact trailing rule (more than the limit of a carrier's alerts
-  in the span ending at each alert) with per-carrier state; an alert is judged once the
-  watermark has passed it, so late alerts inside the lateness bound still count.
+
+Jobs whose results must be final and exact are in ``haulstar.streaming.fleet``.
 """
 
 from __future__ import annotations
@@ -22,9 +21,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from haulstar import schemas
 from haulstar.session import ensure_utc
@@ -102,87 +99,3 @@ def burst_rule_stream(messages: DataFrame, table: str, checkpoint: str, limit: i
 
 def read_burst_table(spark: SparkSession, table: str) -> DataFrame:
     return tables.read_table(spark, table, schemas.BURST_WINDOWS)
-
-
-TRAILING_STATE = T.StructType([
-    T.StructField("seqs", T.ArrayType(T.LongType())),
-    T.StructField("micros", T.ArrayType(T.LongType())),
-    T.StructField("judged", T.ArrayType(T.BooleanType())),
-])
-TRAILING_OUT = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("carrier_id", T.StringType()),
-    T.StructField("_us", T.LongType()),
-    T.StructField("trailing_alerts", T.LongType()),
-])
-
-
-def trailing_counter(limit: int, span: timedelta):
-    """Per-carrier state function: buffers alerts, judges those the watermark has passed, and
-    keeps only what later alerts can still see (the last ``span`` before the watermark, plus
-    alerts not judged yet)."""
-    import numpy as np
-    import pandas as pd
-
-    span_us = int(span.total_seconds() * 1_000_000)
-
-    def update(key, batches, state):
-        carrier = key[0]
-        seqs, micros, judged = ([], [], []) if not state.exists else (list(x) for x in state.get)
-        for pdf in batches:
-            seqs.extend(pdf["seq"].tolist())
-            micros.extend(pdf["_us"].tolist())
-            judged.extend([False] * len(pdf))
-        us = np.asarray(micros, dtype=np.int64)
-        order = np.argsort(us, kind="stable")
-        us, sq, done = us[order], np.asarray(seqs, dtype=np.int64)[order], np.asarray(judged, dtype=bool)[order]
-        watermark_us = int(state.getCurrentWatermarkMs()) * 1000
-        ready = ~done & (us <= watermark_us)
-        counts = np.searchsorted(us, us, side="right") - np.searchsorted(us, us - span_us, side="right")
-        emit = ready & (counts > limit)
-        out = pd.DataFrame({"seq": sq[emit], "carrier_id": carrier, "_us": us[emit],
-                            "trailing_alerts": counts[emit].astype(np.int64)})
-        done = done | ready
-        keep = ~(done & (us <= watermark_us - span_us))
-        us, sq, done = us[keep], sq[keep], done[keep]
-        if len(us):
-            state.update((sq.tolist(), us.tolist(), done.tolist()))
-            pending = us[~done]
-            if len(pending):
-                state.setTimeoutTimestamp(int(pending.max() // 1000) + 1)
-        else:
-            state.remove()
-        yield out
-
-    return update
-
-
-def burst_trailing_stream(messages: DataFrame, sink: str, checkpoint: str, limit: int = telemetry.BURST_LIMIT,
-                          span: timedelta = telemetry.BURST_SPAN, lateness: timedelta = DEFAULT_LATENESS,
-                          available_now: bool = True, interval: str = "5 seconds") -> StreamingQuery:
-    """Append each alert at which its carrier had more than ``limit`` alerts in the trailing
-    span, judged once the watermark passes the alert."""
-    alerts = (
-        telemetry.extract_alerts(telemetry.parse_pings(messages))
-        .filter(F.col("carrier_id").isNotNull() & F.col("ts").isNotNull())
-        .withWatermark("ts", f"{int(lateness.total_seconds())} seconds")
-        .select("seq", "carrier_id", "ts", F.unix_micros("ts").alias("_us"))
-    )
-    judged = alerts.groupBy("carrier_id").applyInPandasWithState(
-        trailing_counter(limit, span), TRAILING_OUT, TRAILING_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    out = judged.select("seq", "carrier_id", F.timestamp_micros("_us").alias("ts"), "trailing_alerts")
-    writer = out.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint).outputMode("append")
-    return _trigger(writer, available_now, interval).start()
-
-
-TRAILING_ALERTS = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("carrier_id", T.StringType()),
-    T.StructField("ts", T.TimestampType()),
-    T.StructField("trailing_alerts", T.LongType()),
-])
-
-
-def read_trailing_table(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.schema(TRAILING_ALERTS).parquet(sink)

@@ -11,7 +11,7 @@ import pandas as pd
 
 FREIGHT_TABLES = (
     "landing_carriers", "landing_lanes", "landing_fuel", "landing_shipments", "city_points",
-    "ingestion_control", "region_grants", "ping_messages",
+    "ingestion_control", "region_grants", "ping_messages", "delivery_confirmations",
 )
 
 

@@ -67,3 +67,15 @@ def test_scorecard_rounds_and_skips_idle_carriers(spark):
     r = out[0]
     assert (r["shipments"], r["total_km"], str(r["total_cost_eur"]), str(r["margin_pct"]), str(r["otd_pct"])) == (
         3, 240, "330.00", "0.267", "0.500")
+
+
+def test_absurd_amounts_do_not_stop_a_query(spark):
+    rows = [shipment(shipment_id="tiny", carrier_id="CAR002", customer_revenue_eur=0.01, linehaul_cost_eur=5000.0),
+            shipment(shipment_id="large", customer_revenue_eur=9_999_999_999_999.0), shipment(shipment_id="endless", linehaul_cost_eur=1e200),
+            shipment(shipment_id="usual", carrier_id="CAR003")]
+    enriched = star.fact_with_lanes(shipments(spark, rows), lanes(spark, [("LN1", "A", "B", 80, 5.0)]))
+    margins = {r["shipment_id"]: r["margin_eur"] for r in enriched.collect()}
+    assert margins == {"tiny": -5499.99, "large": 9_999_999_999_889.0, "endless": None, "usual": 40.0}
+    cards = marts.carrier_scorecard(enriched, carriers(spark, ["CAR001", "CAR002", "CAR003"]), "2026-03", dt.datetime(2026, 4, 1))
+    shares = {r["carrier_id"]: r["margin_pct"] for r in cards.collect()}
+    assert shares["CAR002"] is None and float(shares["CAR003"]) == 0.267 and len(shares) == 3

@@ -121,30 +121,6 @@ def test_streams_equal_batch_across_a_restart(spark, small):
         assert_same_rows(results[name], cols, rows)
 
 
-def test_trailing_burst_stream_matches_batch_up_to_the_watermark(spark, medium):
-    root = fresh()
-    messages = read_extract(spark, medium, "ping_messages")
-    lo, hi = messages.agg(F.min("seq"), F.max("seq")).first()
-    source = f"{root}/captures"
-    cut = lo + (hi - lo) // 2
-    messages.filter(F.col("seq") <= cut).coalesce(1).write.parquet(f"{source}/a")
-    lateness = dt.timedelta(minutes=100)
-    for part in ("b", None):
-        q = streams.burst_trailing_stream(spark.readStream.schema(schemas.PING_MESSAGES).parquet(f"{source}/*"),
-                                          f"{root}/out", f"{root}/ckpt", lateness=lateness)
-        q.awaitTermination()
-        if part:
-            messages.filter(F.col("seq") > cut).coalesce(1).write.parquet(f"{source}/{part}")
-    alerts = telemetry.extract_alerts(telemetry.parse_pings(messages))
-    # The last batch judges alerts up to the watermark left by the batches before it.
-    first_file = telemetry.extract_alerts(telemetry.parse_pings(messages.filter(F.col("seq") <= cut)))
-    judged_until = first_file.agg(F.max("ts")).first()[0] - lateness
-    batch = telemetry.alert_burst_trailing(alerts).filter(F.col("ts") <= F.lit(judged_until))
-    got = streams.read_trailing_table(spark, f"{root}/out").filter(F.col("ts") <= F.lit(judged_until))
-    assert batch.count() > 0
-    assert_same_rows(got, batch.columns, [tuple(r) for r in batch.collect()])
-
-
 def test_export_by_day_round_trip(spark, small):
     from haulstar.plans.freight import Freight
 
