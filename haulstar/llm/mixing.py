@@ -61,8 +61,9 @@ def exponent(sizes: DataFrame, max_epochs: float | None = None, entropy: float |
 
 
 def mix(docs: DataFrame, source_col: str = "source", size: Column | None = None, id_col: str = "doc_id",
-        max_epochs: float | None = 2.0, entropy: float | None = None, budget: int | None = None, seed: int = 0) -> DataFrame:
-    """The drawn documents, all their columns kept, plus a struct ``draw`` with
+        max_epochs: float | None = 2.0, entropy: float | None = None, budget: int | None = None, seed: int = 0,
+        draw_col: str = "draw") -> DataFrame:
+    """The drawn documents, all their columns kept, plus a struct ``draw_col`` (an input column of that name gives way) with
 
     ``epoch`` (from 1), ``size``, the source's ``weight`` and ``position``: sorting by position in
     [0, 1) interleaves the sources by weight.
@@ -88,7 +89,7 @@ def mix(docs: DataFrame, source_col: str = "source", size: Column | None = None,
     plan = plan.withColumn("epochs", F.when(F.abs(F.col("epochs") - F.round("epochs")) < 1e-9, F.round("epochs"))
                            .otherwise(F.col("epochs")))
 
-    rows = docs.select(F.struct("*").alias("doc"), F.struct(F.col(source_col).alias("name")).alias("source"),
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != draw_col]).alias("doc"), F.struct(F.col(source_col).alias("name")).alias("source"),
                        size.alias("size"), F.xxhash64(F.col(id_col), F.lit(seed)).alias("h"))
     blocked = rows.join(F.broadcast(plan) if sizes.count() <= 10_000 else plan, "source").withColumn(
         "block", F.pmod("h", "blocks"))
@@ -109,4 +110,4 @@ def mix(docs: DataFrame, source_col: str = "source", size: Column | None = None,
         "at + size <= room")
     position = (F.col("epoch") - 1 + F.col("at") / F.greatest("total", F.lit(1))) / F.col("epochs")
     return full.unionByName(part).select(
-        "doc.*", F.struct("epoch", "size", "weight", position.alias("position")).alias("draw"))
+        "doc.*", F.struct("epoch", "size", "weight", position.alias("position")).alias(draw_col))

@@ -44,3 +44,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def spread(key: Column, salts: int) -> Column:
     """A salt below ``salts`` that follows from the key, so retried tasks deal rows out alike."""
     return F.pmod(F.xxhash64(key), F.lit(salts)).cast("int")
+
+
+def with_row_key(docs: DataFrame, id_col: str = "doc_id", key_col: str = "row_key") -> DataFrame:
+    """Documents with a key that no two of them share, whatever their ids.
+
+    The key is the id where that is set and occurs once. Other rows get a number made from their content, which
+    is greater than usual ids; rows that repeat in every column count as one.
+    """
+    unclear = checkpointed(docs.groupBy(id_col).count().where(F.col(id_col).isNull() | (F.col("count") > 1)).select(F.col(id_col).alias("unclear")))
+    keyed = docs.withColumn(key_col, F.col(id_col).cast("long"))
+    if unclear.isEmpty():
+        return keyed
+    match = F.col(id_col).eqNullSafe(F.col("unclear"))
+    content = F.shiftrightunsigned(F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]), 2) + F.lit(2**62)
+    return keyed.join(unclear, match, "left_anti").unionByName(docs.join(unclear, match, "left_semi").distinct().withColumn(key_col, content))

@@ -24,3 +24,20 @@ def test_run_packs_what_is_left(spark, small):
     packed = corpus_pipeline.run(spark, small)
     assert 0 < packed.count()
     assert packed.groupBy("sequence_id").agg({"length": "sum"}).where("`sum(length)` > 1024").isEmpty()
+
+
+def test_unclear_ids_neither_lose_nor_multiply_documents(spark, docs, small):
+    clear = docs.where("text is not null").dropDuplicates(["text"]).withColumn("draw", docs.n_chars % 7).checkpoint()
+    stages = dict(corpus_pipeline.STAGES)
+    for name in ("near_duplicates", "repeated_passages", "source_mixture"):
+        apply = lambda rows: stages[name](spark, rows, small)
+        kept = apply(clear)
+        assert kept.columns == clear.columns
+        texts = sorted(r.text for r in kept.select("text").collect())
+        without_ids = clear.selectExpr("if(doc_id % 2 = 0, null, if(doc_id % 3 = 0, 1, doc_id)) as doc_id", *clear.columns[1:])
+        twice = clear.unionByName(clear)
+        if name == "source_mixture":  # rows are drawn one by one, by id
+            assert apply(without_ids).select("text").distinct().count() == kept.select("text").distinct().count()
+            continue
+        assert abs(apply(without_ids).count() - len(texts)) <= 2  # which copy of a passage stays depends on the ids
+        assert apply(twice).count() == len(texts)
