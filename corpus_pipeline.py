@@ -3,6 +3,10 @@
 Toxic documents go, one document of each near-duplicate group stays, passages that other documents
 already hold are cut, small sources are repeated to balance the mixture, and what results is packed.
 Each stage reads what the one before it wrote.
+
+Documents without an id, and different ones that share an id, are documents like any other. Rows that repeat
+in every column count as one from the second stage on. Null and empty texts are copies of each other, so one
+of them is kept. Further columns go through all stages but the last. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -11,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulstar.llm import mixing, packing, simhash, suffix_dedup, toxicity
-from haulstar.llm.shared import stored, table
+from haulstar.llm.shared import stored, table, with_row_key
+
+KEY = "_pipeline_row"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,20 +28,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document of least id from each near-duplicate group."""
-    groups = simhash.near_duplicates(docs, shingle=3, radius=3)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_key(docs, key_col=KEY)
+    groups = simhash.near_duplicates(keyed, id_col=KEY, shingle=3, radius=3)
+    return keyed.join(groups.where(f"{KEY} <> component_id").select(KEY), KEY, "left_anti").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that occur earlier; those with nothing of their own go."""
-    cut = suffix_dedup.remove_repeats(docs, length=100).where("n_removed < n_bytes or n_bytes = 0").select("doc_id", "text")
-    rest = docs.drop("text", "n_chars").join(cut, "doc_id")
+    keyed = with_row_key(docs, key_col=KEY)
+    cut = suffix_dedup.remove_repeats(keyed, id_col=KEY, length=100).where("n_removed < n_bytes or n_bytes = 0").select(KEY, "text")
+    rest = keyed.drop("text", "n_chars").join(cut, KEY)
     return rest.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, those of small sources up to twice."""
-    return mixing.mix(docs, max_epochs=2.0).select(docs.columns)
+    return mixing.mix(docs, max_epochs=2.0, draw_col=KEY).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
