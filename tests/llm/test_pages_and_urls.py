@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from haulstar.llm.page_text import main_text
+import pytest
+
+from haulstar.llm.page_text import main_text, read_blocks
 from haulstar.llm.url_lists import judge_captures
 
 PAGES = "page_id long, url string, html string"
@@ -21,6 +23,25 @@ def test_markup_decides(spark):
     assert sorted((r.page_id, r.text, r.n_chars) for r in got) == [(1, text, len(text))] * 2 + [(2, "", 0), (3, "", 0)]
 
 
+@pytest.mark.parametrize("html,text", [
+    ("<article><p>One<p class=promo>Buy<p>Two</p></article>", "One Two"),
+    ("<article><p>Own</p></article><section class=comments><article>me</article><article class='comment'>too</article></section>", "Own"),
+    ("<article><h1>A</h1><article class='comment'><p>x</p></article><p>B</article>", "A B"),
+    ("<head><title>T</title><p>text", "text"),
+    ("<nav>menu<article>Body</article>", "Body"),
+    ("<article><ul><li class=share>S<li>Item <b>b</b>old</ul><p>x <span class='ad'>y</span>z</p></article>", "Item bold x z"),
+    ("<article>a<br/>b<img src=x>c<div class=ad>Buy</article><p>rest", "a b c"),
+    ("<article><table><tr><td class=ad>Buy<td>12<tr><td>13</table></b></i></article>", "12 13"),
+    ("<article>" + "<p>long &lt;text&gt;" * 50_000, " ".join(["long <text>"] * 50_000)),
+])
+def test_elements_left_open(html, text):
+    assert " ".join(b["text"] for b in read_blocks(html) if b["sure"] or "<article" not in html) == text
+
+
+def test_no_pages(spark):
+    assert main_text(spark.createDataFrame([], PAGES)).count() == 0
+
+
 def test_runs_shared_by_a_host_go(spark):
     notice = "this site shows the same long line of words on each of its pages"
     rows = [(k, "https://b.example/", f"<div>{notice}</div><p>Only page {k} says {k * 7} and {k * 11}</p>") for k in range(1, 9)]
