@@ -89,7 +89,8 @@ def mix(docs: DataFrame, source_col: str = "source", size: Column | None = None,
     plan = plan.withColumn("epochs", F.when(F.abs(F.col("epochs") - F.round("epochs")) < 1e-9, F.round("epochs"))
                            .otherwise(F.col("epochs")))
 
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != draw_col]).alias("doc"), F.struct(F.col(source_col).alias("name")).alias("source"),
+    kept = [F.col(f"`{c}`") for c in docs.columns if c != draw_col]
+    rows = docs.select(F.struct(*kept).alias("doc"), F.struct(F.col(source_col).alias("name")).alias("source"),
                        size.alias("size"), F.xxhash64(F.col(id_col), F.lit(seed)).alias("h"))
     blocked = rows.join(F.broadcast(plan) if sizes.count() <= 10_000 else plan, "source").withColumn(
         "block", F.pmod("h", "blocks"))

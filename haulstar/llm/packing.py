@@ -18,12 +18,14 @@ from bisect import bisect_left, insort
 from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulstar.llm.byte_pairs import text_encoder
 from haulstar.llm.shared import checkpointed, spread
-from haulstar.llm.tokens import default_tokenizer, id_bytes, in_parts, unit_table
+from haulstar.llm.tokens import default_tokenizer
 
 PIECES = "array<struct<piece:int, start:long, length:long, ids_crc32:long>>"
 
@@ -39,17 +41,13 @@ def cut_pieces(ids: bytes, size: int) -> list[dict]:
 
 def document_pieces(docs: DataFrame, id_col: str, text_col: str, size: int, end_id: int, tokenizer_file: str | None) -> DataFrame:
     tokenizer_json = Path(tokenizer_file or default_tokenizer()).read_text(encoding="utf-8")
-    end = id_bytes([end_id])
+    end = np.uint32(end_id).tobytes()
 
     @F.pandas_udf(PIECES)
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        ids_of = unit_table("ids", tokenizer_json, id_bytes)
+        ids_of = text_encoder(tokenizer_json)
         for texts in batches:
-            rows = []
-            for part in in_parts(texts):
-                ids_of.learn(part)
-                rows += [cut_pieces(b"".join(map(ids_of.__getitem__, t)) + end, size) for t in part]
-            yield pd.Series(rows)
+            yield pd.Series([cut_pieces(ids_of(t).tobytes() + end if t else end, size) for t in texts])
 
     return docs.select(F.col(id_col).alias("id"), F.inline(pieces(F.col(text_col))))
 

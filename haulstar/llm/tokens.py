@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import os
 import re
-import struct
 from collections.abc import Callable, Iterator
 from itertools import islice
 from pathlib import Path
@@ -97,7 +96,3 @@ def token_count(text: Column, tokenizer_file: str | None = None) -> Column:
             yield pd.Series(totals, dtype="int64")
 
     return count(text)
-
-
-def id_bytes(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)

@@ -5,12 +5,14 @@ from __future__ import annotations
 import random
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from haulstar.llm.byte_pairs import TextEncoder
 from haulstar.llm.packing import pack
 from haulstar.llm.tokens import default_tokenizer, token_count
 
@@ -38,6 +40,15 @@ def test_counts_equal_the_tokenizer(spark, rows, ids_of):
     assert [r.n for r in got] == [len(ids_of(r.text)) for r in got]
 
 
+def test_both_libraries_give_the_same_ids(ids_of):
+    encode = TextEncoder(Path(default_tokenizer()).read_text(encoding="utf-8"))
+    rng = random.Random(8)
+    letters = "aab é日\u00a0\x85\u3000 \t\n.,'s12|<>\U0001f600\u0301"
+    texts = [t for t in ODD if t is not None] + ["".join(rng.choices(letters, k=rng.randrange(60))) for _ in range(3000)]
+    texts += ["日本" * 30_000, " " * 50_000 + "x", "\n" * 50_000, "<|endoftext|>" * 3 + " <|endoftext|"]
+    assert all(encode(t).tolist() == ids_of(t) for t in texts)
+
+
 def best_fit(lengths: list[int], size: int) -> int:
     gaps = []
     for n in sorted(lengths, reverse=True):
