@@ -336,19 +336,23 @@ def advance_high_water_mark(spark: SparkSession, lake: Lake, table_name: str, lo
 # Gold and the scorecard ----------------------------------------------------------------------
 
 def build_gold(spark: SparkSession, lake: Lake, calendar_start: date = star.CALENDAR_START,
-               calendar_end: date = star.CALENDAR_END) -> DataFrame:
+               calendar_end: date = star.CALENDAR_END, gate_passed: bool = True) -> DataFrame:
     """Bring the star schema up to date with silver and return the gold fact.
 
-    The fact is stored per pickup month, clustered by date in few files. Every month records the
-    silver version it was built from: months that differ are rebuilt, whatever loads or failed gates
-    lie between, and all of them when lane attributes changed. The date dimension and the carrier and
-    lane dimensions are published after the fact.
+    ``gate_passed`` is the outcome of the gate that ran before: when it failed, no gold table changes or
+    comes into being. The fact is stored per pickup month, clustered by date in few files. Every month
+    records the silver version and the lanes it was built from: months that differ are rebuilt, whatever
+    loads, refreshes or failed gates lie between. The date dimension and the carrier and lane dimensions
+    are published after the fact.
     """
+    if not gate_passed:
+        return gold_fact(ensure_utc(spark), lake)
     lanes = tables.read_table(ensure_utc(spark), lake.silver("lanes"), schemas.LANES)
     table = lake.gold("fact_shipments")
-    silver, built = tables.partition_versions(spark, lake.silver("shipments")), tables.partition_sources(spark, table)
-    whole = lanes_changed(spark, lake)
-    stale = sorted(m for m in {*silver, *built} if whole or silver.get(m) != built.get(m))
+    content = content_mark(lanes)
+    silver = {month: f"{version} {content}" for month, version in tables.partition_versions(spark, lake.silver("shipments")).items()}
+    built = tables.partition_sources(spark, table)
+    stale = sorted(m for m in {*silver, *built} if silver.get(m) != built.get(m))
     if stale:
         fact = star.fact_shipments(silver_shipments(spark, lake, stale), lanes)
         tables.write_partitions(spark, fact, table, pickup_month(), stale, silver, ["date_key", "shipment_id"])
@@ -358,11 +362,10 @@ def build_gold(spark: SparkSession, lake: Lake, calendar_start: date = star.CALE
     return gold_fact(spark, lake)
 
 
-def lanes_changed(spark: SparkSession, lake: Lake) -> bool:
-    """Whether silver lanes differ from the lanes the gold fact was built with (small tables)."""
-    silver = tables.read_table(spark, lake.silver("lanes"), schemas.LANES)
-    gold = tables.read_table(spark, lake.gold("dim_lanes"), schemas.LANES)
-    return silver.exceptAll(gold).limit(1).count() > 0 or gold.exceptAll(silver).limit(1).count() > 0
+def content_mark(rows: DataFrame) -> str:
+    """A mark that tells two contents of a table apart, in whatever order and files the rows are."""
+    count, total = rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
+    return f"{count}:{total}"
 
 
 def gold_fact(spark: SparkSession, lake: Lake, months: list[str] | None = None) -> DataFrame:
@@ -441,11 +444,11 @@ def config_driven_load(spark: SparkSession, lake: Lake, load_date: date, full: b
         try:
             result.gate_rows = run_gate(spark, lake, load_date, is_full, limits)
             result.gate_passed = all(r["passed"] for r in result.gate_rows)
+            build_gold(spark, lake, gate_passed=result.gate_passed)
             if not result.gate_passed:
                 # The failed checks are stored with the load date in the gate results table.
                 shipments_row["status"] = DQ_FAILED
             else:
-                build_gold(spark, lake)
                 rebuild_scorecard_month(spark, lake, f"{load_date:%Y-%m}", as_of)
                 if not is_full:
                     advance_high_water_mark(spark, lake, "shipments", load_date)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
@@ -122,6 +123,17 @@ def test_gold_catches_up_after_a_failed_gate_and_new_lane_distances(spark, clean
     tables.replace_table(control.select(*schemas.CONTROL.fieldNames()), lake.control)
     assert load.config_driven_load(spark, lake, dt.date(2026, 3, 17), limits=SMALL_LIMITS).gate_passed
     assert {r.distance_km for r in load.gold_fact(spark, lake).select("distance_km").distinct().collect()} <= {999, None}
+    # A refresh of the dimensions alone publishes lanes before the fact is built; the fact still follows.
+    landing.write_csv(lanes.withColumn("distance_km", F.lit("777")), lake.landing("landing/newest_lanes"))
+    load.dimension_refresh(spark, lake, lanes_folder="landing/newest_lanes")
+    assert {r.distance_km for r in load.build_gold(spark, lake, gate_passed=False).select("distance_km").distinct().collect()} <= {999, None}
+    assert {r.distance_km for r in load.build_gold(spark, lake).select("distance_km").distinct().collect()} <= {777, None}
+
+
+def test_no_gold_comes_into_being_after_a_failed_gate(spark):
+    lake = load.Lake(tempfile.mkdtemp(prefix="haulstar-no-gold-"))
+    assert load.build_gold(spark, lake, gate_passed=False).count() == 0
+    assert not os.path.exists(lake.path("gold"))
 
 
 def test_a_failing_step_after_the_loads_is_logged(spark, lake, monkeypatch):
