@@ -64,6 +64,12 @@ def segment(model: bytes, words: list[str]) -> list[bytes]:
     return [array("i", ids if w else lone).tobytes() for w, ids in zip(words, read.encode(words, num_threads=1))]
 
 
+class WordTable(UnitTable):
+    """Words one task has segmented. Few of the rare ones come back, so it stays small beside the given table."""
+
+    LIMIT = 150_000
+
+
 def frequent_words(text: DataFrame, model: bytes) -> dict[str, bytes]:
     """The table of words that occur often in a column ``text``, with their ids."""
     blanks = F.concat(F.lit(" "), F.translate("text", MARK, " "))
@@ -85,7 +91,8 @@ def encode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mode
     known = frequent_words(docs.select(F.col(text_col).alias("text")), model)
 
     def join_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = UnitTable(lambda words: segment(model, words))
+        table = WordTable(lambda words: segment(model, words))
+        table.LIMIT += 2 * len(known)  # when it is thinned out, half stays, the given words first
         table.update(known)
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
