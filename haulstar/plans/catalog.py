@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulstar.functions import parse_date
-from haulstar.operators import access, fleet, lateness, marts, measures, network, quality, reports, star, telemetry, timecalc
+from haulstar.operators import access, capacity, fleet, history, lateness, marts, measures, network, quality, reports, star, telemetry, timecalc
 from haulstar.operators.conform import dedupe_rows, high_water_filter, load_date_slice, read_mark
+from haulstar.operators.refine import dedupe_by_key
 from haulstar.operators.refine import load_reconciliation as reconciled
 from haulstar.plans.freight import DEFAULT_AS_OF, Freight, read_extract
 from haulstar.session import ensure_utc, work_root
@@ -57,6 +58,11 @@ def shipments_by_key(spark: SparkSession, folder: str) -> DataFrame:
     return Freight(spark, folder).deduped
 
 
+def shipment_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed version of a shipment with the days on which it was current."""
+    return history.shipment_history(Freight(spark, folder).typed_shipments)
+
+
 def rejected_shipments(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Shipments failing the weight or carrier rule, with reason and quarantine time."""
     return Freight(spark, folder, as_of).quarantine
@@ -429,6 +435,20 @@ def dq_history(spark: SparkSession, folder: str, start: date = date(2026, 3, 1),
     return quality.dq_history(f.accepted, f.quarantine, f.carriers, start, end)
 
 
+# Capacity ------------------------------------------------------------------------------------
+
+def backhaul_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The next load of the same carrier from the city where a truck was emptied."""
+    return capacity.backhaul_matches(Freight(spark, folder).enriched_fact)
+
+
+def lane_demand_forecast(spark: SparkSession, folder: str, first_month: date = date(2026, 4, 1)) -> DataFrame:
+    """Shipments expected per lane in the coming quarter, from what had landed before it, beside those that came."""
+    f = Freight(spark, folder)
+    known = dedupe_by_key(f.typed_shipments.where(F.col("landing_date") < F.lit(first_month)))
+    return capacity.forecast_beside_actual(capacity.lane_demand_forecast(known, first_month), f.deduped)
+
+
 # Telemetry -----------------------------------------------------------------------------------
 
 def pings(spark: SparkSession, folder: str) -> DataFrame:

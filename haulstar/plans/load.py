@@ -240,6 +240,12 @@ def merge_silver(spark: SparkSession, lake: Lake, accepted: DataFrame) -> list[s
     return tables.merge_partitioned(spark, lake.silver("shipments"), accepted, ["shipment_id"], schemas.SHIPMENTS, pickup_month())
 
 
+def bronze_shipments(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Raw shipment rows with every column that any of their files had."""
+    table = lake.bronze("shipments")
+    return spark.read.option("mergeSchema", "true").parquet(tables.current_version(spark, table) or table)
+
+
 def silver_shipments(spark: SparkSession, lake: Lake, months: list[str] | None = None) -> DataFrame:
     return tables.read_partition_versions(spark, lake.silver("shipments"), schemas.SHIPMENTS, months)
 

@@ -30,6 +30,17 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
     return [n for n in list_names(spark, path) if not n.startswith(("_", ".")) and n.endswith(".parquet")]
 
 
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """First line of a text file, or None when it is empty."""
+    fs, p = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
+    try:
+        return reader.readLine()
+    finally:
+        reader.close()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move a folder to a place that does not exist yet."""
     fs, old = _fs(spark, source)

@@ -3,12 +3,19 @@
 Landing folders hold header CSV files. Shipments land in one folder per day, written either as
 ``yyyy/MM/dd`` or as ``year=yyyy/month=MM/day=dd``; both forms are read the same way. Folder
 names never become columns: the day of a row is taken from the path of its file.
+
+A shipment value belongs to the column that the header of its own file names, so the source may reorder,
+add or drop columns from one file to the next.
 """
 
 from __future__ import annotations
 
+import csv
 import uuid
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta, timezone
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +31,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
 }
 SUPPORTED_FORMATS = ("csv", "parquet", "json")
+HEADER_READERS = 16
 
 # Day of a file from its folder, in either layout.
 _PLAIN_DAY = r"/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]*$"
@@ -49,10 +57,46 @@ def read_csv_files(spark: SparkSession, path: str | list[str], schema: T.StructT
     return (reader if schema is None else reader.schema(schema)).csv(path)
 
 
+def header_columns(line: str, expected: tuple[str, ...]) -> tuple[str, ...]:
+    """Column names of a header line. Expected names match in any case; a name that is blank, repeated or taken by
+    the landing day gets its position appended."""
+    known, names, taken = {c.lower(): c for c in expected}, [], {"landing_date"}
+    for place, text in enumerate(next(csv.reader([line.removeprefix("\ufeff")], escapechar="\\"))):
+        name = known.get(text.strip().lower(), text.strip())
+        if not name or name.lower() in taken:
+            name = f"{name or 'column'}_{place}"
+        taken.add(name.lower())
+        names.append(name)
+    return tuple(names)
+
+
+def _shipment_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Shipment files below a path with the landing day of their folders: the expected columns, null where a file lacks
+    one, then any further ones.
+
+    Only the first line of each file is looked at beforehand. Files of one layout are read together, so there is one
+    scan per layout.
+    """
+    expected = schemas.SHIPMENT_FILE_COLUMNS
+    files = [unquote(f) for f in read_csv_files(spark, path, schemas.SHIPMENT_FILE).inputFiles()]
+    layouts = defaultdict(list)
+    with ThreadPoolExecutor(HEADER_READERS) as pool:
+        for file, line in zip(files, pool.map(lambda f: fs.first_line(spark, f), files)):
+            if line is not None:
+                layouts[header_columns(line, expected)].append(file)
+    rows = spark.createDataFrame([], schemas.BRONZE_SHIPMENTS) if not layouts else None
+    for names, members in sorted(layouts.items()):
+        schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+        scan = read_csv_files(spark, path if len(layouts) == 1 else members, schema)
+        part = scan.select(*[F.col(c) if c in names else F.lit(None).cast("string").alias(c) for c in expected],
+                           _folder_day().alias("landing_date"), *[F.col(f"`{n}`") for n in names if n not in expected])
+        rows = part if rows is None else rows.unionByName(part, allowMissingColumns=True)
+    return rows
+
+
 def landing_scan_full(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed shipment file below the folder, with the landing day of its folder."""
-    rows = read_csv_files(spark, folder, schemas.SHIPMENT_FILE)
-    return rows.select(*schemas.SHIPMENT_FILE_COLUMNS, _folder_day().alias("landing_date"))
+    return _shipment_files(spark, folder)
 
 
 def day_folders(folder: str, day: date) -> list[str]:
@@ -71,8 +115,7 @@ def landing_scan_day(spark: SparkSession, folder: str, load_date: date | None =
     present = [p for p in day_folders(folder, day) if fs.exists(spark, p)]
     if not present:
         return spark.createDataFrame([], schemas.BRONZE_SHIPMENTS)
-    rows = read_csv_files(spark, present, schemas.SHIPMENT_FILE)
-    return rows.select(*schemas.SHIPMENT_FILE_COLUMNS, F.lit(day).alias("landing_date"))
+    return _shipment_files(spark, present)
 
 
 def landing_scan_format(spark: SparkSession, path: str | list[str], fmt: str, schema: T.StructType | None = None) -> DataFrame:
