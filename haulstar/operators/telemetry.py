@@ -23,33 +23,35 @@ ROUTE_DEVIATION = "route_deviation"
 # second is critical.
 EXCURSION_ABOVE_C = 8.0
 CRITICAL_ABOVE_C = 10.0
+# JSON as the standard has it, without the reader's usual leniency.
+STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_pings(messages: DataFrame, *also: str) -> DataFrame:
     """Typed pings from raw hub messages by the ten-field JSON mapping.
 
     A body that is not one complete JSON object yields no row; in one that is, a field of another
-    type is null. ``ts`` is an ISO-8601 instant; an offset is converted to UTC. Redelivered messages
-    stay separate rows with their own seq. ``also`` names further message columns to keep.
+    type is null, and of a repeated field the last value counts. ``ts`` is an ISO-8601 instant; an offset is
+    converted to UTC. Redelivered messages stay separate rows with their own seq. ``also`` names further message columns to keep.
     """
-    # Readers stop after the first value. As the only element of a list, a body has nothing after it.
+    # Readers stop after the first value. As the only element of a list, a body has nothing after it. The list is
+    # bound once and unpacked by a generator, which no filter is moved across, so every body is parsed a single time.
     trimmed = F.btrim(F.col("body"), F.lit(" \t\r\n"))
-    listed = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit("]")))
-    alone = listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
-    ok = messages.filter(trimmed.startswith("{") & trimmed.endswith("}") & alone).select(
-        "seq", *also, F.from_json(F.col("body"), PING_BODY, {"mode": "PERMISSIVE"}).alias("_b"))
+    listed = F.from_json(F.concat(F.lit("["), trimmed, F.lit("]")), T.ArrayType(PING_BODY), STRICT_JSON)
+    alone = F.flatten(F.transform(F.array(listed), lambda found: F.when(F.size(found) == 1, found)))
+    ok = messages.filter(trimmed.startswith("{") & trimmed.endswith("}")).select("seq", *also, F.inline(alone))
     return ok.select(
         "seq",
-        F.col("_b.truck_id").alias("truck_id"),
-        F.col("_b.carrier_id").alias("carrier_id"),
-        F.col("_b.shipment_id").alias("shipment_id"),
-        parse_timestamp(F.col("_b.ts")).alias("ts"),
-        F.col("_b.lat").alias("lat"),
-        F.col("_b.lon").alias("lon"),
-        F.col("_b.speed_kph").alias("speed_kph"),
-        F.col("_b.temp_c").alias("temp_c"),
-        F.col("_b.fuel_pct").alias("fuel_pct"),
-        F.col("_b.event_type").alias("event_type"),
+        "truck_id",
+        "carrier_id",
+        "shipment_id",
+        parse_timestamp(F.col("ts")).alias("ts"),
+        "lat",
+        "lon",
+        "speed_kph",
+        "temp_c",
+        "fuel_pct",
+        "event_type",
         *also,
     )
 

@@ -129,3 +129,13 @@ def test_alert_rate_bins(spark):
     got = sorted((r["bin_start"].minute, r["alerts"]) for r in telemetry.alert_rate(alerts, dt.datetime(2026, 6, 29, 10, 30)).collect())
     assert got == [(0, 2), (5, 1), (10, 1)]
     assert telemetry.alert_rate(alerts, dt.datetime(2026, 6, 29, 11, 1)).filter(F.col("alerts") > 0).count() == 3
+
+
+def test_only_whole_json_objects_are_pings(spark):
+    fields = '"truck_id":"T1","ts":"2026-06-29T00:00:00Z","lat":1.5'
+    bodies = {"{" + fields + "}": 1.5, " {" + fields + "}\n": 1.5, "{" + fields + ',"lat":9}': 9.0, "{" + fields.replace("1.5", '"abc"') + "}": None}
+    broken = ["{" + fields, "{" + fields + "},{" + fields + "}", "{" + fields + "} {}", "[{" + fields + "}]", "{" + fields + ",}", "{" + fields.replace('"', "'") + "}",
+              "{" + fields.replace("1.5", "NaN") + "}", "{" + fields + ',"x":{"y":[1,{}}}', "null", "", None]
+    rows = list(enumerate([*bodies, *broken]))
+    got = {r.seq: (r.truck_id, r.lat) for r in telemetry.parse_pings(spark.createDataFrame(rows, "seq long, body string")).collect()}
+    assert got == {n: ("T1", lat) for n, lat in enumerate(bodies.values())}
