@@ -2,7 +2,8 @@
 
 The base rules look at one text: too few words, or too many words inside repeated 8-word windows.
 The corpus rule looks at lines. A line that occurs in many documents of one host is boilerplate; a
-document that is mostly such lines has nothing of its own and is rejected. Copies of one page must
+document that is mostly such lines has nothing of its own and is rejected. What is kept can be had without
+those lines (``clean``). Copies of one page must
 not make each other's lines look like boilerplate, so documents of a host with the same text count once.
 
 Null and empty texts have no words and fail the base rules. A null host is a host of its own.
@@ -19,12 +20,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulstar.llm.shared import checkpointed, spread
+from haulstar.llm.shared import checkpointed, spread, with_row_key
 
 SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\v\f\r"
 WINDOW = 8
 SALTS = 16
+ROW, GONE = "_quality_row", "_quality_lines"
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
             "digest binary, lines array<struct<line:long, words:int>>")
 
@@ -47,13 +49,23 @@ def repeated_words(words: list[bytes]) -> int:
     return int((np.cumsum(edge) > 0).sum())
 
 
+def line_words(text: str) -> list[list[bytes]]:
+    return [line.split() for line in text.lower().encode("utf-8", "surrogatepass").split(b"\n")]
+
+
+def line_hash(words: list[bytes]) -> int:
+    """Hash of a line in lower case with single blanks."""
+    return xxhash.xxh3_64_intdigest(b" ".join(words)) - 2**63
+
+
 def line_hashes(text: str) -> dict[int, int]:
-    """Words per distinct line, by the hash of the line in lower case with single blanks."""
-    found = {}
-    for line in text.lower().encode("utf-8", "surrogatepass").split(b"\n"):
-        if words := line.split():
-            found[xxhash.xxh3_64_intdigest(b" ".join(words)) - 2**63] = len(words)
-    return found
+    """Words per distinct line."""
+    return {line_hash(words): len(words) for words in line_words(text) if words}
+
+
+def without_lines(text: str, hashes: set[int]) -> str:
+    """A text without the lines of given hashes. Blank lines stay."""
+    return "\n".join(line for line, words in zip(text.split("\n"), line_words(text)) if not words or line_hash(words) not in hashes)
 
 
 def measure(text: str | None) -> tuple:
@@ -77,14 +89,9 @@ def measures(text: Column) -> Column:
     return judge(text)
 
 
-def apply_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-                min_words: int = 20, max_repeated: int = 30, max_line_docs: int = 20, max_lost: float = 0.5) -> DataFrame:
-    """``(id, measures, base_failed, boilerplate_words, kept)`` for every document.
-
-    ``max_repeated`` is a percentage of the words. A line is boilerplate on a host when more
-    than ``max_line_docs`` documents with different texts hold it; a document whose boilerplate lines hold
-    more than the share ``max_lost`` of its distinct lines' words is depleted.
-    """
+def _judge(docs: DataFrame, id_col: str, text_col: str, host_col: str, min_words: int, max_repeated: int, max_line_docs: int,
+           max_lost: float) -> tuple[DataFrame, DataFrame]:
+    """Verdicts by ``id``, and the boilerplate lines ``(id, line, words)`` they rest on."""
     rows = checkpointed(docs.select(F.col(id_col).alias("id"), F.struct(F.col(host_col).alias("name")).alias("host"),
                                     measures(F.col(text_col)).alias("m")).select("id", "host", "m.*"))
     lines = rows.select("id", "host", F.inline("lines"))
@@ -92,13 +99,44 @@ def apply_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
               .groupBy("host", "line").count()
               .where(F.col("count") > max_line_docs)
               .select("host", "line", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
-    lost = (lines.withColumn("salt", spread(F.col("id"), SALTS)).join(common, ["host", "line", "salt"])
-            .select("id", "line", "words").distinct().groupBy("id").agg(F.sum("words").alias("boilerplate_words")))
+    boilerplate = (lines.withColumn("salt", spread(F.col("id"), SALTS)).join(common, ["host", "line", "salt"])
+                   .select("id", "line", "words").distinct())
+    lost = boilerplate.groupBy("id").agg(F.sum("words").alias("boilerplate_words"))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     held = F.aggregate("lines", F.lit(0).cast("long"), lambda total, x: total + x["words"])
     judged = (rows.withColumn("held", held).drop("lines", "host", "digest").join(lost, "id", "left")
               .withColumn("boilerplate_words", F.coalesce("boilerplate_words", F.lit(0)))
               .withColumn("base_failed", failed))
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("boilerplate_words") <= max_lost * F.col("held"))), boilerplate
+
+
+def apply_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
+                min_words: int = 20, max_repeated: int = 30, max_line_docs: int = 20, max_lost: float = 0.5) -> DataFrame:
+    """``(id, measures, base_failed, boilerplate_words, kept)`` for every document.
+
+    ``max_repeated`` is a percentage of the words. A line is boilerplate on a host when more
+    than ``max_line_docs`` documents with different texts hold it; a document whose boilerplate lines hold
+    more than the share ``max_lost`` of its distinct lines' words is depleted.
+    """
+    judged, _ = _judge(docs, id_col, text_col, host_col, min_words, max_repeated, max_line_docs, max_lost)
     return judged.select(F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                         "base_failed", (~F.col("base_failed") & (F.col("boilerplate_words") <= max_lost * F.col("held"))).alias("kept"),
-                         "boilerplate_words")
+                         "base_failed", "kept", "boilerplate_words")
+
+
+def clean(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
+          min_words: int = 20, max_repeated: int = 30, max_line_docs: int = 20, max_lost: float = 0.5) -> DataFrame:
+    """The documents that pass the rules of ``apply_rules``, without their boilerplate lines.
+
+    Columns stay as they are. Documents without an id and different ones that share an id are told apart; of
+    rows that repeat such an id in every column, one is left.
+    """
+    keyed = with_row_key(docs, id_col, ROW)
+    judged, boilerplate = _judge(keyed, ROW, text_col, host_col, min_words, max_repeated, max_line_docs, max_lost)
+    found = boilerplate.groupBy(F.col("id").alias(ROW)).agg(F.collect_set("line").alias(GONE))
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, gone: pd.Series) -> pd.Series:
+        return pd.Series([t if lines is None else without_lines(t, set(lines)) for t, lines in zip(texts, gone)], dtype=object)
+
+    return (keyed.join(judged.where("kept").select(F.col("id").alias(ROW)), ROW).join(found, ROW, "left")
+            .withColumn(text_col, cut(F.col(text_col), F.col(GONE))).select(*[F.col(f"`{c}`") for c in docs.columns]))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import random
 import re
+from collections import defaultdict
 
-from haulstar.llm.quality import apply_rules
+from haulstar.llm.quality import apply_rules, clean
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -49,5 +50,30 @@ def test_every_document_with_a_line_counts(spark):
     assert kept == {k: k >= 100 for k, _, _ in rows}
 
 
+def test_clean_texts_equal_direct_counts(spark):
+    rng = random.Random(8)
+    shared = [" ".join(f"Shared{k}x{j}" for j in range(1 + 3 * k)) for k in range(8)]
+    texts = [None, ""] + ["\n".join(rng.choice([rng.choice(shared), rng.choice(shared).upper() + " ", " ".join(f"own{rng.random()}" for _ in range(9)), ""])
+                                    for _ in range(rng.randrange(12))) for _ in range(150)]
+    rows = [(None if k % 7 == 0 else k // 2 if k % 5 == 0 else k + 1000, t, rng.choice(["a", "a", "b", None]), k) for k, t in enumerate(texts + texts[:40])]
+    normal = lambda line: " ".join(line.lower().split())
+    holders = defaultdict(set)
+    for _, text, host, _ in rows:
+        for line in (text or "").split("\n"):
+            holders[host, normal(line)].add(text)
+    want = {}
+    for _, text, host, row in rows:
+        lines = {normal(x) for x in (text or "").split("\n")} - {""}
+        common = {x for x in lines if len(holders[host, x]) > 10}
+        words = lambda some: sum(len(x.split()) for x in some)
+        if not base(text)[5] and words(common) <= 0.6 * words(lines):
+            want[row] = "\n".join(x for x in text.split("\n") if normal(x) not in common)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, line int")
+    got = clean(docs, max_line_docs=10, max_lost=0.6)
+    assert got.columns == docs.columns and {r.line: r.text for r in got.collect()} == want
+    assert want and any(want[row] != text for _, text, _, row in rows if row in want)
+
+
 def test_empty_table(spark):
-    assert apply_rules(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
+    empty = spark.createDataFrame([], "doc_id long, text string, source string")
+    assert apply_rules(empty).count() == clean(empty).count() == 0
