@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulstar.functions import parse_date
-from haulstar.operators import access, capacity, fleet, history, lateness, marts, measures, network, quality, reports, star, telemetry, timecalc
+from haulstar.operators import access, capacity, fleet, history, lateness, marts, measures, network, quality, ranking, reports, star, telemetry, timecalc
 from haulstar.operators.conform import dedupe_rows, high_water_filter, load_date_slice, read_mark
 from haulstar.operators.refine import dedupe_by_key
 from haulstar.operators.refine import load_reconciliation as reconciled
@@ -449,6 +449,11 @@ def lane_demand_forecast(spark: SparkSession, folder: str, first_month: date = d
     return capacity.forecast_beside_actual(capacity.lane_demand_forecast(known, first_month), f.deduped)
 
 
+def margin_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every delivered leg among all by its margin, the greatest loss first."""
+    return ranking.margin_places(Freight(spark, folder).fact)
+
+
 # Telemetry -----------------------------------------------------------------------------------
 
 def pings(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) of the shipment history and the next loads, over the landed tables."""
+"""Reference SQL (DuckDB dialect) of the shipment history, the next loads and the places of margins, over the landed tables."""
 
 from __future__ import annotations
 
@@ -30,3 +30,9 @@ FROM legs l LEFT JOIN fact n ON n.carrier_id = l.carrier_id AND n.origin_city =
   AND n.pickup_ts >= l.delivery_ts AND n.pickup_ts < l.delivery_ts + INTERVAL 24 HOUR
 GROUP BY l.shipment_id, l.dest_city, l.carrier_id, l.delivery_ts
 """
+
+MARGIN_PLACES_SQL = REFINEMENT_CTES + """
+SELECT shipment_id, lane_id, carrier_id, margin_eur, CASE WHEN margin_eur IS NOT NULL THEN rank() OVER w END AS margin_place,
+  CASE WHEN margin_eur IS NOT NULL THEN CAST((rank() OVER w - 1) * 100 // count(margin_eur) OVER () + 1 AS INTEGER) END AS percentile
+FROM fact WINDOW w AS (ORDER BY margin_eur NULLS LAST)
+"""

@@ -9,8 +9,9 @@ without losing or repeating output:
 * ``latest_position_stream``: a streaming aggregate whose state is one row per truck; every batch
   merges the trucks it changed into a state table by truck id.
 * ``burst_rule_stream``: alert counts per carrier and sliding window with an event-time
-  watermark wide enough for the latest arrivals; every batch merges windows over the limit into
-  a table, so the last reported count of a window is its final count.
+  watermark wide enough for the latest arrivals; every batch appends the windows over the limit that
+  it changed. Counts only grow, so the greatest reported count of a window is its final count.
+* ``late_alert_stream``: the alerts that arrive too late for the burst rule, so that none is lost.
 
 Jobs whose results must be final and exact are in ``haulstar.streaming.fleet``.
 """
@@ -19,7 +20,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,6 +28,7 @@ from haulstar import schemas
 from haulstar.session import ensure_utc
 from haulstar.operators import telemetry
 from haulstar.sources import tables
+from haulstar.streaming.settled import SLACK
 
 # Readings may reach the hub up to about 95 minutes after they were taken; the watermark keeps
 # window state longer than that so late alerts still count.
@@ -79,9 +81,10 @@ def burst_rule_stream(messages: DataFrame, table: str, checkpoint: str, limit: i
                       span: timedelta = telemetry.BURST_SPAN, slide: timedelta = telemetry.BURST_SLIDE,
                       lateness: timedelta = DEFAULT_LATENESS, available_now: bool = True,
                       interval: str = "5 seconds") -> StreamingQuery:
-    """Report carrier windows over the alert limit while alerts stream in, late ones included."""
-    alerts = telemetry.extract_alerts(telemetry.parse_pings(messages)).filter(F.col("ts").isNotNull())
-    watermark = f"{int(lateness.total_seconds())} seconds"
+    """Report carrier windows over the alert limit while alerts stream in. An alert counts if its message arrives
+    within ``lateness`` of its reading; ``late_alert_stream`` keeps the others."""
+    alerts = _timed_alerts(messages).where(~_is_late(lateness))
+    watermark = f"{int((lateness + SLACK).total_seconds())} seconds"
     counts = (
         alerts.withWatermark("ts", watermark)
         .groupBy("carrier_id", F.window("ts", f"{int(span.total_seconds())} seconds", f"{int(slide.total_seconds())} seconds"))
@@ -89,13 +92,32 @@ def burst_rule_stream(messages: DataFrame, table: str, checkpoint: str, limit: i
         .select("carrier_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "alerts")
     )
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        over = batch.filter(F.col("alerts") > limit)
-        tables.upsert_by_key(batch.sparkSession, table, over, ["carrier_id", "window_start"], schemas.BURST_WINDOWS)
+    def report(batch: DataFrame, batch_id: int) -> None:
+        # A batch that runs again after a failure reports the same counts again: the greatest stays the same.
+        over = batch.filter(F.col("alerts") > limit).withColumn("day", F.to_date("window_start"))
+        over.repartition("day").write.mode("append").partitionBy("day").parquet(table)
+
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(report)
+    return _trigger(writer, available_now, interval).start()
+
 
-    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
+def late_alert_stream(messages: DataFrame, table: str, checkpoint: str, lateness: timedelta = DEFAULT_LATENESS,
+                      available_now: bool = True, interval: str = "5 seconds") -> StreamingQuery:
+    """Append the alerts that ``burst_rule_stream`` leaves out because they came too late, with their arrival time."""
+    late = _timed_alerts(messages).where(_is_late(lateness))
+    writer = late.writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint).outputMode("append")
     return _trigger(writer, available_now, interval).start()
 
 
+def _timed_alerts(messages: DataFrame) -> DataFrame:
+    return telemetry.extract_alerts(telemetry.parse_pings(messages, "enqueued_at"), "enqueued_at").where("ts is not null")
+
+
+def _is_late(lateness: timedelta) -> Column:
+    return F.coalesce(F.unix_micros("enqueued_at") - F.unix_micros("ts") > lateness // timedelta(microseconds=1), F.lit(False))
+
+
 def read_burst_table(spark: SparkSession, table: str) -> DataFrame:
-    return tables.read_table(spark, table, schemas.BURST_WINDOWS)
+    """Every reported window once, with its last count."""
+    reported = tables.read_appended(spark, table, schemas.BURST_WINDOWS)
+    return reported.groupBy("carrier_id", "window_start", "window_end").agg(F.max("alerts").alias("alerts"))

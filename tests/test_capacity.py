@@ -18,6 +18,7 @@ from haulstar.plans.freight import Freight
 @pytest.mark.parametrize("query,sql", [
     (catalog.shipment_history, shipment_sql.SHIPMENT_HISTORY_SQL),
     (catalog.backhaul_matches, shipment_sql.BACKHAUL_MATCHES_SQL),
+    (catalog.margin_places, shipment_sql.MARGIN_PLACES_SQL),
 ])
 def test_query_equals_sql(spark, odd, query, sql):
     columns, rows = duckdb_rows(odd, sql)

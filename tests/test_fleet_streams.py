@@ -13,7 +13,7 @@ import pytest
 from frames import assert_same_rows
 from haulstar import schemas
 from haulstar.plans import fleet_sql
-from haulstar.streaming import fleet
+from haulstar.streaming import fleet, jobs
 from haulstar.streaming.jobs import read_messages
 from haulstar.streaming.settled import end_messages
 
@@ -74,3 +74,16 @@ def test_stream_equals_statement(spark, messages, job, table, schema, sql, cuts)
         want = con.execute(fleet_sql.ARRIVALS_CTES + "SELECT seq FROM alerts JOIN arrivals USING (seq) WHERE carrier_id IS NOT NULL "
                            "AND arrived > epoch_us(ts) + 7200000000").fetchall()
         assert sorted(r.seq for r in late.collect()) == sorted(r[0] for r in want) and want
+
+
+def test_burst_rule_and_late_alerts_share_all_alerts(spark):
+    """Made-up messages: seven alerts within ten minutes, one of which arrives three hours late."""
+    root = tempfile.mkdtemp(prefix="haulstar-late-")
+    start = dt.datetime(2026, 6, 29, 8)
+    rows = [(n, start + dt.timedelta(minutes=n, hours=3 if n == 6 else 0), 0, json.dumps(
+        {"truck_id": "T", "carrier_id": "C", "ts": f"2026-06-29T08:{n:02}:00Z", "event_type": "harsh_brake"})) for n in range(7)]
+    spark.createDataFrame(rows, schemas.PING_MESSAGES).coalesce(1).write.parquet(f"{root}/captures")
+    for begin, name in ((jobs.burst_rule_stream, "bursts"), (jobs.late_alert_stream, "late")):
+        begin(jobs.read_messages(spark, f"{root}/captures"), f"{root}/{name}", f"{root}/{name}_checkpoint").awaitTermination()
+    assert {r.alerts for r in jobs.read_burst_table(spark, f"{root}/bursts").collect()} == {6}
+    assert [r.seq for r in spark.read.parquet(f"{root}/late").collect()] == [6]
