@@ -88,6 +88,6 @@ def benchmark_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def piece_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document as SentencePiece ids and decoded again: number of ids, and digests of the ids and the text."""
-    encoded = sentence_pieces.encode(table(spark, sf_dir, "documents"))
+    encoded = sentence_pieces.encode(table(spark, sf_dir, "documents"), back=True)
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-                          F.sha2(sentence_pieces.decode(F.col("ids")), 256).alias("decoded_sha256"))
+                          F.sha2("decoded", 256).alias("decoded_sha256"))

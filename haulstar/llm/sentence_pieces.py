@@ -84,8 +84,13 @@ def frequent_words(text: DataFrame, model: bytes) -> dict[str, bytes]:
     return dict(counted.where(F.col("count") * TABLE >= total).select("word", ids("word")).toLocalIterator())
 
 
-def encode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", model_file: str | None = None) -> DataFrame:
-    """``(id, ids)`` for every document, as the library encodes its whole text without begin and end ids."""
+def encode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", model_file: str | None = None,
+           back: bool = False) -> DataFrame:
+    """``(id, ids)`` for every document, as the library encodes its whole text without begin and end ids.
+
+    With ``back`` a column ``decoded`` holds what the library makes of the ids again, to see what a model would
+    learn from. It is made where the ids are, so they do not travel to a second Python process.
+    """
     with open(model_file or default_model(), "rb") as file:
         model = file.read()
     known = frequent_words(docs.select(F.col(text_col).alias("text")), model)
@@ -102,10 +107,15 @@ def encode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mode
                 found = [b"".join(map(table.__getitem__, w)) for w in words]
                 ends = np.cumsum([0] + [len(f) // 4 for f in found])
                 ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
-                yield pa.RecordBatch.from_arrays([part.column(0), ids], [id_col, "ids"])
+                texts = [pa.array([as_text(model, np.frombuffer(f, np.int32)) for f in found], pa.string())] if back else []
+                yield pa.RecordBatch.from_arrays([part.column(0), ids, *texts], [id_col, "ids", "decoded"][:2 + back])
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(join_ids, f"`{id_col}` {id_type}, ids array<int>")
+    return docs.select(id_col, text_col).mapInArrow(join_ids, f"`{id_col}` {id_type}, ids array<int>" + ", decoded string" * back)
+
+
+def as_text(model: bytes, ids: np.ndarray | None) -> str:
+    return "" if ids is None or not len(ids) else processor(model).decode(ids.tolist())
 
 
 def decode(ids: Column, model_file: str | None = None) -> Column:
@@ -116,6 +126,6 @@ def decode(ids: Column, model_file: str | None = None) -> Column:
     @F.pandas_udf("string")
     def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield batch.map(lambda x: "" if x is None else processor(model).decode(x.tolist()))
+            yield batch.map(lambda ids: as_text(model, ids))
 
     return text(ids)

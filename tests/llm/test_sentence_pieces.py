@@ -23,10 +23,10 @@ def test_ids_equal_the_library(spark, monkeypatch, table):
     texts = ODD + [rng.choice([" ", "  "]).join(rng.choice(words) + rng.choice(["", str(rng.randrange(99))]) for _ in range(rng.randrange(80)))
                    for _ in range(200)]
     docs = spark.createDataFrame(list(enumerate(texts)) + [(5, texts[5])], "doc_id long, text string").selectExpr("*", "1 as ids", "2 as word")
-    got = encode(docs).select("doc_id", "ids", decode(F.col("ids")).alias("back")).collect()
+    got = encode(docs, back=True).select("doc_id", "ids", "decoded", decode(F.col("ids")).alias("back")).collect()
     library = SentencePieceProcessor(model_file=default_model())
     assert len(got) == len(texts) + 1
     for r in got:
         ids = library.encode(texts[r.doc_id] or "")
-        assert r.ids == ids and r.back == library.decode(ids)
+        assert r.ids == ids and r.back == r.decoded == library.decode(ids)
     assert encode(docs.where("false")).count() == 0
