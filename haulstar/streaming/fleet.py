@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from haulstar import schemas
 from haulstar.functions.geo import EARTH_RADIUS_KM
 from haulstar.operators import telemetry
-from haulstar.streaming.settled import END_US, is_end, settle
+from haulstar.streaming.settled import END_US, Columns, is_end, settle
 
 ALLOWED = dt.timedelta(hours=2)
 ARRIVED = "enqueued_at"
@@ -40,11 +39,6 @@ def append_stream(rows: DataFrame, table: str, checkpoint: str) -> StreamingQuer
     return writer.outputMode("append").trigger(availableNow=True).start()
 
 
-def _times(frame: pd.DataFrame, *names: str) -> pd.DataFrame:
-    """Columns of microseconds as timestamps."""
-    return frame.assign(**{n: pd.to_datetime(frame[n].astype("int64"), unit="us") for n in names})
-
-
 def _alerts(messages: DataFrame) -> DataFrame:
     return telemetry.extract_alerts(telemetry.parse_pings(messages, ARRIVED), ARRIVED)
 
@@ -58,11 +52,13 @@ def _late(alerts: DataFrame, due: Column, table: str, checkpoint: str) -> Stream
 def count_trailing(limit: int, span: dt.timedelta):
     """Alerts of one carrier and time slice with more than ``limit`` alerts in the span that ends with them."""
 
-    def fold(key: tuple, ready: pd.DataFrame, carried: None, clock: int):
-        at = ready["at"].to_numpy(np.int64)
+    def fold(key: tuple, ready: Columns, carried: None, clock: int):
+        at = ready["at"]
         counts = np.searchsorted(at, at, side="right") - np.searchsorted(at, at - micros(span), side="right")
-        out = pd.DataFrame({"seq": ready["seq"], "carrier_id": key[0], "ts": at, "trailing_alerts": counts})
-        return _times(out[(ready["own"] & (counts > limit)).to_numpy(bool)], "ts"), None, None
+        over = ready["own"] & (counts > limit)
+        if not over.any():
+            return None, None, None
+        return {"seq": ready["seq"][over], "carrier_id": key[0], "ts": at[over], "trailing_alerts": counts[over]}, None, None
 
     return fold
 
@@ -98,8 +94,8 @@ def hourly_alerts(messages: DataFrame, out: str, checkpoint: str, closes_after:
     closes = start + hour + micros(closes_after)
     in_time = alerts.where(F.col("ts").isNotNull() & (F.unix_micros(ARRIVED) <= closes) | is_end())
 
-    def count(key: tuple, ready: pd.DataFrame, carried: None, clock: int):
-        return _times(pd.DataFrame({"carrier_id": [key[0]], "hour_start": [key[1]], "alerts_reported": [len(ready)]}), "hour_start"), None, None
+    def count(key: tuple, ready: Columns, carried: None, clock: int):
+        return {"carrier_id": [key[0]], "hour_start": [key[1]], "alerts_reported": [len(ready["at"])]}, None, None
 
     rows = in_time.select("carrier_id", start.alias("hour"), ARRIVED, at.alias("at"), closes.alias("due"))
     return [append_stream(settle(rows, ["carrier_id", "hour"], count, HOURS), f"{out}/hours", f"{checkpoint}/hours"),
@@ -130,29 +126,34 @@ def _readings(messages: DataFrame, allowed: dt.timedelta, *values: str) -> DataF
 def follow_trips(longest_gap: dt.timedelta):
     """Trips of one truck; the open one is carried on until the next begins, which ends its stop."""
 
-    def fold(key: tuple, ready: pd.DataFrame, trip: dict | None, clock: int):
-        ready = ready.sort_values(["at", "lat", "lon"]).drop_duplicates("at", keep="last")
-        if trip:
-            ready = pd.concat([pd.DataFrame({"at": [trip["ended_at"]], "lat": [trip["lat"]], "lon": [trip["lon"]]}), ready])
-        at, lat, lon = ready["at"].to_numpy(np.int64), np.radians(ready["lat"].to_numpy(float)), np.radians(ready["lon"].to_numpy(float))
-        h = np.sin(np.diff(lat) / 2) ** 2 + np.cos(lat[:-1]) * np.cos(lat[1:]) * np.sin(np.diff(lon) / 2) ** 2
+    def fold(key: tuple, ready: Columns, trip: dict | None, clock: int):
+        if trip and not len(ready["at"]) and clock < END_US:
+            return None, trip, END_US
+        order = np.lexsort((ready["lon"], ready["lat"], ready["at"]))
+        at = ready["at"][order]
+        order = order[np.append(at[1:] != at[:-1], True)[:len(at)]]  # the last of the readings at one time
+        at, lat, lon = ([*([trip[name]] if trip else []), *ready[column][order]] for name, column in
+                        (("ended_at", "at"), ("lat", "lat"), ("lon", "lon")))
+        at, y, x = np.array(at, np.int64), np.radians(np.array(lat, float)), np.radians(np.array(lon, float))
+        h = np.sin(np.diff(y) / 2) ** 2 + np.cos(y[:-1]) * np.cos(y[1:]) * np.sin(np.diff(x) / 2) ** 2
         km = np.append(0.0, 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(1.0, np.sqrt(h))))
         first = np.flatnonzero(np.append(True, np.diff(at) > micros(longest_gap)))
         km[first] = 0.0
         ends = np.append(first[1:], len(at)) - 1
-        trips = pd.DataFrame({"truck_id": key[0], "started_at": at[first], "ended_at": at[ends], "readings": ends - first + 1,
-                              "km": np.add.reduceat(km, first)})
+        started, ended, readings, driven = at[first], at[ends], ends - first + 1, np.add.reduceat(km, first)
         if trip:
-            trips.loc[0, "started_at"] = trip["started_at"]
-            trips.loc[0, "readings"] += trip["readings"] - 1
-            trips.loc[0, "km"] += trip["km"]
-        trips["stop_minutes"] = (trips["started_at"].shift(-1) - trips["ended_at"]) / 60e6
+            started[0] = trip["started_at"]
+            readings[0] += trip["readings"] - 1
+            driven[0] += trip["km"]
+        stops = np.append((started[1:] - ended[:-1]) / 60e6, np.nan)
+        done = len(first) if clock >= END_US else len(first) - 1
+        out = {"truck_id": key[0], "started_at": started[:done], "ended_at": ended[:done], "readings": readings[:done],
+               "km": driven[:done], "stop_minutes": stops[:done]} if done else None
         if clock >= END_US:
-            return _times(trips, "started_at", "ended_at"), None, None
-        last = trips.iloc[-1]
-        trip = {"started_at": int(last["started_at"]), "ended_at": int(last["ended_at"]), "readings": int(last["readings"]),
-                "km": float(last["km"]), "lat": float(ready["lat"].iloc[-1]), "lon": float(ready["lon"].iloc[-1])}
-        return _times(trips[:-1], "started_at", "ended_at"), trip, END_US
+            return out, None, None
+        trip = {"started_at": int(started[-1]), "ended_at": int(ended[-1]), "readings": int(readings[-1]),
+                "km": float(driven[-1]), "lat": float(lat[-1]), "lon": float(lon[-1])}
+        return out, trip, END_US
 
     return fold
 
@@ -173,11 +174,12 @@ def watch_excursions(above_c: float, wait: dt.timedelta, allowed: dt.timedelta):
     Carried on are the last reading or, while an excursion is open, all from the one before it.
     """
 
-    def fold(key: tuple, ready: pd.DataFrame, carried: list | None, clock: int):
-        ready = ready.groupby("at", as_index=False)["temp_c"].max()
+    def fold(key: tuple, ready: Columns, carried: list | None, clock: int):
+        first = np.flatnonzero(np.append(True, np.diff(ready["at"]) != 0)[:len(ready["at"])])
+        highest = np.maximum.reduceat(ready["temp_c"], first) if len(first) else ready["temp_c"]
         before = carried or [[-2**62], [above_c]]  # as if a normal reading had come before the first one
-        at = np.append(np.array(before[0], np.int64), ready["at"].to_numpy(np.int64))
-        temp = np.append(np.array(before[1], float), ready["temp_c"].to_numpy(float))
+        at = np.append(np.array(before[0], np.int64), ready["at"][first])
+        temp = np.append(np.array(before[1], float), highest)
         hot = temp > above_c
         starts = np.flatnonzero(hot[1:] & ~hot[:-1]) + 1
         until = at[starts] + micros(wait)
@@ -187,7 +189,7 @@ def watch_excursions(above_c: float, wait: dt.timedelta, allowed: dt.timedelta):
         is_open = ~cleared & (until + micros(allowed) > clock)
         over = starts[~cleared & ~is_open]
         silent = np.append(at, never)[over + 1] > at[over] + micros(wait)
-        out = _times(pd.DataFrame({"truck_id": key[0], "excursion_ts": at[over], "temp_c": temp[over], "silent": silent}), "excursion_ts")
+        out = {"truck_id": key[0], "excursion_ts": at[over], "temp_c": temp[over], "silent": silent} if len(over) else None
         if clock >= END_US:
             return out, None, None
         keep = starts[is_open][0] - 1 if is_open.any() else len(at) - 1
