@@ -31,7 +31,9 @@ def late_delivery_risk(accepted: DataFrame, since: datetime, regularisation: flo
     scored = legs.where(F.col("pickup_ts") >= instant(since)).select("shipment_id", "pickup_ts", "late", *KNOWN_AT_PICKUP)
     past = legs.where((F.col("pickup_ts") < instant(since)) & F.col("late").isNotNull()).groupBy(
         *KNOWN_AT_PICKUP, F.col("late").cast("double").alias("label")).agg(F.count("*").cast("double").alias("legs"))
+    past = past.persist()  # fitting reads the counts many times, the shipments behind them only once
     if past.isEmpty():
+        past.unpersist()
         return scored.select("shipment_id", "pickup_ts", "late", F.lit(0.5).alias("late_probability"))
     codes = [f"{c}_code" for c in KNOWN_AT_PICKUP]
     flags = [f"{c}_flags" for c in KNOWN_AT_PICKUP]
@@ -40,4 +42,5 @@ def late_delivery_risk(accepted: DataFrame, since: datetime, regularisation: flo
              VectorAssembler(inputCols=flags, outputCol="features"),
              LogisticRegression(weightCol="legs", regParam=regularisation)]
     judged = Pipeline(stages=steps).fit(past).transform(scored)
+    past.unpersist()
     return judged.select("shipment_id", "pickup_ts", "late", vector_to_array("probability")[1].alias("late_probability"))

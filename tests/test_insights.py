@@ -49,6 +49,22 @@ def test_lateness_without_history_and_with_nulls(spark):
     assert len(rows) == 1 and 0 <= rows[0].late_probability <= 1
 
 
+def test_learning_reads_the_shipments_once(spark):
+    """However often the fit goes over its counts, shipments are read for them once, and once more to be scored."""
+    read = spark.sparkContext.accumulator(0)
+    legs = [shipment(shipment_id=f"P{n}", carrier_id=f"C{n % 3}", on_time_flag=n % 4 > 0) for n in range(12)]
+    legs.append(shipment(pickup_ts=dt.datetime(2026, 5, 1)))
+    rows = shipments(spark, legs)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    assert lateness.late_delivery_risk(rows.mapInArrow(counted, rows.schema), dt.datetime(2026, 4, 1)).count() == 1
+    assert 0 < read.value <= 2 * len(legs)
+
+
 def test_only_one_complete_json_object_is_a_ping(spark):
     # Message bodies made up for the test.
     bodies = ['{"truck_id": "T", "speed_kph": 5}\n', '{"truck_id": "T", "speed_kph": "fast"}', '{"truck_id": "T"} {"truck_id": "U"}',
