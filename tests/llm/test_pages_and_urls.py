@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 import pytest
 
-from haulstar.llm.page_text import main_text, read_blocks
+from haulstar.llm.page_text import main_text, page_runs, read_blocks, suffix_array
 from haulstar.llm.url_lists import judge_captures
 
 PAGES = "page_id long, url string, html string"
@@ -56,6 +58,29 @@ def test_rare_notice_goes_on_a_large_host(spark):
     assert {r.page_id: r.text for r in got} == {k: f"Page {k} of many" for k, _, _ in rows}
 
 
+def test_notice_that_other_pages_mark_goes(spark):
+    notice, headline = "we use small files to remember what you looked at before", "Storm leaves many towns without power along the northern coast"
+    marked = f"<article><p>Long words that all articles of this host share stay</p></article><div class=cookies>{notice}</div><aside><a href=/0>{headline}</a></aside>"
+    rows = [(0, "https://d.example/0", f"<h1>{headline}</h1><div>{notice}</div><p>Own words</p>")] + [(k, f"https://d.example/{k}", marked) for k in range(1, 5)]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows + [(9, "https://e.example/", f"<p>{notice}</p>")], PAGES)).collect()}
+    assert got == {0: f"{headline} Own words", 9: notice} | {k: "Long words that all articles of this host share stay" for k in range(1, 5)}
+
+
+def test_suffix_array_against_sorted_suffixes():
+    tokens = np.random.default_rng(1).integers(0, 3, 300).astype(np.uint64)
+    order, rank = suffix_array(tokens, 8)
+    suffixes = [tuple(tokens[k:k + 8]) for k in range(len(tokens) - 7)]
+    assert order.tolist() == sorted(range(len(suffixes)), key=suffixes.__getitem__)
+    assert [sorted(set(suffixes)).index(suffixes[k]) for k in order] == rank.tolist()
+
+
+def test_runs_name_enough_pages():
+    words = [f"w{k}" for k in range(9)]
+    rows = pd.DataFrame({"host": ["a"] * 5 + ["b"], "key": [1, 2, 3, 4, 4, 5], "outside": [[" ".join(words)]] * 4 + [["x " + " ".join(words[:8]), "y"], [" ".join(words)]]})
+    found = pd.concat(page_runs(iter([rows]))).groupby("run")["page"].apply(list)
+    assert sorted(found) == [[1, 2, 3], [1, 2, 3], [4], [5], [5]]
+
+
 def test_lists_apply_as_of_the_fetch(spark):
     day = lambda n: dt.datetime(2025, 1, 1) + dt.timedelta(days=n)
     entries = spark.createDataFrame(
