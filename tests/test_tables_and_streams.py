@@ -145,6 +145,22 @@ def test_full_landing_scan_round_trip(spark, small):
     assert sorted(back.collect()) == sorted(expected.collect())
 
 
+def test_merge_of_new_keys_keeps_the_files_of_their_month(spark, monkeypatch):
+    from haulstar.plans import load
+
+    monkeypatch.setattr(tables, "MOST_FOLDERS", 3)
+    lake = load.Lake(fresh())
+    table = lake.silver("shipments")
+    folders = []
+    for day, key in enumerate(["A", "B", None, None, "C", "D", "E", "B"], 1):
+        load.merge_silver(spark, lake, shipments(spark, [shipment(shipment_id=key, pickup_ts=dt.datetime(2026, 3, day, 8))]))
+        folders.append(tables.partition_folders(spark, table)["2026-03"])
+    assert [len(f) for f in folders] == [1, 2, 3, 1, 2, 3, 1, 1]
+    assert folders[2][:2] == folders[1] and folders[5][:2] == folders[4]
+    got = sorted((r.shipment_id or "", r.pickup_ts.day) for r in load.silver_shipments(spark, lake).collect())
+    assert got == [("", 4), ("A", 1), ("B", 8), ("C", 5), ("D", 6), ("E", 7)]
+
+
 def test_partitioned_merge_rewrites_only_touched_months(spark):
     from haulstar.plans import load
 
